@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import os
-from collections import Counter
 from datetime import datetime
 
 import duckdb
@@ -24,10 +23,8 @@ def duck(folder: str):
 def _norm(value):
     if value is None:
         return None
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        return round(value, 7)
+    if isinstance(value, float) and math.isnan(value):
+        return "nan"
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, datetime):
@@ -39,6 +36,23 @@ def _norm(value):
     return value
 
 
+def _sort_key(row):
+    # Exact values first, floats last, so rows that differ only in the last bits of a float still line up.
+    exact = tuple((v is None, repr(type(v)), v if not isinstance(v, float) else 0) for v in row)
+    floats = tuple(v for v in row if isinstance(v, float))
+    return exact, floats
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def spark_rows(df):
     return [tuple(_norm(v) for v in row) for row in df.collect()]
 
@@ -47,10 +61,16 @@ def duck_rows(folder: str, sql: str):
     return [tuple(_norm(v) for v in row) for row in duck(folder).execute(sql).fetchall()]
 
 
+def assert_rows_equal(got, want):
+    got, want = sorted(got, key=_sort_key), sorted(want, key=_sort_key)
+    if len(got) != len(want):
+        extra = [r for r in got if r not in want][:5]
+        missing = [r for r in want if r not in got][:5]
+        raise AssertionError(f"{len(got)} rows vs {len(want)} expected; unexpected {extra}; missing {missing}")
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
+    if bad:
+        raise AssertionError(f"{len(bad)} of {len(got)} rows differ, e.g. got/expected {bad[:3]}")
+
+
 def assert_same(df, folder: str, sql: str):
-    got, want = Counter(spark_rows(df)), Counter(duck_rows(folder, sql))
-    if got != want:
-        extra = list((got - want).elements())[:5]
-        missing = list((want - got).elements())[:5]
-        raise AssertionError(f"{sum(got.values())} rows vs {sum(want.values())} expected; "
-                             f"unexpected {extra}; missing {missing}")
+    assert_rows_equal(spark_rows(df), duck_rows(folder, sql))
