@@ -31,3 +31,9 @@ def spark():
 @pytest.fixture()
 def workdir():
     return tempfile.mkdtemp(prefix="geocover-test-")
+
+
+@pytest.fixture()
+def outdir():
+    """A fresh output folder path (not created) for one test."""
+    return os.path.join(tempfile.mkdtemp(prefix="geocover-out-"), "run")
