@@ -62,6 +62,7 @@ def expand_hierarchy(entries: DataFrame, levels=LEVELS) -> DataFrame:
     linear in the entries and no parent's children meet in a single task
     beyond what the join's shuffle puts there.
     """
+    entries = cut_lineage(entries)
     roots = number_in_order(entries.filter(F.col("level") == levels[0]),
                             F.struct(F.col("page"), F.col("pos"), F.col("request_key")), "rank")
     placed = roots.select(
@@ -138,7 +139,7 @@ def resolve_paths(nodes: DataFrame, max_depth: int = 16, separator: str = " > ")
     frontier is checkpointed when a checkpoint folder is configured, so the
     plan does not grow with the depth.
     """
-    base = nodes.select("id", "parent_id", "name")
+    base = cut_lineage(nodes.select("id", "parent_id", "name"))
     frontier = cut_lineage(base.filter(F.col("parent_id").isNull()).select(
         "id", F.lit(0).alias("depth"), F.col("id").alias("root_id"), F.col("name").alias("path")))
     found = [frontier]

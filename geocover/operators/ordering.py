@@ -12,6 +12,8 @@ a partitioned way:
 
 The boundary list and the offset table are both bounded by ``buckets``, so the
 broadcast of offsets has a proven size.  The sort key must be unique per row.
+The input is checkpointed first (when a checkpoint folder is set) because the
+sample, the count and the numbering each read it.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from geocover.session import cut_lineage
+
 _OVERSAMPLE = 20
 
 
@@ -54,7 +58,8 @@ def number_in_order(df: DataFrame, key: Column | str, out: str = "pos", buckets:
     spark = df.sparkSession
     if buckets is None:
         buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    keyed = df.withColumn("_key", key_col)
+    # The input is read three times (count, sample, numbering); store it once first.
+    keyed = cut_lineage(df.withColumn("_key", key_col))
     bounds = _boundaries(keyed.select("_key"), buckets)
     if bounds:
         bucket = F.size(F.filter(F.array(*[_literal(b) for b in bounds]), lambda b: b < F.col("_key")))
