@@ -28,12 +28,19 @@ def is_json(body: Column) -> Column:
     return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
 
 
+# JSON white space, then the opening bracket of an object or an array.
+_OBJECT_START = r"^[ \t\r\n]*\{"
+_ARRAY_START = r"^[ \t\r\n]*\["
+
+
 def is_json_object(body: Column) -> Column:
-    return is_json(body) & F.json_object_keys(body).isNotNull()
+    """A valid JSON object: one value (checked by one parse) that opens with a brace."""
+    return is_json(body) & body.rlike(_OBJECT_START)
 
 
 def is_json_array(body: Column) -> Column:
-    return is_json(body) & F.json_array_length(body).isNotNull()
+    """A valid JSON array: one value (checked by one parse) that opens with a bracket."""
+    return is_json(body) & body.rlike(_ARRAY_START)
 
 
 def is_blank_body(body: Column) -> Column:

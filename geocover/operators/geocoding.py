@@ -97,13 +97,18 @@ def extracted_responses(responses: DataFrame) -> DataFrame:
         "request_key", "attempt", "requested_at", "g.found", "g.gis_full_name", "g.latitude", "g.longitude")
 
 
-def geocode_lookup(decisions: DataFrame) -> DataFrame:
-    """One stored geocode per request decided ``ok`` whose deciding body holds a result item."""
+def geocode_lookup(decisions: DataFrame, only_found: bool = True) -> DataFrame:
+    """One stored geocode per request decided ``ok`` whose deciding body holds a result item.
+
+    ``only_found=False`` keeps every ``ok`` request, with null fields when its
+    body has no item; joining that to addresses gives the same coverage rows
+    and saves a second parse of each body in the filter.
+    """
     g = extract_geocode(F.col("deciding_body"))
-    return (decisions.filter(F.col("outcome") == "ok")
-            .select("request_key", g.alias("g"))
-            .filter(F.col("g.found"))
-            .select("request_key", "g.gis_full_name", "g.latitude", "g.longitude"))
+    ok = decisions.filter(F.col("outcome") == "ok").select("request_key", g.alias("g"))
+    if only_found:
+        ok = ok.filter(F.col("g.found"))
+    return ok.select("request_key", "g.gis_full_name", "g.latitude", "g.longitude")
 
 
 def geocode_addresses(formatted: DataFrame, lookup: DataFrame, provider: str) -> DataFrame:

@@ -41,8 +41,9 @@ def geocode_lookup(spark: SparkSession, tables: str) -> DataFrame:
 
 def provider_coverage(spark: SparkSession, tables: str, provider: str = PROVIDER) -> DataFrame:
     """The provider's coverage table: every prepared address with its stored geocode."""
-    return ops.geocode_addresses(addresses.formatted_addresses(spark, tables), geocode_lookup(spark, tables),
-                                 provider).select(*COVERAGE_COLUMNS)
+    lookup = ops.geocode_lookup(decisions(spark, tables), only_found=False)
+    return ops.geocode_addresses(addresses.formatted_addresses(spark, tables), lookup, provider).select(
+        *COVERAGE_COLUMNS)
 
 
 def geocode_addresses(spark: SparkSession, tables: str) -> DataFrame:

@@ -58,7 +58,7 @@ def geocode_provider_coverage(spark: SparkSession, tables: str, out_dir: str | N
     responses = read_table(spark, tables, "geocode_responses")
     prepared = addresses.prepare_addresses(spark, tables)
     formatted = addresses.formatted_addresses(spark, tables)
-    lookup = geo_ops.geocode_lookup(geo_ops.decide_requests(responses))
+    lookup = geo_ops.geocode_lookup(geo_ops.decide_requests(responses), only_found=False)
     coverage = geo_ops.geocode_addresses(formatted, lookup, provider).select(*geocoding.COVERAGE_COLUMNS)
     coverage.write.parquet(f"{out}/coverage.parquet")
     written = spark.read.parquet(f"{out}/coverage.parquet")

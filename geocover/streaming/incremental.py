@@ -49,7 +49,7 @@ def start_incremental_geocoding(spark: SparkSession, houses_path: str, streets:
     houses = require_columns(reader.parquet(source), ("seq", "street_id", "house", "building", "avail_status"),
                              "house stream")
     lookup_path = f"{out_dir}/lookup-{uuid.uuid4().hex[:12]}"
-    geo_ops.geocode_lookup(geo_ops.decide_requests(responses)).write.parquet(lookup_path)
+    geo_ops.geocode_lookup(geo_ops.decide_requests(responses), only_found=False).write.parquet(lookup_path)
     lookup = spark.read.parquet(lookup_path)
     joined = addr_ops.join_houses_streets(houses, streets)
     formatted = addr_ops.with_full_address(addr_ops.prepare_addresses(joined))
