@@ -24,6 +24,7 @@ from geocover.operators import geocoding as geo_ops
 from geocover.operators import hierarchy as hier_ops
 from geocover.plans import addresses, geocoding, hierarchy
 from geocover.session import job_folder
+from geocover.sources import ingest
 from geocover.sources.files import write_table_csv, write_table_json
 from geocover.sources.tables import read_table
 
@@ -123,3 +124,24 @@ def export_location_tree(spark: SparkSession, tables: str, out_dir: str | None =
     tree = hier_ops.tree_listing(locations)
     write_table_csv(tree, f"{out}/tree.csv", order_by="id")
     return tree
+
+
+def collect_provider_catalog(spark: SparkSession, responses: DataFrame, city_id: int | str,
+                             out_dir: str | None = None) -> DataFrame:
+    """Collect the city's streets, then every listed street's houses, from stored service responses.
+
+    Writes ``streets`` and ``houses`` as Parquet and CSV (all rows, even when
+    the last street has no houses) and the house requests still missing to
+    ``report/pending_house_requests.json``.  Returns the houses table.
+    """
+    out = _out(spark, out_dir, "provider-catalog")
+    streets = ingest.ingest_streets(responses, city_id)
+    streets.write.parquet(f"{out}/streets.parquet")
+    streets = spark.read.parquet(f"{out}/streets.parquet")
+    write_table_csv(streets, f"{out}/streets.csv", order_by="seq")
+    houses = ingest.ingest_houses(streets, responses)
+    houses.write.parquet(f"{out}/houses.parquet")
+    houses = spark.read.parquet(f"{out}/houses.parquet")
+    write_table_csv(houses, f"{out}/houses.csv", order_by="seq")
+    write_table_json(ingest.pending_house_requests(streets, responses), f"{out}/report/pending_house_requests.json")
+    return houses
