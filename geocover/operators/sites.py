@@ -39,7 +39,7 @@ def mappable_points(points: DataFrame) -> DataFrame:
     return points.filter(is_drawable(F.col("latitude")) & is_drawable(F.col("longitude")))
 
 
-def merge_sites(points: DataFrame) -> DataFrame:
+def merge_sites(points: DataFrame, head_columns=None) -> DataFrame:
     """One row per exact (latitude, longitude) of the mappable points.
 
     Two aggregations, both with map-side partial aggregation: first per
@@ -47,8 +47,13 @@ def merge_sites(points: DataFrame) -> DataFrame:
     A location shared by a large share of all points (a geocoder fallback
     point, say) is thus reduced before any shuffle, and the provider list
     that reaches the final step is bounded by the number of providers.
+
+    ``head_columns`` limits the point columns carried from the heading point
+    (``seq`` is always carried); reports that need few columns pass them so
+    the scan reads only those.
     """
-    head_fields = [c for c in POINT_COLUMNS if c not in ("latitude", "longitude")]
+    wanted = POINT_COLUMNS if head_columns is None else ("seq", *head_columns)
+    head_fields = [c for c in POINT_COLUMNS if c in wanted and c not in ("latitude", "longitude")]
     per_provider = (mappable_points(points)
                     .groupBy("latitude", "longitude", "provider")
                     .agg(F.min(F.struct(*head_fields)).alias("head")))

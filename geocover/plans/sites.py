@@ -16,8 +16,9 @@ VISIBLE_FILTERS = ops.MapFilters(available=True, unavailable=False, multi=True,
                                  provider="telecom", street=None)
 
 
-def load_sites(spark: SparkSession, tables: str) -> DataFrame:
-    return ops.merge_sites(read_table(spark, tables, "map_points"))
+def load_sites(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
+    """Merged sites; with ``columns``, only those point columns (and ``seq``) are carried and read."""
+    return ops.merge_sites(read_table(spark, tables, "map_points"), columns or None)
 
 
 def mappable_points(spark: SparkSession, tables: str) -> DataFrame:
@@ -30,51 +31,51 @@ def merge_sites(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def coverage_stats(spark: SparkSession, tables: str) -> DataFrame:
-    return ops.coverage_stats(load_sites(spark, tables))
+    return ops.coverage_stats(load_sites(spark, tables, "isAvailable"))
 
 
 def filter_availability(spark: SparkSession, tables: str, available: bool = False,
                         unavailable: bool = True) -> DataFrame:
-    return ops.filter_availability(load_sites(spark, tables), available, unavailable).select(
+    return ops.filter_availability(load_sites(spark, tables, "isAvailable"), available, unavailable).select(
         "latitude", "longitude", "isAvailable")
 
 
 def filter_provider_count(spark: SparkSession, tables: str, multi: bool = True, single: bool = False) -> DataFrame:
-    return ops.filter_provider_count(load_sites(spark, tables), multi, single).select(
+    return ops.filter_provider_count(load_sites(spark, tables, "isAvailable"), multi, single).select(
         "latitude", "longitude", F.size("providers").cast("int").alias("provider_count"))
 
 
 def filter_provider(spark: SparkSession, tables: str, provider: str | None = SHOWN_PROVIDER) -> DataFrame:
-    return ops.filter_provider(load_sites(spark, tables), provider).select("latitude", "longitude", "providers")
+    return ops.filter_provider(load_sites(spark, tables, "isAvailable"), provider).select("latitude", "longitude", "providers")
 
 
 def filter_street(spark: SparkSession, tables: str, street: str | None = SHOWN_STREET) -> DataFrame:
-    return ops.filter_street(load_sites(spark, tables), street).select("latitude", "longitude", "streetName")
+    return ops.filter_street(load_sites(spark, tables, "streetName"), street).select("latitude", "longitude", "streetName")
 
 
 def visible_sites(spark: SparkSession, tables: str, filters: ops.MapFilters = VISIBLE_FILTERS) -> DataFrame:
-    return ops.visible_sites(load_sites(spark, tables), filters).select(
+    return ops.visible_sites(load_sites(spark, tables, "streetName", "isAvailable"), filters).select(
         "latitude", "longitude", "seq", "streetName", "isAvailable", "providers")
 
 
 def visible_count(spark: SparkSession, tables: str) -> DataFrame:
-    return ops.visible_count(load_sites(spark, tables))
+    return ops.visible_count(load_sites(spark, tables, "isAvailable"))
 
 
 def street_facet(spark: SparkSession, tables: str) -> DataFrame:
-    return ops.street_facet(load_sites(spark, tables)).select("streetName", "pos")
+    return ops.street_facet(load_sites(spark, tables, "streetName")).select("streetName", "pos")
 
 
 def provider_facet(spark: SparkSession, tables: str) -> DataFrame:
-    return ops.provider_facet(load_sites(spark, tables)).select("provider", "pos")
+    return ops.provider_facet(load_sites(spark, tables, "provider")).select("provider", "pos")
 
 
 def search_streets(spark: SparkSession, tables: str, text: str | None = SEARCH_TEXT) -> DataFrame:
-    return ops.search_streets(ops.street_facet(load_sites(spark, tables)), text).select("streetName", "pos")
+    return ops.search_streets(ops.street_facet(load_sites(spark, tables, "streetName")), text).select("streetName", "pos")
 
 
 def classify_sites(spark: SparkSession, tables: str) -> DataFrame:
-    return ops.classify_sites(load_sites(spark, tables))
+    return ops.classify_sites(load_sites(spark, tables, "isAvailable"))
 
 
 def site_label(spark: SparkSession, tables: str) -> DataFrame:
@@ -82,23 +83,23 @@ def site_label(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def site_bounds(spark: SparkSession, tables: str) -> DataFrame:
-    return ops.site_bounds(load_sites(spark, tables))
+    return ops.site_bounds(load_sites(spark, tables, "provider"))
 
 
 def cluster_sites(spark: SparkSession, tables: str) -> DataFrame:
-    return ops.cluster_sites(load_sites(spark, tables))
+    return ops.cluster_sites(load_sites(spark, tables, "provider"))
 
 
 def street_coverage(spark: SparkSession, tables: str) -> DataFrame:
-    return ops.street_coverage(load_sites(spark, tables))
+    return ops.street_coverage(load_sites(spark, tables, "streetName", "isAvailable"))
 
 
 def provider_reach(spark: SparkSession, tables: str) -> DataFrame:
-    return ops.provider_reach(load_sites(spark, tables))
+    return ops.provider_reach(load_sites(spark, tables, "isAvailable"))
 
 
 def map_load_summary(spark: SparkSession, tables: str) -> DataFrame:
-    return ops.map_load_summary(load_sites(spark, tables))
+    return ops.map_load_summary(load_sites(spark, tables, "streetName", "isAvailable"))
 
 
 # ---------------------------------------------------------------------------
