@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 from geocover.session import cut_lineage
 
 _OVERSAMPLE = 20
+# Each row is compared with every boundary, so the bucket count stays moderate; the inputs numbered
+# here (distinct names, providers, hierarchy nodes) are far smaller than the fact tables.
+MAX_BUCKETS = 256
 
 
 def _literal(value) -> Column:
@@ -57,7 +60,7 @@ def number_in_order(df: DataFrame, key: Column | str, out: str = "pos", buckets:
     key_col = F.col(key) if isinstance(key, str) else key
     spark = df.sparkSession
     if buckets is None:
-        buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        buckets = max(1, min(MAX_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     # The input is read three times (count, sample, numbering); store it once first.
     keyed = cut_lineage(df.withColumn("_key", key_col))
     bounds = _boundaries(keyed.select("_key"), buckets)

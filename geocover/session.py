@@ -15,6 +15,18 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for a large cluster reading tens of terabytes: many shuffle partitions that adaptive
+# execution coalesces to about 256 MB each, splitting of skewed join partitions, 256 MB file splits.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "geocover",
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with adaptive execution and skew-join handling on."""
