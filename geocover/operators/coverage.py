@@ -198,3 +198,24 @@ def provider_overlap(coverage: DataFrame) -> DataFrame:
         F.sum("n").alias("n"))
     return per_site.groupBy("provider_set").agg(
         F.count(F.lit(1)).alias("sites"), F.sum("n").cast("bigint").alias("rows"))
+
+
+# The geocoder's fallback answer for an address it cannot place: the city centre.
+CITY_CENTRE = (43.238012, 76.945533)
+
+
+def at_point(point=CITY_CENTRE) -> Column:
+    return (F.col("latitude") == point[0]) & (F.col("longitude") == point[1])
+
+
+def fallback_hits(coverage: DataFrame, point=CITY_CENTRE) -> DataFrame:
+    """Per source and provider: rows with coordinates, how many sit exactly at the fallback point, and the share.
+
+    Such rows are not real locations; a high share means the addresses need
+    fixing before the map shows them.
+    """
+    located = with_coordinates(coverage)
+    return (located.groupBy("source_rank", "provider")
+            .agg(F.count(F.lit(1)).alias("located"), F.count_if(at_point(point)).alias("at_fallback"))
+            .select("source_rank", "provider", F.col("located").cast("bigint"), F.col("at_fallback").cast("bigint"),
+                    (F.col("at_fallback") / F.col("located")).alias("share")))

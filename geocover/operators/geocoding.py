@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from geocover.functions.json_bodies import first_flat_point, first_nested_item, is_blank_body, is_json, \
     nested_item_found
 from geocover.functions.text import percent_encode
+from geocover.operators.coverage import CITY_CENTRE, at_point
 
 THROTTLED = 429
 # Fields asked of the geocoder for every address.
@@ -181,3 +182,17 @@ def first_place_point(geocodes: DataFrame) -> DataFrame:
               .groupBy("request_key").agg(F.min(F.struct("fetched_at", "body")).alias("r")))
     point = first_flat_point(F.col("r.body"))
     return picked.select("request_key", point["lat"].alias("lat"), point["lon"].alias("lon"))
+
+
+def street_geocode_yield(coverage: DataFrame, fallback=None) -> DataFrame:
+    """Per provider street id: listings, listings with a latitude, listings at the fallback point, share geocoded.
+
+    Streets whose listings rarely geocode, or mostly land on the fallback
+    point, are the ones whose names need cleaning.
+    """
+    at_fallback = at_point(fallback or CITY_CENTRE)
+    return (coverage.groupBy("street_id")
+            .agg(F.count(F.lit(1)).alias("listings"), F.count("latitude").alias("geocoded"),
+                 F.count_if(at_fallback).alias("at_fallback"))
+            .select("street_id", F.col("listings").cast("bigint"), F.col("geocoded").cast("bigint"),
+                    F.col("at_fallback").cast("bigint"), (F.col("geocoded") / F.col("listings")).alias("share")))

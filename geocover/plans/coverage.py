@@ -178,3 +178,16 @@ UNION ALL SELECT 'combined', count(*) FROM ({COMBINE_PROVIDERS_SQL})
 UNION ALL SELECT 'exported', count(*) FROM ({TO_POINTS_SQL})
 UNION ALL SELECT 'rejected', count(*) FROM ({REJECTED_POINTS_SQL})
 """
+
+
+def fallback_hits(spark: SparkSession, tables: str) -> DataFrame:
+    return ops.fallback_hits(union_providers(spark, tables))
+
+
+FALLBACK_HITS_SQL = f"""
+SELECT source_rank, provider, count(*) AS located,
+       count(*) FILTER (WHERE latitude = {ops.CITY_CENTRE[0]} AND longitude = {ops.CITY_CENTRE[1]}) AS at_fallback,
+       count(*) FILTER (WHERE latitude = {ops.CITY_CENTRE[0]} AND longitude = {ops.CITY_CENTRE[1]}) / count(*) AS share
+FROM ({UNION_PROVIDERS_SQL}) WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+GROUP BY source_rank, provider
+"""

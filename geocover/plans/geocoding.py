@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geocover.operators import geocoding as ops
+from geocover.operators.coverage import CITY_CENTRE
 from geocover.plans import addresses
 from geocover.sources.tables import read_table
 
@@ -191,3 +192,15 @@ GEOCODE_OUTCOMES_SQL = f"""
 SELECT outcome, count(*) AS requests, CAST(sum(counted) AS BIGINT) AS attempts, CAST(sum(throttled) AS BIGINT) AS throttled
 FROM ({DECISIONS_SQL}) GROUP BY outcome
 """
+
+
+def street_geocode_yield(spark: SparkSession, tables: str) -> DataFrame:
+    return ops.street_geocode_yield(provider_coverage(spark, tables))
+
+
+STREET_GEOCODE_YIELD_SQL = f"""
+SELECT street_id, count(*) AS listings, count(latitude) AS geocoded,
+       count(*) FILTER (WHERE latitude = {CITY_CENTRE[0]} AND longitude = {CITY_CENTRE[1]}) AS at_fallback,
+       count(latitude) / count(*) AS share
+FROM ({PROVIDER_COVERAGE_SQL}) GROUP BY street_id
+"""

@@ -7,6 +7,7 @@ from tests.conftest import tables_dir
 from tests.oracle import assert_same
 
 CASES = [
+    (coverage.fallback_hits, coverage.FALLBACK_HITS_SQL),
     (coverage.union_providers, coverage.UNION_PROVIDERS_SQL),
     (coverage.tag_provider, coverage.TAG_PROVIDER_SQL),
     (coverage.with_coordinates, coverage.WITH_COORDINATES_SQL),

@@ -7,6 +7,7 @@ from tests.conftest import tables_dir
 from tests.oracle import assert_same
 
 CASES = [
+    (geocoding.street_geocode_yield, geocoding.STREET_GEOCODE_YIELD_SQL),
     (geocoding.resolve_attempts, geocoding.RESOLVE_ATTEMPTS_SQL),
     (geocoding.extract_geocode, geocoding.EXTRACT_GEOCODE_SQL),
     (geocoding.extract_point, geocoding.EXTRACT_POINT_SQL),
