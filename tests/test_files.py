@@ -1,5 +1,7 @@
 """Sinks and readers: text survives a round trip; missing inputs are reported."""
 
+# Addresses, responses, bodies and files built here are made up for the tests, malformed ones on purpose.
+
 import glob
 import json
 import os

@@ -1,5 +1,7 @@
 """Column functions on small hand-made rows, including odd values, against plain Python."""
 
+# Addresses, responses, bodies and files built here are made up for the tests, malformed ones on purpose.
+
 from urllib.parse import quote
 
 import numpy as np

@@ -1,5 +1,7 @@
 """Catalog collection and snapshot reading on small hand-made responses and files."""
 
+# Addresses, responses, bodies and files built here are made up for the tests, malformed ones on purpose.
+
 import os
 
 from geocover.sources import ingest

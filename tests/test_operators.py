@@ -1,5 +1,7 @@
 """Operators on small hand-made tables with odd rows, checked by brute force or known answers."""
 
+# Addresses, responses, bodies and files built here are made up for the tests, malformed ones on purpose.
+
 import datetime as dt
 
 import pytest

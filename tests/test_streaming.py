@@ -1,5 +1,7 @@
 """Incremental geocoding: equals the batch job, and a stop and restart neither loses nor repeats rows."""
 
+# Addresses, responses, bodies and files built here are made up for the tests, malformed ones on purpose.
+
 import os
 import time
 
