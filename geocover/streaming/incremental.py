@@ -41,11 +41,10 @@ def start_incremental_geocoding(spark: SparkSession, houses_path: str, streets:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    source = houses_path
-    if not _is_directory(spark, houses_path):
-        # A single file is named by a one-alternative glob, so the stream lists it within its folder.
-        folder, name = houses_path.rstrip("/").rsplit("/", 1)
-        source = f"{folder}/{{{name}}}"
+    # The table (one file or a folder of part files) is named by a one-alternative glob, so the
+    # stream lists it within its parent folder either way.
+    folder, name = houses_path.rstrip("/").rsplit("/", 1)
+    source = f"{folder}/{{{name}}}"
     houses = require_columns(reader.parquet(source), ("seq", "street_id", "house", "building", "avail_status"),
                              "house stream")
     lookup_path = f"{out_dir}/lookup-{uuid.uuid4().hex[:12]}"
@@ -63,13 +62,6 @@ def start_incremental_geocoding(spark: SparkSession, houses_path: str, streets:
     return writer.start()
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hpath).isDirectory()
-
-
 def geocode_incrementally(spark: SparkSession, tables: str, out_dir: str | None = None,
                           checkpoint: str | None = None, provider: str = PROVIDER,
                           max_files_per_trigger: int | None = 1) -> DataFrame:
