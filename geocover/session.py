@@ -41,10 +41,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names, or None when it names none."""
-    jsc = spark.sparkContext._jsc
-    directory = jsc.sc().getCheckpointDir()
-    if directory.isDefined():
-        return directory.get()
+    directory = spark.sparkContext.getCheckpointDir()
+    if directory:
+        return directory
     return spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
 
 

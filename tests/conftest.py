@@ -22,7 +22,7 @@ def spark():
     session = build_session("local[4]", shuffle_partitions=8, app_name="geocover-tests",
                             extra={"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+    if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="geocover-ckpt-"))
     yield session
     session.stop()

@@ -1,5 +1,8 @@
 """Physical plans: no Python evaluation, no cartesian products, filters and columns pushed to the scan."""
 
+import contextlib
+import io
+
 import pytest
 
 from geocover.plans import addresses, coverage, geocoding, hierarchy, sites
@@ -15,7 +18,10 @@ FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "Broadcas
 
 
 def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("plan", PLANS, ids=[p.__name__ for p in PLANS])
