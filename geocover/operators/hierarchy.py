@@ -89,8 +89,8 @@ def assign_location_ids(placed: DataFrame) -> DataFrame:
     """Dense ids 1..N in depth-first pre-order and the parent's new id.
 
     Pre-order is the lexicographic order of ``pos_path`` (a prefix first), so
-    ``id`` is a node's position in that order, computed by range buckets
-    without a global single-task window; ``parent_id`` is found by joining
+    ``id`` is a node's position in that order, computed by a range-partitioned
+    sort and per-partition offsets instead of a global single-task window; ``parent_id`` is found by joining
     each path without its last element to the numbered paths.
     """
     numbered = number_in_order(placed, "pos_path", "id").withColumn("id", F.col("id").cast("bigint"))

@@ -4,77 +4,53 @@
 table into a single partition.  ``number_in_order`` gets the same numbers in
 a partitioned way:
 
-1. sample the sort key and pick at most ``buckets - 1`` boundary values;
-2. a row's bucket is the number of boundaries below its key, which is
-   monotone in the key, so buckets are ranges of the global order;
-3. count rows per bucket (at most ``buckets`` rows), turn the counts into
-   offsets, and add each row's ``row_number`` inside its bucket.
-
-The boundary list and the offset table are both bounded by ``buckets``, so the
-broadcast of offsets has a proven size.  The sort key must be unique per row.
-The input is checkpointed first (when a checkpoint folder is set) because the
-sample, the count and the numbering each read it.
+1. sort by the key: Spark samples the key, range-partitions the rows and
+   sorts each range, so partition ``p`` holds a contiguous stretch of the
+   global order and partitions have similar sizes (the key is unique, so no
+   single value can crowd one range);
+2. ``monotonically_increasing_id`` then carries the partition number in its
+   high bits and the row's index inside its sorted partition in its low 33
+   bits;
+3. count rows per partition, turn the counts into offsets with a running sum
+   over that small table, and add each row's local index to its partition's
+   offset.
+
+The offset table has one row per sort partition, so its broadcast is bounded
+by the shuffle partition setting, never by the data.  The sorted, tagged rows
+are checkpointed (when a checkpoint folder is set) because the counts and the
+numbering both read them and must see the same partitioning.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geocover.session import cut_lineage
 
-_OVERSAMPLE = 20
-# Each row is compared with every boundary, so the bucket count stays moderate; the inputs numbered
-# here (distinct names, providers, hierarchy nodes) are far smaller than the fact tables.
-MAX_BUCKETS = 256
-
-
-def _literal(value) -> Column:
-    if isinstance(value, Row):
-        return F.struct(*[_literal(v).alias(k) for k, v in value.asDict(recursive=False).items()])
-    if isinstance(value, (list, tuple)):
-        return F.array(*[_literal(v) for v in value])
-    return F.lit(value)
-
+# monotonically_increasing_id puts the partition index above the lowest 33 bits.
+_LOCAL_BITS = 33
 
-def _boundaries(keys: DataFrame, buckets: int) -> list:
-    total = keys.count()
-    if total == 0 or buckets <= 1:
-        return []
-    fraction = min(1.0, _OVERSAMPLE * buckets / total)
-    sample = [r[0] for r in keys.sample(False, fraction, seed=17).orderBy("_key").collect()
-              if r[0] is not None]
-    if not sample:
-        return []
-    step = len(sample) / buckets
-    picked = []
-    for i in range(1, buckets):
-        value = sample[min(len(sample) - 1, int(i * step))]
-        if not picked or picked[-1] != value:
-            picked.append(value)
-    return picked
 
+def number_in_order(df: DataFrame, key: Column | str, out: str = "pos", partitions: int | None = None) -> DataFrame:
+    """Add ``out`` = 1..N in ascending order of the unique ``key`` (nulls first).
 
-def number_in_order(df: DataFrame, key: Column | str, out: str = "pos", buckets: int | None = None) -> DataFrame:
-    """Add ``out`` = 1..N in ascending order of the unique ``key`` (nulls first)."""
+    ``partitions`` fixes the number of sort ranges; by default the sort uses
+    the session's shuffle partitions, which adaptive execution may coalesce.
+    """
     key_col = F.col(key) if isinstance(key, str) else key
-    spark = df.sparkSession
-    if buckets is None:
-        buckets = max(1, min(MAX_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    # The input is read three times (count, sample, numbering); store it once first.
-    keyed = cut_lineage(df.withColumn("_key", key_col))
-    bounds = _boundaries(keyed.select("_key"), buckets)
-    if bounds:
-        bucket = F.size(F.filter(F.array(*[_literal(b) for b in bounds]), lambda b: b < F.col("_key")))
+    order = F.col("_key").asc_nulls_first()
+    keyed = df.withColumn("_key", key_col)
+    if partitions is None:
+        ordered = keyed.orderBy(order)
     else:
-        bucket = F.lit(0)
-    keyed = keyed.withColumn("_bucket", bucket)
-    offsets = (keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-               .withColumn("_offset", F.coalesce(
-                   F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)))
-               .drop("_n"))
-    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(F.col("_key").asc_nulls_first()))
-    return (keyed.join(F.broadcast(offsets), "_bucket")
-            .withColumn(out, (F.col("_offset") + within).cast("int"))
-            .drop("_bucket", "_offset", "_key"))
+        ordered = keyed.repartitionByRange(partitions, order).sortWithinPartitions(order)
+    tagged = cut_lineage(ordered.withColumn("_mid", F.monotonically_increasing_id()))
+    tagged = tagged.withColumns({"_part": F.shiftright(F.col("_mid"), _LOCAL_BITS),
+                                 "_local": F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))})
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+               .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+    return (tagged.join(F.broadcast(offsets), "_part")
+            .withColumn(out, (F.col("_offset") + F.col("_local") + 1).cast("int"))
+            .drop("_part", "_local", "_offset", "_mid", "_key"))

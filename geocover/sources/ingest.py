@@ -5,8 +5,8 @@ in pages (``...&page=N``), and so may each street's house list.  Failed
 responses, empty bodies and bodies that are not JSON arrays give no rows, the
 same as a parent without children.  Row order (``seq``) follows the listing:
 street pages and positions for streets; street order, then page and position
-for houses.  Positions are computed with range buckets, not a single-task
-window.
+for houses.  Positions come from a range-partitioned sort with per-partition
+offsets, not a single-task window.
 """
 
 from __future__ import annotations

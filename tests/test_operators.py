@@ -137,9 +137,28 @@ def test_visible_count_agrees_with_filters(spark):
 
 def test_number_in_order_equals_row_number(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5003).alias("k"), F.col("id"))
-    got = number_in_order(df, "k", "pos", buckets=7)
     want = df.withColumn("pos", F.row_number().over(Window.orderBy("k")))
-    assert sorted(map(tuple, got.select("k", "pos").collect())) == sorted(map(tuple, want.select("k", "pos").collect()))
+    for partitions in (7, 1, None):
+        got = number_in_order(df, "k", "pos", partitions=partitions)
+        assert sorted(map(tuple, got.select("k", "pos").collect())) == \
+            sorted(map(tuple, want.select("k", "pos").collect()))
+
+
+def test_number_in_order_struct_and_array_keys(spark):
+    # Pre-order of paths: a prefix sorts before its extensions; a null key comes first.
+    rows = [(1, [0]), (2, [0, 0]), (3, [0, 0, 5]), (4, [0, 1]), (5, [1]), (6, [1, 0, 0]), (7, None), (8, [0, 10])]
+    df = spark.createDataFrame(rows, "id int, path array<int>").repartition(5)
+    got = dict(number_in_order(df, "path", "pos", partitions=3).select("id", "pos").collect())
+    assert got == {7: 1, 1: 2, 2: 3, 3: 4, 4: 5, 8: 6, 5: 7, 6: 8}
+    pairs = spark.createDataFrame([(s, p, i) for i, (s, p) in enumerate([(2, 0), (1, 3), (1, 0), (2, 1), (1, 1)])],
+                                  "s int, p int, i int")
+    got = dict(number_in_order(pairs, F.struct("s", "p"), "pos").select("i", "pos").collect())
+    assert got == {2: 1, 4: 2, 1: 3, 0: 4, 3: 5}
+
+
+def test_number_in_order_empty(spark):
+    df = spark.createDataFrame([], "k int")
+    assert number_in_order(df, "k").count() == 0
 
 
 PAGES = "request_key string, level string, parent_id long, status int, body string, fetched_at timestamp"
