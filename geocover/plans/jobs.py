@@ -75,10 +75,13 @@ def combine_coverage_export(spark: SparkSession, tables: str, out_dir: str | Non
     """Merge the provider's and the partner's coverage, de-duplicate by cell and export map points.
 
     Writes the combined coverage as Parquet and CSV, the points as JSON
-    records, and reports rejected partner rows and stage counts.
+    records, and reports rejected partner rows and stage counts.  The
+    provider's coverage (joins and response parsing) is stored once first, so
+    the emptiness test, the merge and the counts all read the stored copy.
     """
     out = _out(spark, out_dir, "combined-coverage")
-    provider = geocoding.provider_coverage(spark, tables)
+    geocoding.provider_coverage(spark, tables).write.parquet(f"{out}/provider.parquet")
+    provider = spark.read.parquet(f"{out}/provider.parquet")
     partner = read_table(spark, tables, "partner_coverage")
     combined = cov_ops.combine_providers([provider, partner])
     combined.write.parquet(f"{out}/combined.parquet")

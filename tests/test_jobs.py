@@ -49,6 +49,10 @@ def test_combine_job(spark, outdir):
                           "provider", "house", "latitude", "longitude"} for p in points)
     raw = open(glob.glob(os.path.join(outdir, "points.json", "part-*"))[0], encoding="utf-8").read()
     assert "\\u04" not in raw
+    counts = {r["stage"]: r["row_count"] for r in _json_lines(os.path.join(outdir, "report", "stage_counts.json"))}
+    assert counts["provider"] == geocoding.provider_coverage(spark, folder).count()
+    assert counts["exported"] == got.count()
+    assert counts == {r.stage: r.row_count for r in coverage.stage_counts(spark, folder).collect()}
 
 
 def test_tree_job_keeps_indentation(spark, outdir):
