@@ -31,9 +31,9 @@ def counted_attempts(responses: DataFrame, max_retries: int = 3) -> DataFrame:
     Identical log rows count once; of distinct rows sharing a key and attempt
     number, the earliest ``requested_at`` counts, then the smaller body.
     """
-    # One shuffle by request key serves both this grouping and the per-key decision after it.
+    # Grouped by (key, attempt) with map-side partial aggregation: a request logged in many runs
+    # sends at most one row per attempt number and task through the shuffle, however hot its key.
     picked = (responses.filter(F.col("attempt").between(1, max_retries + 1))
-              .repartition("request_key")
               .groupBy("request_key", "attempt")
               .agg(F.min(F.struct("requested_at", "body", "status")).alias("r")))
     return picked.select("request_key", "attempt", F.col("r.status").alias("status"), F.col("r.body").alias("body"),
