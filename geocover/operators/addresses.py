@@ -73,3 +73,18 @@ def orphan_houses(houses: DataFrame, streets: DataFrame) -> DataFrame:
     per_street = houses.groupBy("street_id").agg(F.count(F.lit(1)).alias("houses"))
     known = streets.select("street_id").distinct()
     return per_street.join(known, "street_id", "left_anti").select("street_id", "houses")
+
+
+def repeated_listings(houses: DataFrame) -> DataFrame:
+    """Listings that appear more than once: same street, house, sub-house and status under several ``seq``.
+
+    Each repeat becomes one more coverage row and map point; ``first_seq`` is
+    the listing to keep.  Null cells compare equal, as in a grouping.  One
+    aggregation with map-side partial counts, so the hot street's repeats
+    are reduced before the shuffle.
+    """
+    keys = ("street_id", "house", "building", "avail_status")
+    return (houses.groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("listings"), F.min("seq").alias("first_seq"))
+            .filter(F.col("listings") >= 2)
+            .select(*keys, F.col("listings").cast("bigint"), F.col("first_seq").cast("bigint")))

@@ -169,6 +169,25 @@ def coverage_stats(sites: DataFrame) -> DataFrame:
         F.count_if(_single()).alias("single"))
 
 
+def availability_conflicts(points: DataFrame) -> DataFrame:
+    """Locations whose points disagree on availability, with the flag the merged site shows.
+
+    A site shows its first point's flag only, so a building one listing marks
+    available and another unavailable looks settled on the map.  Counted from
+    the mappable points in one aggregation with map-side partial counts, so a
+    crowded location sends one row per task through the shuffle.
+    """
+    available = F.col("isAvailable").eqNullSafe(1)
+    per_site = mappable_points(points).groupBy("latitude", "longitude").agg(
+        F.count(F.lit(1)).alias("points"),
+        F.count_if(available).alias("available_points"),
+        F.min(F.struct("seq", "isAvailable")).alias("head"))
+    return per_site.filter((F.col("available_points") > 0) & (F.col("available_points") < F.col("points"))).select(
+        "latitude", "longitude", F.col("points").cast("bigint"), F.col("available_points").cast("bigint"),
+        (F.col("points") - F.col("available_points")).cast("bigint").alias("unavailable_points"),
+        F.col("head.isAvailable").alias("shown_available"))
+
+
 def visible_count(sites: DataFrame) -> DataFrame:
     """Visible sites for each of the 16 toggle combinations, from one pass over the sites."""
     combos = list(product((True, False), repeat=4))

@@ -65,6 +65,10 @@ def orphan_houses(spark: SparkSession, tables: str) -> DataFrame:
     return ops.orphan_houses(_houses(spark, tables), _streets(spark, tables))
 
 
+def repeated_listings(spark: SparkSession, tables: str) -> DataFrame:
+    return ops.repeated_listings(_houses(spark, tables))
+
+
 # ---------------------------------------------------------------------------
 # The same reports in DuckDB SQL.  RE2 has no Unicode \s, so white space is
 # spelled out as ASCII space classes plus the Unicode separators.
@@ -132,3 +136,8 @@ ORPHAN_HOUSES_SQL = """
 SELECT street_id, count(*) AS houses FROM house_catalog
 WHERE street_id NOT IN (SELECT street_id FROM street_catalog) GROUP BY street_id
 """
+
+REPEATED_LISTINGS_SQL = """
+SELECT street_id, house, building, avail_status, count(*) AS listings, min(seq) AS first_seq FROM house_catalog
+GROUP BY street_id, house, building, avail_status HAVING count(*) >= 2
+"""

@@ -58,6 +58,11 @@ def visible_sites(spark: SparkSession, tables: str, filters: ops.MapFilters = VI
         "latitude", "longitude", "seq", "streetName", "isAvailable", "providers")
 
 
+def availability_conflicts(spark: SparkSession, tables: str) -> DataFrame:
+    return ops.availability_conflicts(
+        read_table(spark, tables, "map_points").select("seq", "isAvailable", "latitude", "longitude"))
+
+
 def visible_count(spark: SparkSession, tables: str) -> DataFrame:
     return ops.visible_count(load_sites(spark, tables, "isAvailable"))
 
@@ -262,3 +267,16 @@ SELECT count(*) AS total,
        min(latitude) AS min_lat, max(latitude) AS max_lat, min(longitude) AS min_lon, max(longitude) AS max_lon
 FROM sites
 """
+
+AVAILABILITY_CONFLICTS_SQL = """
+WITH pts AS (SELECT * FROM map_points
+  WHERE latitude IS NOT NULL AND NOT isnan(latitude) AND latitude <> 0
+    AND longitude IS NOT NULL AND NOT isnan(longitude) AND longitude <> 0),
+g AS (SELECT latitude, longitude, count(*) AS points,
+             count(*) FILTER (WHERE isAvailable IS NOT DISTINCT FROM 1) AS available_points,
+             list(isAvailable ORDER BY seq)[1] AS shown_available
+      FROM pts GROUP BY latitude, longitude)
+SELECT latitude, longitude, points, available_points, points - available_points AS unavailable_points,
+       shown_available
+FROM g WHERE available_points > 0 AND available_points < points
+"""

@@ -17,6 +17,7 @@ CASES = [
     (addresses.normalize_house, addresses.NORMALIZE_HOUSE_SQL),
     (addresses.address_collisions, addresses.ADDRESS_COLLISIONS_SQL),
     (addresses.orphan_houses, addresses.ORPHAN_HOUSES_SQL),
+    (addresses.repeated_listings, addresses.REPEATED_LISTINGS_SQL),
 ]
 
 

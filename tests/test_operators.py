@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Row, Window
 from pyspark.sql import functions as F
 
-from geocover.operators import coverage, geocoding, hierarchy, sites
+from geocover.operators import addresses, coverage, geocoding, hierarchy, sites
 from geocover.operators.ordering import number_in_order
 
 T0 = dt.datetime(2026, 2, 1)
@@ -213,3 +213,34 @@ def test_children_by_parent_groups_roots_under_null(spark):
                                   Row(id=4, parent_id=None)], "id long, parent_id long")
     got = {r.parent_id: (r.child_ids, r.child_count) for r in hierarchy.children_by_parent(locs).collect()}
     assert got == {None: ([1, 4], 2), 1: ([2, 3], 2)}
+
+
+def test_availability_conflicts_brute_force(spark):
+    # Four locations: mixed flags (first point unavailable), all available, a null flag beside an available
+    # point, and a zero latitude the map never draws.
+    rows = [(5, 1, "s", "", 0, "a", "", "telecom", "1", 43.1, 76.1), (2, 1, "s", "", 1, "a", "", "linkora", "1", 43.1, 76.1),
+            (9, 1, "s", "", 2, "a", "", "telecom", "1", 43.1, 76.1),
+            (1, 1, "s", "", 1, "a", "", "telecom", "2", 43.2, 76.2), (3, 1, "s", "", 1, "a", "", "linkora", "2", 43.2, 76.2),
+            (4, 1, "s", "", None, "a", "", "telecom", "3", 43.3, 76.3), (6, 1, "s", "", 1, "a", "", "telecom", "3", 43.3, 76.3),
+            (7, 1, "s", "", 1, "a", "", "telecom", "4", 0.0, 76.4), (8, 1, "s", "", 0, "a", "", "telecom", "4", 0.0, 76.4)]
+    points = spark.createDataFrame(rows, POINTS)
+    got = {(r.latitude, r.longitude): tuple(r)[2:] for r in sites.availability_conflicts(points).collect()}
+    want = {}
+    for lat, lon in {(r[9], r[10]) for r in rows if r[9] and r[10]}:
+        here = sorted(r for r in rows if (r[9], r[10]) == (lat, lon))
+        available = sum(r[4] == 1 for r in here)
+        if 0 < available < len(here):
+            want[(lat, lon)] = (len(here), available, len(here) - available, here[0][4])
+    assert got == want == {(43.1, 76.1): (3, 1, 2, 1), (43.3, 76.3): (2, 1, 1, None)}
+
+
+def test_repeated_listings_brute_force(spark):
+    rows = [(1, 10, "12", None, 1), (2, 10, "12", None, 1), (3, 10, "12", None, 1), (4, 10, "12", "А", 1),
+            (5, 10, "12", None, 0), (6, 11, "", " ", None), (7, 11, "", " ", None), (8, 12, "3", "2", 2)]
+    houses = spark.createDataFrame(rows, "seq long, street_id long, house string, building string, avail_status int")
+    got = {tuple(r)[:4]: tuple(r)[4:] for r in addresses.repeated_listings(houses).collect()}
+    groups = {}
+    for seq, *key in rows:
+        groups.setdefault(tuple(key), []).append(seq)
+    want = {k: (len(v), min(v)) for k, v in groups.items() if len(v) >= 2}
+    assert got == want == {(10, "12", None, 1): (3, 1), (11, "", " ", None): (2, 6)}
