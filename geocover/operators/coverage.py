@@ -119,18 +119,25 @@ def dedup_by_cell(coverage: DataFrame, decimals: int = 5, priority: list[str] |
 
 
 def combine_providers(sources: list[DataFrame], dedup: str | bool = "auto",
-                      default_provider: str = DEFAULT_PROVIDER) -> DataFrame:
+                      default_provider: str = DEFAULT_PROVIDER, has_rows: list[bool] | None = None) -> DataFrame:
     """Tag, stack and (when more than one source has rows) de-duplicate coverage sources.
 
     ``dedup='auto'`` de-duplicates only when at least two sources are
     non-empty; a lone non-empty source passes through unchanged, rows without
     coordinates included.  ``True`` and ``False`` force the choice.  The
-    emptiness test reads at most one row per source.
+    emptiness test reads at most one row per source; a caller that knows more
+    cheaply which sources have rows (a source built row for row from a stored
+    table has rows when that table has) passes ``has_rows``, one flag per
+    source, so a source behind joins and shuffles is not run just to find a row.
     """
     tagged = [tag_provider(s, default_provider) for s in sources]
     union = union_providers(tagged)
     if dedup == "auto":
-        non_empty = [i + 1 for i, s in enumerate(tagged) if not s.isEmpty()]
+        if has_rows is None:
+            has_rows = [not s.isEmpty() for s in tagged]
+        if len(has_rows) != len(tagged):
+            raise ValueError("has_rows needs one flag per source")
+        non_empty = [i + 1 for i, flag in enumerate(has_rows) if flag]
         if len(non_empty) >= 2:
             return dedup_by_cell(union)
         if not non_empty:

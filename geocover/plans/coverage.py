@@ -17,6 +17,17 @@ def sources(spark: SparkSession, tables: str) -> list[DataFrame]:
     return [geocoding.provider_coverage(spark, tables), read_table(spark, tables, "partner_coverage")]
 
 
+def sources_have_rows(spark: SparkSession, tables: str) -> list[bool]:
+    """Whether each source has rows, from one-row scans of stored tables.
+
+    The provider's coverage keeps every house listing (both of its joins are
+    left joins), so it has rows exactly when the house catalog has; testing
+    the coverage plan itself would run the whole response resolution first.
+    """
+    return [not read_table(spark, tables, "house_catalog").isEmpty(),
+            not read_table(spark, tables, "partner_coverage").isEmpty()]
+
+
 def union_providers(spark: SparkSession, tables: str) -> DataFrame:
     return ops.union_providers([ops.tag_provider(s) for s in sources(spark, tables)])
 
@@ -40,7 +51,7 @@ def dedup_by_cell(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def combine_providers(spark: SparkSession, tables: str) -> DataFrame:
-    return ops.combine_providers(sources(spark, tables))
+    return ops.combine_providers(sources(spark, tables), has_rows=sources_have_rows(spark, tables))
 
 
 def to_points(spark: SparkSession, tables: str) -> DataFrame:
@@ -58,7 +69,7 @@ def provider_overlap(spark: SparkSession, tables: str) -> DataFrame:
 def stage_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Rows per stage of the combine job, as one small table."""
     provider, partner = sources(spark, tables)
-    combined = ops.combine_providers([provider, partner])
+    combined = ops.combine_providers([provider, partner], has_rows=sources_have_rows(spark, tables))
     stages = [("provider", provider), ("partner", partner), ("combined", combined),
               ("exported", ops.to_points(combined)), ("rejected", ops.rejected_points(partner))]
     counts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(

@@ -81,6 +81,11 @@ def test_combine_passes_a_lone_source_through(spark):
     assert lone.count() == 1
     assert coverage.combine_providers([empty, empty]).count() == 0
     assert coverage.combine_providers([a.drop("provider"), empty]).first().provider == "telecom"
+    # Flags given by the caller decide instead of a scan; one flag per source is required.
+    assert coverage.combine_providers([a, a], has_rows=[True, False]).count() == 1
+    assert coverage.combine_providers([a, a]).count() == 0
+    with pytest.raises(ValueError):
+        coverage.combine_providers([a, a], has_rows=[True])
 
 
 def test_points_and_rejections(spark):
