@@ -88,3 +88,23 @@ def repeated_listings(houses: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("listings"), F.min("seq").alias("first_seq"))
             .filter(F.col("listings") >= 2)
             .select(*keys, F.col("listings").cast("bigint"), F.col("first_seq").cast("bigint")))
+
+
+def relisted_streets(houses: DataFrame, streets: DataFrame) -> DataFrame:
+    """Street ids the catalog lists more than once, and the house rows the street join adds for them.
+
+    The house-street join repeats a street's houses once per listing of its
+    id, so an id listed twice under two spellings doubles its coverage rows.
+    Per such id: listings, distinct spellings (null names not counted), house
+    rows, and extra rows (houses times listings beyond the first).  Both sides
+    are counted per id before they meet, so the join sees one row per id.
+    """
+    listed = (streets.groupBy("street_id")
+              .agg(F.count(F.lit(1)).alias("listings"), F.count_distinct("name").alias("spellings"))
+              .filter(F.col("listings") >= 2))
+    per_street = houses.groupBy("street_id").agg(F.count(F.lit(1)).alias("houses"))
+    joined = listed.join(per_street, listed["street_id"].eqNullSafe(per_street["street_id"]), "left")
+    house_rows = F.coalesce(per_street["houses"], F.lit(0))
+    return joined.select(listed["street_id"], F.col("listings").cast("bigint"), F.col("spellings").cast("bigint"),
+                         house_rows.cast("bigint").alias("houses"),
+                         (house_rows * (F.col("listings") - 1)).cast("bigint").alias("extra_rows"))

@@ -69,6 +69,10 @@ def repeated_listings(spark: SparkSession, tables: str) -> DataFrame:
     return ops.repeated_listings(_houses(spark, tables))
 
 
+def relisted_streets(spark: SparkSession, tables: str) -> DataFrame:
+    return ops.relisted_streets(_houses(spark, tables), _streets(spark, tables))
+
+
 # ---------------------------------------------------------------------------
 # The same reports in DuckDB SQL.  RE2 has no Unicode \s, so white space is
 # spelled out as ASCII space classes plus the Unicode separators.
@@ -141,3 +145,12 @@ REPEATED_LISTINGS_SQL = """
 SELECT street_id, house, building, avail_status, count(*) AS listings, min(seq) AS first_seq FROM house_catalog
 GROUP BY street_id, house, building, avail_status HAVING count(*) >= 2
 """
+
+RELISTED_STREETS_SQL = """
+WITH listed AS (SELECT street_id, count(*) AS listings, count(DISTINCT name) AS spellings FROM street_catalog
+                GROUP BY street_id HAVING count(*) >= 2),
+per_street AS (SELECT street_id, count(*) AS houses FROM house_catalog GROUP BY street_id)
+SELECT l.street_id, l.listings, l.spellings, coalesce(p.houses, 0) AS houses,
+       coalesce(p.houses, 0) * (l.listings - 1) AS extra_rows
+FROM listed l LEFT JOIN per_street p ON l.street_id IS NOT DISTINCT FROM p.street_id
+"""

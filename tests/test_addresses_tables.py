@@ -18,6 +18,7 @@ CASES = [
     (addresses.address_collisions, addresses.ADDRESS_COLLISIONS_SQL),
     (addresses.orphan_houses, addresses.ORPHAN_HOUSES_SQL),
     (addresses.repeated_listings, addresses.REPEATED_LISTINGS_SQL),
+    (addresses.relisted_streets, addresses.RELISTED_STREETS_SQL),
 ]
 
 

@@ -249,3 +249,17 @@ def test_repeated_listings_brute_force(spark):
         groups.setdefault(tuple(key), []).append(seq)
     want = {k: (len(v), min(v)) for k, v in groups.items() if len(v) >= 2}
     assert got == want == {(10, "12", None, 1): (3, 1), (11, "", " ", None): (2, 6)}
+
+
+def test_relisted_streets_counts_the_rows_the_join_adds(spark):
+    streets = spark.createDataFrame(
+        [(1, 10, "Абая"), (2, 10, "Абая "), (3, 11, "Сатпаева"), (4, 12, None), (5, 12, None), (6, 12, "X"),
+         (7, 13, "Y"), (8, 13, "Y")], "seq long, street_id long, name string")
+    houses = spark.createDataFrame([(i, sid) for i, sid in enumerate([10, 10, 10, 11, 12, 99])],
+                                   "seq long, street_id long")
+    got = {r.street_id: tuple(r)[1:] for r in addresses.relisted_streets(houses, streets).collect()}
+    assert got == {10: (2, 2, 3, 3), 12: (3, 1, 1, 2), 13: (2, 1, 0, 0)}
+    joined = addresses.join_houses_streets(
+        houses.withColumns({"house": F.lit("1"), "building": F.lit(None).cast("string"), "avail_status": F.lit(1)}),
+        streets.withColumn("street_type_full", F.lit(None).cast("string")))
+    assert joined.count() == houses.count() + sum(v[3] for v in got.values())
