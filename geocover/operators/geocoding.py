@@ -25,21 +25,6 @@ REQUEST_FIELDS = "items.point,items.subtype,items.full_name"
 FINAL_OUTCOMES = ("ok", "empty", "malformed", "failed", "exhausted")
 
 
-def counted_attempts(responses: DataFrame, max_retries: int = 3) -> DataFrame:
-    """One row per (request_key, attempt) for attempts 1 .. max_retries + 1.
-
-    Identical log rows count once; of distinct rows sharing a key and attempt
-    number, the earliest ``requested_at`` counts, then the smaller body.
-    """
-    # Grouped by (key, attempt) with map-side partial aggregation: a request logged in many runs
-    # sends at most one row per attempt number and task through the shuffle, however hot its key.
-    picked = (responses.filter(F.col("attempt").between(1, max_retries + 1))
-              .groupBy("request_key", "attempt")
-              .agg(F.min(F.struct("requested_at", "body", "status")).alias("r")))
-    return picked.select("request_key", "attempt", F.col("r.status").alias("status"), F.col("r.body").alias("body"),
-                         F.col("r.requested_at").alias("requested_at"))
-
-
 def body_outcome(status: Column, body: Column) -> Column:
     """Outcome of a deciding (non-429) attempt."""
     return (F.when(status.eqNullSafe(200) & is_blank_body(body), F.lit("empty"))
@@ -49,19 +34,42 @@ def body_outcome(status: Column, body: Column) -> Column:
 
 
 def decide_requests(responses: DataFrame, max_retries: int = 3) -> DataFrame:
-    """Per request key: outcome, deciding attempt and body, throttled count, retry delay, counted attempts."""
-    attempts = counted_attempts(responses, max_retries)
-    throttled = F.col("status").eqNullSafe(THROTTLED)
-    per_key = attempts.groupBy("request_key").agg(
-        F.min(F.when(~throttled, F.struct("attempt", "status", "body"))).alias("decision"),
-        F.collect_list(F.when(throttled, F.col("attempt"))).alias("throttled_at"),
-        F.count(F.lit(1)).alias("counted"))
-    decided = F.col("decision").isNotNull()
-    before = F.size(F.filter("throttled_at", lambda a: ~decided | (a < F.col("decision.attempt"))))
-    outcome = (F.when(decided, body_outcome(F.col("decision.status"), F.col("decision.body")))
-               .when(F.size("throttled_at") >= max_retries + 1, F.lit("exhausted"))
+    """Per request key: outcome, deciding attempt and body, throttled count, counted attempts.
+
+    Attempts 1 .. max_retries + 1 count.  Identical log rows count once; of
+    distinct rows sharing a key and attempt number, the earliest
+    ``requested_at`` counts, then the smaller body.  One aggregation by key
+    keeps the counted row of each attempt number in its own slot, so the
+    buffer per key is bounded by the retry limit and map-side partial
+    aggregation sends at most one row per key and task through the single
+    shuffle, however many runs logged the same request.
+    """
+    tries = range(1, max_retries + 2)
+    slots = [F.min(F.when(F.col("attempt") == k, F.struct("requested_at", "body", "status"))).alias(f"a{k}")
+             for k in tries]
+    per_key = responses.filter(F.col("attempt").between(1, max_retries + 1)).groupBy("request_key").agg(*slots)
+
+    def seen(k):
+        return F.col(f"a{k}").isNotNull()
+
+    def throttled(k):
+        return seen(k) & F.col(f"a{k}.status").eqNullSafe(THROTTLED)
+
+    decision = F.coalesce(*[F.when(seen(k) & ~throttled(k),
+                                   F.struct(F.lit(k).alias("attempt"), F.col(f"a{k}.status").alias("status"),
+                                            F.col(f"a{k}.body").alias("body")))
+                            for k in tries])
+    decided = per_key.select("request_key", decision.alias("decision"),
+                             *[throttled(k).alias(f"t{k}") for k in tries],
+                             sum(seen(k).cast("int") for k in tries).alias("counted"))
+    is_decided = F.col("decision").isNotNull()
+    before = sum((F.col(f"t{k}") & (~is_decided | (F.lit(k) < F.col("decision.attempt")))).cast("int")
+                 for k in tries)
+    all_throttled = sum(F.col(f"t{k}").cast("int") for k in tries)
+    outcome = (F.when(is_decided, body_outcome(F.col("decision.status"), F.col("decision.body")))
+               .when(all_throttled >= max_retries + 1, F.lit("exhausted"))
                .otherwise(F.lit("retry")))
-    return per_key.select(
+    return decided.select(
         "request_key",
         outcome.alias("outcome"),
         F.col("decision.attempt").cast("int").alias("deciding_attempt"),
