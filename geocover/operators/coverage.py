@@ -193,16 +193,17 @@ def rejected_points(source: DataFrame) -> DataFrame:
 def provider_overlap(coverage: DataFrame) -> DataFrame:
     """Per set of providers, the exact locations listed by exactly that set and their rows.
 
-    Rows are first reduced to (location, provider) counts, so a crowded
-    location sends one row per provider and task through the shuffle.
+    The per-location provider set is collected with map-side partial
+    aggregation, which keeps each provider once per task, so a crowded
+    location sends one row holding at most the provider count through the
+    shuffle.  Null providers are not listed.
     """
     located = coverage.filter(
         F.col("latitude").isNotNull() & (F.col("latitude") != 0) & ~F.isnan("latitude") &
         F.col("longitude").isNotNull() & (F.col("longitude") != 0) & ~F.isnan("longitude"))
-    per_provider = located.groupBy("latitude", "longitude", "provider").agg(F.count(F.lit(1)).alias("n"))
-    per_site = per_provider.groupBy("latitude", "longitude").agg(
+    per_site = located.groupBy("latitude", "longitude").agg(
         F.array_join(F.array_sort(F.collect_set("provider")), ",").alias("provider_set"),
-        F.sum("n").alias("n"))
+        F.count(F.lit(1)).alias("n"))
     return per_site.groupBy("provider_set").agg(
         F.count(F.lit(1)).alias("sites"), F.sum("n").cast("bigint").alias("rows"))
 
