@@ -41,3 +41,22 @@ def test_scan_reads_only_needed_columns_and_pushes_filters(spark):
 def test_merge_sites_reduces_before_the_shuffle(spark):
     text = _plan(sites.merge_sites(spark, tables_dir("sf0.01")))
     assert "partial_min" in text
+
+
+def test_attempts_are_decided_in_one_shuffle_after_partial_aggregation(spark):
+    text = _plan(geocoding.resolve_attempts(spark, tables_dir("sf0.01")))
+    assert text.count("Exchange hashpartitioning") == 1
+    assert "partial_min" in text
+
+
+def test_global_numbering_sorts_by_range_and_broadcasts_offsets(spark):
+    text = _plan(sites.street_facet(spark, tables_dir("sf0.01")))
+    assert "BroadcastHashJoin" in text
+    assert "row_number" not in text
+
+
+@pytest.mark.parametrize("plan,partial", [(coverage.provider_overlap, "partial_collect_set"),
+                                          (coverage.dedup_by_cell, "partial_min"),
+                                          (addresses.address_collisions, "partial_count")])
+def test_hot_keys_are_reduced_before_the_shuffle(spark, plan, partial):
+    assert partial in _plan(plan(spark, tables_dir("sf0.01")))
