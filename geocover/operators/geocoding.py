@@ -206,3 +206,22 @@ def street_geocode_yield(coverage: DataFrame, fallback=None) -> DataFrame:
                  F.count_if(at_fallback).alias("at_fallback"))
             .select("street_id", F.col("listings").cast("bigint"), F.col("geocoded").cast("bigint"),
                     F.col("at_fallback").cast("bigint"), (F.col("geocoded") / F.col("listings")).alias("share")))
+
+
+def throttle_by_hour(responses: DataFrame) -> DataFrame:
+    """Per hour of sending: attempts sent, throttled (429) ones, transport failures and the throttled share.
+
+    A rising throttled share means the request rate is above what the
+    geocoder accepts.  A send is one distinct (request, attempt, time, status)
+    log row, so repeated log lines count once.  Hours follow the session time
+    zone.  Both groupings reduce on the map side; the hour grouping has one
+    row per hour.
+    """
+    sends = responses.select("request_key", "attempt", "requested_at", "status").distinct()
+    per_hour = sends.groupBy(F.date_trunc("hour", F.col("requested_at")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(F.col("status") == THROTTLED).alias("throttled"),
+        F.count_if(F.col("status").isNull()).alias("transport_failures"))
+    return per_hour.select("hour", F.col("attempts").cast("bigint"), F.col("throttled").cast("bigint"),
+                           F.col("transport_failures").cast("bigint"),
+                           (F.col("throttled") / F.col("attempts")).alias("share"))

@@ -204,3 +204,17 @@ SELECT street_id, count(*) AS listings, count(latitude) AS geocoded,
        count(latitude) / count(*) AS share
 FROM ({PROVIDER_COVERAGE_SQL}) GROUP BY street_id
 """
+
+
+def throttle_by_hour(spark: SparkSession, tables: str) -> DataFrame:
+    return ops.throttle_by_hour(_responses(spark, tables))
+
+
+THROTTLE_BY_HOUR_SQL = """
+WITH s AS (SELECT DISTINCT request_key, attempt, requested_at, status FROM geocode_responses)
+SELECT date_trunc('hour', requested_at) AS hour, count(*) AS attempts,
+       count(*) FILTER (WHERE status = 429) AS throttled,
+       count(*) FILTER (WHERE status IS NULL) AS transport_failures,
+       count(*) FILTER (WHERE status = 429) / count(*) AS share
+FROM s GROUP BY 1
+"""

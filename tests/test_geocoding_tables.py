@@ -19,6 +19,7 @@ CASES = [
     (geocoding.resume_geocoding, geocoding.RESUME_GEOCODING_SQL),
     (geocoding.geocode_yield, geocoding.GEOCODE_YIELD_SQL),
     (geocoding.geocode_outcomes, geocoding.GEOCODE_OUTCOMES_SQL),
+    (geocoding.throttle_by_hour, geocoding.THROTTLE_BY_HOUR_SQL),
 ]
 
 

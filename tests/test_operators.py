@@ -263,3 +263,10 @@ def test_relisted_streets_counts_the_rows_the_join_adds(spark):
         houses.withColumns({"house": F.lit("1"), "building": F.lit(None).cast("string"), "avail_status": F.lit(1)}),
         streets.withColumn("street_type_full", F.lit(None).cast("string")))
     assert joined.count() == houses.count() + sum(v[3] for v in got.values())
+
+
+def test_throttle_by_hour_counts_each_send_once(spark):
+    rows = [("a", 1, 429, "{}", _t(0)), ("a", 1, 429, "{}", _t(0)), ("a", 2, 200, OK, _t(5)),
+            ("b", 1, None, None, _t(59)), ("b", 2, 429, "{}", _t(61)), ("c", 1, 500, "<html>", _t(180))]
+    got = {r.hour: tuple(r)[1:] for r in geocoding.throttle_by_hour(spark.createDataFrame(rows, RESPONSES)).collect()}
+    assert got == {_t(0): (3, 1, 1, 1 / 3), _t(60): (1, 1, 0, 1.0), _t(180): (1, 0, 0, 0.0)}
