@@ -4,6 +4,8 @@
 
 import os
 
+import pytest
+
 from geocover.sources import ingest
 from geocover.sources.snapshots import latest_snapshot
 
@@ -44,3 +46,17 @@ def test_latest_snapshot_compares_numbers(spark, tmp_path):
     assert {r.snapshot for r in got.collect()} == {1000}
     assert got.count() == 3
     assert os.path.exists(tmp_path / "partial_results_900.csv")
+
+
+def test_latest_snapshot_reads_only_the_newest_folder(spark, tmp_path):
+    # An older snapshot carries a column the newest lacks; it must not be read at all.
+    (tmp_path / "partial_results_99.csv").write_text("seq,name,old_only\n1,a,x\n", encoding="utf-8")
+    spark.createDataFrame([(i, f"n{i}") for i in range(5)], "seq int, name string").repartition(3) \
+        .write.option("header", "true").csv(str(tmp_path / "partial_results_100.csv"))
+    got = latest_snapshot(spark, str(tmp_path), pattern="partial_results_*.csv")
+    assert got.columns == ["snapshot", "seq", "name"]
+    assert sorted((r.snapshot, int(r.seq)) for r in got.collect()) == [(100, i) for i in range(5)]
+    (tmp_path / "empty").mkdir()
+    (tmp_path / "empty" / "notes_x.txt").write_text("no snapshot here", encoding="utf-8")
+    with pytest.raises(Exception):
+        latest_snapshot(spark, str(tmp_path / "empty"), pattern="partial_results_*.csv")
