@@ -48,22 +48,18 @@ def is_blank_body(body: Column) -> Column:
     return ~has_non_blank(body)
 
 
-def first_nested_item(body: Column) -> Column:
-    """First element of ``result.items`` of an object body, else null."""
-    parsed = F.from_json(body, NESTED_GEOCODE)
-    return F.when(is_json_object(body), F.get(parsed["result"]["items"], 0))
+def nested_items(body: Column) -> Column:
+    """``result.items`` of an object body, else null.
 
+    Each call parses the body.  Code that reads several fields stages this
+    in a column of its own first, so a body is parsed once per row.
+    """
+    return F.when(is_json_object(body), F.from_json(body, NESTED_GEOCODE)["result"]["items"])
 
-def nested_item_found(body: Column) -> Column:
-    """True when the body is an object whose ``result.items`` is a non-empty array."""
-    parsed = F.from_json(body, NESTED_GEOCODE)
-    return F.coalesce(is_json_object(body) & (F.size(parsed["result"]["items"]) > 0), F.lit(False))
 
-
-def first_flat_point(body: Column) -> Column:
-    """``point`` of the first top-level ``items`` element of an object body, else null."""
-    parsed = F.from_json(body, FLAT_GEOCODE)
-    return F.when(is_json_object(body), F.get(parsed["items"], 0)["point"])
+def flat_items(body: Column) -> Column:
+    """Top-level ``items`` of an object body, else null; stage it in a column like ``nested_items``."""
+    return F.when(is_json_object(body), F.from_json(body, FLAT_GEOCODE)["items"])
 
 
 def catalog_entries(body: Column) -> Column:

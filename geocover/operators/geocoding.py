@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geocover.functions.json_bodies import first_flat_point, first_nested_item, is_blank_body, is_json, \
-    nested_item_found
+from geocover.functions.json_bodies import flat_items, is_blank_body, is_json, nested_items
 from geocover.functions.text import percent_encode
 from geocover.operators.coverage import CITY_CENTRE, at_point
 
@@ -89,10 +88,14 @@ def resolve_attempts(responses: DataFrame, max_retries: int = 3) -> DataFrame:
         "request_key", "outcome", "deciding_attempt", "throttled", "delay_s")
 
 
-def extract_geocode(body: Column) -> Column:
-    """Struct ``(found, gis_full_name, latitude, longitude)`` from the first ``result.items`` entry."""
-    item = first_nested_item(body)
-    found = nested_item_found(body)
+def geocode_fields(items: Column) -> Column:
+    """Struct ``(found, gis_full_name, latitude, longitude)`` from the first of the parsed ``result.items``.
+
+    ``items`` is a column holding ``nested_items(body)``; a missing name is
+    ``''``, a missing point gives null coordinates, no item gives all nulls.
+    """
+    item = F.get(items, 0)
+    found = F.coalesce(F.size(items) > 0, F.lit(False))
     return F.struct(
         found.alias("found"),
         F.when(found, F.coalesce(item["full_name"], F.lit(""))).alias("gis_full_name"),
@@ -100,11 +103,22 @@ def extract_geocode(body: Column) -> Column:
         F.when(found, item["point"]["lon"]).alias("longitude"))
 
 
+def with_geocode(df: DataFrame, body: str, out: str = "g") -> DataFrame:
+    """Add struct column ``out`` (see ``geocode_fields``) read from the geocoder body in column ``body``.
+
+    The body is parsed once into a staging column; Spark keeps that
+    projection separate because the parse is used several times, so each body
+    is parsed once, not once per field.
+    """
+    staged = df.withColumn("_items", nested_items(F.col(body)))
+    return staged.withColumn(out, geocode_fields(F.col("_items"))).drop("_items")
+
+
 def extracted_responses(responses: DataFrame) -> DataFrame:
     """Each distinct status-200 response row with what its body yields."""
     rows = responses.filter(F.col("status") == 200).select(
         "request_key", "attempt", "status", "body", "requested_at").distinct()
-    return rows.select("request_key", "attempt", "requested_at", extract_geocode(F.col("body")).alias("g")).select(
+    return with_geocode(rows, "body").select(
         "request_key", "attempt", "requested_at", "g.found", "g.gis_full_name", "g.latitude", "g.longitude")
 
 
@@ -115,8 +129,8 @@ def geocode_lookup(decisions: DataFrame, only_found: bool = True) -> DataFrame:
     body has no item; joining that to addresses gives the same coverage rows
     and saves a second parse of each body in the filter.
     """
-    g = extract_geocode(F.col("deciding_body"))
-    ok = decisions.filter(F.col("outcome") == "ok").select("request_key", g.alias("g"))
+    ok = with_geocode(decisions.filter(F.col("outcome") == "ok").select("request_key", "deciding_body"),
+                      "deciding_body")
     if only_found:
         ok = ok.filter(F.col("g.found"))
     return ok.select("request_key", "g.gis_full_name", "g.latitude", "g.longitude")
@@ -190,8 +204,9 @@ def first_place_point(geocodes: DataFrame) -> DataFrame:
     """
     picked = (geocodes.filter(F.col("status") == 200)
               .groupBy("request_key").agg(F.min(F.struct("fetched_at", "body")).alias("r")))
-    point = first_flat_point(F.col("r.body"))
-    return picked.select("request_key", point["lat"].alias("lat"), point["lon"].alias("lon"))
+    staged = picked.select("request_key", flat_items(F.col("r.body")).alias("_items"))
+    point = F.get(F.col("_items"), 0)["point"]
+    return staged.select("request_key", point["lat"].alias("lat"), point["lon"].alias("lon"))
 
 
 def street_geocode_yield(coverage: DataFrame, fallback=None) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geocover.functions.json_bodies import catalog_entries, first_flat_point, first_nested_item, is_json_array
+from geocover.functions.json_bodies import catalog_entries, flat_items, is_json_array, nested_items
 from geocover.functions.text import join_path
 from geocover.operators.ordering import number_in_order
 from geocover.session import cut_lineage
@@ -116,10 +116,12 @@ def place_points(geocodes: DataFrame) -> DataFrame:
     ``result.items`` entry's.  One row per key: earliest ``fetched_at``, then the smaller body."""
     picked = (geocodes.filter(F.col("status") == 200)
               .groupBy("request_key").agg(F.min(F.struct("fetched_at", "body")).alias("r")))
-    flat = first_flat_point(F.col("r.body"))
-    nested = first_nested_item(F.col("r.body"))["point"]
+    staged = picked.select("request_key", flat_items(F.col("r.body")).alias("_flat"),
+                           nested_items(F.col("r.body")).alias("_nested"))
+    flat = F.get(F.col("_flat"), 0)["point"]
+    nested = F.get(F.col("_nested"), 0)["point"]
     use_flat = flat["lat"].isNotNull() | flat["lon"].isNotNull()
-    return picked.select("request_key",
+    return staged.select("request_key",
                          F.when(use_flat, flat["lon"]).otherwise(nested["lon"]).alias("coordX"),
                          F.when(use_flat, flat["lat"]).otherwise(nested["lat"]).alias("coordY"))
 

@@ -91,8 +91,8 @@ def test_first_nested_item_shapes(spark):
         '{"result":{"items":[{"full_name":"A"',
     ]
     df = _one_column(spark, bodies)
-    from geocover.operators.geocoding import extract_geocode
-    got = [tuple(r[0]) for r in df.orderBy("i").select(extract_geocode(F.col("v"))).collect()]
+    from geocover.operators.geocoding import with_geocode
+    got = [tuple(r.g) for r in with_geocode(df, "v").orderBy("i").collect()]
     assert got == [(True, "A", 1.5, 2.5), (True, "A", None, None), (False, None, None, None),
                    (False, None, None, None), (False, None, None, None), (True, "", 1.0, 2.0),
                    (True, "А", 1.0, 2.0), (False, None, None, None)]
