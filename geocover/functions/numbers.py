@@ -23,9 +23,11 @@ def plain_number(text: Column) -> Column:
     """The double value of plain decimal text, else null.
 
     Spark's own cast also accepts forms such as ``12d`` or ``Infinity``; the
-    regular expression keeps only plain decimals.
+    regular expression keeps only plain decimals.  One extraction serves as
+    the test too: it gives ``''`` when the text does not match, and a match
+    always holds a digit.
     """
-    return F.when(is_plain_number(text), F.regexp_extract(text, _PADDED_NUMBER, 1).try_cast("double"))
+    return F.nullif(F.regexp_extract(text, _PADDED_NUMBER, 1), F.lit("")).try_cast("double")
 
 
 def truncated_long(text: Column) -> Column:
