@@ -14,11 +14,6 @@ _PADDED_NUMBER = r"(?U)^\s*(" + PLAIN_NUMBER + r")\s*$"
 MISSING_TEXT = ("", "None")
 
 
-def is_plain_number(text: Column) -> Column:
-    """True when ``text`` is a plain decimal number, surrounding white space allowed."""
-    return text.rlike(_PADDED_NUMBER)
-
-
 def plain_number(text: Column) -> Column:
     """The double value of plain decimal text, else null.
 
