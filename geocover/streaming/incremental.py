@@ -64,11 +64,14 @@ def start_incremental_geocoding(spark: SparkSession, houses_path: str, streets:
 
 def geocode_incrementally(spark: SparkSession, tables: str, out_dir: str | None = None,
                           checkpoint: str | None = None, provider: str = PROVIDER,
-                          max_files_per_trigger: int | None = 1) -> DataFrame:
+                          max_files_per_trigger: int | None = 1000) -> DataFrame:
     """Run the incremental geocoding over the tables folder until all listings are written.
 
     With the same ``out_dir`` a second call resumes: only listings not yet
-    committed are processed.  Returns the coverage table as written.
+    committed are processed.  Each micro-batch takes up to
+    ``max_files_per_trigger`` listing files, so a stop loses at most one
+    batch of work while a large table still runs in few batches.  Returns
+    the coverage table as written.
     """
     out = (out_dir or job_folder(spark, "incremental-coverage")).rstrip("/")
     query = start_incremental_geocoding(
