@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geocover.functions.numbers import normalize_house
 from geocover.functions.text import (CITY_PREFIX, CITY_SPELLINGS, availability_flag, clean_sub_house,
                                      format_address, full_street_name)
 
@@ -108,3 +109,25 @@ def relisted_streets(houses: DataFrame, streets: DataFrame) -> DataFrame:
     return joined.select(listed["street_id"], F.col("listings").cast("bigint"), F.col("spellings").cast("bigint"),
                          house_rows.cast("bigint").alias("houses"),
                          (house_rows * (F.col("listings") - 1)).cast("bigint").alias("extra_rows"))
+
+
+def rewritten_houses(sources: list[tuple[str, DataFrame]]) -> DataFrame:
+    """House texts that the point export rewrites, per coverage source.
+
+    The export turns plain-number house text into an integer (``12.0`` and
+    ``0012`` both become ``12``, ``12.7`` becomes ``12``), which can merge
+    distinct house numbers on the map.  For each ``(name, df)`` source with a
+    ``house`` column: every distinct non-empty house text whose exported form
+    differs, that form, and its listing count.  The rewrite test depends on
+    the text alone, so Spark applies it before the map-side partial count;
+    only rewritten texts, one row per text and task, reach the shuffle.
+    """
+    counted = None
+    for name, df in sources:
+        part = (df.filter(F.col("house").isNotNull() & (F.col("house") != ""))
+                .groupBy("house").agg(F.count(F.lit(1)).cast("bigint").alias("listings"))
+                .select(F.lit(name).alias("source"), "house", "listings"))
+        counted = part if counted is None else counted.unionByName(part)
+    return (counted.withColumn("exported_house", normalize_house(F.col("house")))
+            .filter(F.col("exported_house") != F.col("house"))
+            .select("source", "house", "exported_house", "listings"))

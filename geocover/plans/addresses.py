@@ -73,6 +73,12 @@ def relisted_streets(spark: SparkSession, tables: str) -> DataFrame:
     return ops.relisted_streets(_houses(spark, tables), _streets(spark, tables))
 
 
+def rewritten_houses(spark: SparkSession, tables: str) -> DataFrame:
+    """House texts the export rewrites, in the provider's catalog and the partner's coverage file."""
+    return ops.rewritten_houses([("provider", _houses(spark, tables)),
+                                 ("partner", read_table(spark, tables, "partner_coverage"))])
+
+
 # ---------------------------------------------------------------------------
 # The same reports in DuckDB SQL.  RE2 has no Unicode \s, so white space is
 # spelled out as ASCII space classes plus the Unicode separators.
@@ -128,6 +134,17 @@ SELECT seq, CASE WHEN house IS NULL OR house = '' THEN '' WHEN n IS NOT NULL THE
 FROM v
 """
 
+REWRITTEN_HOUSES_SQL = f"""
+WITH h AS (SELECT 'provider' AS source, house FROM house_catalog
+           UNION ALL SELECT 'partner', house FROM partner_coverage),
+c AS (SELECT source, house, count(*) AS listings FROM h WHERE house IS NOT NULL AND house <> ''
+      GROUP BY source, house),
+t AS (SELECT *, regexp_extract(house, '^[{WHITE}]*({numbers.PLAIN_NUMBER})[{WHITE}]*$', 1) AS num FROM c),
+v AS (SELECT *, CAST(CASE WHEN num <> '' THEN TRY_CAST(trunc(CAST(num AS DOUBLE)) AS BIGINT) END AS VARCHAR)
+        AS exported_house FROM t)
+SELECT source, house, exported_house, listings FROM v WHERE exported_house IS NOT NULL AND exported_house <> house
+"""
+
 ADDRESS_COLLISIONS_SQL = f"""
 WITH f AS (SELECT * FROM ({FORMATTED_SQL}) WHERE full_address IS NOT NULL),
 c AS (SELECT full_address, street_id, house, sub_house, count(*) AS n FROM f

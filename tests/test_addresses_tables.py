@@ -19,6 +19,7 @@ CASES = [
     (addresses.orphan_houses, addresses.ORPHAN_HOUSES_SQL),
     (addresses.repeated_listings, addresses.REPEATED_LISTINGS_SQL),
     (addresses.relisted_streets, addresses.RELISTED_STREETS_SQL),
+    (addresses.rewritten_houses, addresses.REWRITTEN_HOUSES_SQL),
 ]
 
 

@@ -265,6 +265,33 @@ def test_relisted_streets_counts_the_rows_the_join_adds(spark):
     assert joined.count() == houses.count() + sum(v[3] for v in got.values())
 
 
+
+def _exported_house(text):
+    """Brute-force export form: a whole-string plain number, truncated toward zero, else the text."""
+    import re
+    m = re.fullmatch(r"\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*", text)
+    if not m:
+        return text
+    value = float(m.group(1))
+    return str(int(value)) if abs(value) < 2 ** 63 else text
+
+
+def test_rewritten_houses_lists_each_changed_text_with_its_count(spark):
+    provider = ["12", "12", "12.0", "0012", " 7 ", "12А", "12/1", "", None, "12.7", "12.0", "1e3", "-0"]
+    partner = ["12.0", "5", None, "None", "abc", "007"]
+    got = {(r.source, r.house): (r.exported_house, r.listings) for r in addresses.rewritten_houses(
+        [("provider", spark.createDataFrame([(h,) for h in provider], "house string")),
+         ("partner", spark.createDataFrame([(h,) for h in partner], "house string"))]).collect()}
+    want = {}
+    for source, values in (("provider", provider), ("partner", partner)):
+        for h in values:
+            if h and _exported_house(h) != h:
+                out, n = want.get((source, h), (_exported_house(h), 0))
+                want[(source, h)] = (out, n + 1)
+    assert got == want
+    assert got[("provider", "12.0")] == ("12", 2) and got[("provider", "-0")] == ("0", 1)
+    assert ("provider", "12") not in got and ("partner", "None") not in got
+
 def test_throttle_by_hour_counts_each_send_once(spark):
     rows = [("a", 1, 429, "{}", _t(0)), ("a", 1, 429, "{}", _t(0)), ("a", 2, 200, OK, _t(5)),
             ("b", 1, None, None, _t(59)), ("b", 2, 429, "{}", _t(61)), ("c", 1, 500, "<html>", _t(180))]
