@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geocover.llm.chunks import in_chunks
+from geocover.llm.chunks import in_chunks, shuffle_partitions
 from geocover.llm.hashing import GRAM_BASE, OTHER_BASE, Words, gram_hashes, gram_starts
 from geocover.llm.packing import pack, shard_of, unpack
 
@@ -56,7 +56,8 @@ def _same_as_previous(*keys: np.ndarray) -> np.ndarray:
 def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      window: int = 20) -> tuple[DataFrame, DataFrame]:
     """The documents in chunks, and per chunk the packed word positions where a repeated window starts."""
-    chunks, n, size = in_chunks(docs, id_col, text_col)
+    chunks, parts, size = in_chunks(docs, id_col, text_col)
+    n = max(shuffle_partitions(docs), parts // 2)
     per_shard = min(max(1024, -(-CELLS_PER_BYTE * size // n)), (1 << 32) - 1)
 
     def windows(table):
