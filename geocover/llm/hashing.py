@@ -125,3 +125,15 @@ def gram_starts(offsets: np.ndarray, n: int) -> np.ndarray:
         cut = offsets[1:-1] - k
         inside[cut[(cut >= 0) & (cut < len(inside))]] = False
     return np.flatnonzero(inside)
+
+
+def small_parts(column: pa.Array, limit: int = 8 << 20) -> list[pa.Array]:
+    """The column cut into runs of rows with at most ``limit`` bytes of text each, or one longer row."""
+    _, ends = text_bytes(column)
+    parts, at = [], 0
+    while at < len(column):
+        begin = ends[at - 1] if at else 0
+        upto = max(at + 1, int(np.searchsorted(ends, begin + limit, side="right")))
+        parts.append(column.slice(at, upto - at))
+        at = upto
+    return parts
