@@ -160,6 +160,8 @@ def language_of(text: Column, model: LanguageModel) -> Column:
             yield pa.StructArray.from_arrays([pa.array(np.concatenate(lang or [[]]), pa.string()),
                                               pa.array(np.concatenate(score or [[]]), pa.float64())], ["lang", "score"])
 
+    # Filters on the result must not run the scoring a second time.
+    predict = predict.asNondeterministic()
     none = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
     if not model.languages:
         return none

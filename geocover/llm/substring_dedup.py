@@ -147,13 +147,13 @@ def _without(words: Words, covered: np.ndarray) -> pa.Array:
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                           window: int = 20) -> DataFrame:
+                           window: int = 20, keep_untouched: bool = False) -> DataFrame:
     """Every input row with ``text_col`` cut down to the words that no earlier-seen window covers.
 
     A window is ``window`` consecutive words of one document; words are runs of characters other than space
     and tab to carriage return.  A word goes when a window covering it also starts earlier: in a document with
     a smaller id, or earlier in the same one.  Windows are judged on the input.  Kept words are joined by one
-    space.  Adds ``n_words`` and ``n_removed``, replacing columns of these names.  A null text stays null and
+    space; with ``keep_untouched`` a text that loses nothing also keeps its white space.  Adds ``n_words`` and ``n_removed``, replacing columns of these names.  A null text stays null and
     counts no words; texts shorter than a window stay whole.  Rows with a null id come before all others and,
     like rows that share an id, count as separate documents in the order of their texts.
     """
@@ -169,9 +169,11 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
             edge[places + window] -= 1
         covered = np.cumsum(edge)[:len(words.hashes)] > 0
         text = pc.if_else(pc.is_valid(table.column("text")), _without(words, covered), pa.scalar(None, pa.string()))
-        removed = np.concatenate([[0], np.cumsum(covered)])[words.offsets]
+        removed = np.diff(np.concatenate([[0], np.cumsum(covered)])[words.offsets])
+        if keep_untouched:
+            text = pc.if_else(pa.array(removed > 0), text, table.column("text"))
         return pa.table({"rest": table.column("rest"), "text": text, "n_words": pa.array(words.counts.astype(np.int64)),
-                         "n_removed": pa.array(np.diff(removed).astype(np.int64))})
+                         "n_removed": pa.array(removed.astype(np.int64))})
 
     rest = plain.schema["rest"].dataType.simpleString()
     out = plain.groupBy("chunk").cogroup(gone.groupBy("chunk")).applyInArrow(
