@@ -57,8 +57,8 @@ class Bands:
     def keys(self, grams: np.ndarray) -> np.ndarray:
         """Hashes of (band, block, bits); equal for two sets in a block where their sketches agree.
 
-        A similar set agrees in more than ``spare`` blocks.  Blocks without n-grams say little, so they are left
-        out as long as there are no more than ``spare`` of them.
+        A similar set agrees in more than ``spare`` blocks.  So each set can leave out its first ``spare`` blocks
+        in an order that all sets share: those with the fewest n-grams, which say the least.
         """
         if not len(grams):
             return grams
@@ -66,15 +66,14 @@ class Bands:
         code = scramble(grams)
         for band in (own, own + 1):
             most = int(2 * self.apart * math.exp((band + 1) * self.width) + 1e-6)
-            spare = 1 + most // 8
+            spare = 1 + most // 4
             blocks = most + 1 + spare
-            block = shard_of(grams, blocks)
-            first = np.flatnonzero(np.diff(block, prepend=np.uint64(blocks)))
-            bits, block = np.bitwise_xor.reduceat(code, first), block[first]
-            if blocks - len(block) > spare:
-                none = np.setdiff1d(np.arange(blocks, dtype=np.uint64), block)
-                bits, block = np.concatenate([bits, np.zeros(len(none), np.uint64)]), np.concatenate([block, none])
-            out.append(scramble(bits ^ scramble(block + np.uint64((band + 1) << 32))))
+            block = shard_of(grams, blocks).astype(np.int64)
+            first = np.flatnonzero(np.diff(block, prepend=-1))
+            bits = np.zeros(blocks, np.uint64)
+            bits[block[first]] = np.bitwise_xor.reduceat(code, first)
+            kept = np.lexsort((bits, np.bincount(block, minlength=blocks)))[spare:].astype(np.uint64)
+            out.append(scramble(bits[kept] ^ scramble(kept + np.uint64((band + 1) << 32))))
         return np.concatenate(out)
 
 
@@ -174,22 +173,25 @@ def compare(n: int, percent: int):
     return compared
 
 
-def _sharing(compared: DataFrame, grams: str, least_of_smaller: Column, least_of_larger: Column) -> DataFrame:
+def _sharing(compared: DataFrame, grams: str, least_of_smaller: Column, least_of_larger: Column, least: Column) -> DataFrame:
     """(a, b): documents of different components that share a rare n-gram of column ``grams`` and a pivot.
 
     Two documents that link share at least so many of these n-grams, seen from the one with fewer of them and
-    from the other.  In an order by frequency, each can leave out fewer than that from the common end.
+    from the other.  In an order by frequency, each can leave out fewer than that from the common end.  At the
+    first n-gram that two documents share, both must have enough left to reach ``least``, the number that the
+    pair (s, l) needs.
     """
     rows = compared.select(F.col("a").alias("pivot"), "b", "component", "size", F.size(grams).alias("n"), F.explode(grams).alias("gram"))
     useful = rows.groupBy("pivot", "gram").agg(F.count("*").alias("times")).where("times > 1")
     own = Window.partitionBy("pivot", "b")
     place = F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("times", "gram"))
     ranked = rows.join(useful, ["pivot", "gram"]).withColumn("place", place)
-    smaller, larger = (ranked.where(F.col("place") <= F.col("n") - F.greatest(F.lit(1), F.ceil(least - 1e-6)) + 1)
-                       for least in (least_of_smaller, least_of_larger))
+    smaller, larger = (ranked.where(F.col("place") <= F.col("n") - F.greatest(F.lit(1), F.ceil(enough - 1e-6)) + 1)
+                       for enough in (least_of_smaller, least_of_larger))
     s, l = smaller.alias("s"), larger.alias("l")
     pairs = s.join(l, (F.col("s.pivot") == F.col("l.pivot")) & (F.col("s.gram") == F.col("l.gram"))
-                   & (F.struct("s.n", "s.b") < F.struct("l.n", "l.b")) & (F.col("s.component") != F.col("l.component")))
+                   & (F.struct("s.n", "s.b") < F.struct("l.n", "l.b")) & (F.col("s.component") != F.col("l.component"))
+                   & (1 + F.least(F.col("s.n") - F.col("s.place"), F.col("l.n") - F.col("l.place")) >= least - 1e-6))
     return pairs.select(F.least("s.b", "l.b").alias("a"), F.greatest("s.b", "l.b").alias("b"))
 
 
@@ -202,10 +204,12 @@ def missed_by_pivots(compared: DataFrame, components: DataFrame, percent: int) -
     """
     apart = (100 - percent) / (100 + percent)
     most = F.col("size") * (apart * (1 + 100 / percent))
+    sizes = F.col("s.size") + F.col("l.size")
     named = compared.join(components.withColumnRenamed("id", "b"), "b", "left").withColumn("component", F.coalesce("component", "b"))
     near = _sharing(named.where("apart is not null"), "apart", F.greatest(F.col("n") - most / 2, F.col("n") * ((1 - apart) / 2)),
-                    F.col("n") - most)
-    far = _sharing(named.where("own is not null"), "own", F.col("n") * (1 - apart), F.col("n") * (percent / 100))
+                    F.col("n") - most, (F.col("s.n") + F.col("l.n") - apart * sizes) / 2)
+    far = _sharing(named.where("own is not null"), "own", F.col("n") * (1 - apart), F.col("n") * (percent / 100),
+                   (1 - apart) / 2 * sizes)
     return near.union(far).distinct()
 
 
