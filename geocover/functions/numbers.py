@@ -22,12 +22,19 @@ def plain_number(text: Column) -> Column:
     the test too: it gives ``''`` when the text does not match, and a match
     always holds a digit.
     """
-    return F.nullif(F.regexp_extract(text, _PADDED_NUMBER, 1), F.lit("")).try_cast("double")
+    return _number_text(text).try_cast("double")
+
+
+def _number_text(text: Column) -> Column:
+    return F.nullif(F.regexp_extract(text, _PADDED_NUMBER, 1), F.lit(""))
 
 
 def truncated_long(text: Column) -> Column:
-    """Plain decimal text truncated toward zero to a 64-bit integer; null when it is not one or overflows."""
-    return plain_number(text).try_cast("bigint")
+    """Plain decimal text truncated toward zero to a 64-bit integer; null when it is not one or overflows.
+
+    It goes through a decimal, since a double changes integers above 2^53.
+    """
+    return _number_text(text).try_cast("decimal(38,18)").try_cast("bigint")
 
 
 def truncated_int(text: Column) -> Column:

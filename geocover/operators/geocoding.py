@@ -35,7 +35,7 @@ def body_outcome(status: Column, body: Column) -> Column:
 def decide_requests(responses: DataFrame, max_retries: int = 3) -> DataFrame:
     """Per request key: outcome, deciding attempt and body, throttled count, counted attempts.
 
-    Attempts 1 .. max_retries + 1 count.  Identical log rows count once; of
+    Attempts 1 .. max_retries + 1 count; a key with none of them is still to retry.  Identical log rows count once; of
     distinct rows sharing a key and attempt number, the earliest
     ``requested_at`` counts, then the smaller body.  One aggregation by key
     keeps the counted row of each attempt number in its own slot, so the
@@ -46,7 +46,7 @@ def decide_requests(responses: DataFrame, max_retries: int = 3) -> DataFrame:
     tries = range(1, max_retries + 2)
     slots = [F.min(F.when(F.col("attempt") == k, F.struct("requested_at", "body", "status"))).alias(f"a{k}")
              for k in tries]
-    per_key = responses.filter(F.col("attempt").between(1, max_retries + 1)).groupBy("request_key").agg(*slots)
+    per_key = responses.groupBy("request_key").agg(*slots)
 
     def seen(k):
         return F.col(f"a{k}").isNotNull()

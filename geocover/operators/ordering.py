@@ -17,8 +17,8 @@ a partitioned way:
 
 The offset table has one row per sort partition, so its broadcast is bounded
 by the shuffle partition setting, never by the data.  The sorted, tagged rows
-are checkpointed (when a checkpoint folder is set) because the counts and the
-numbering both read them and must see the same partitioning.
+are stored in the checkpoint folder, which the session must name, because the
+counts and the numbering both read them and must see the same partitioning.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geocover.session import cut_lineage
+from geocover.session import stored
 
 # monotonically_increasing_id puts the partition index above the lowest 33 bits.
 _LOCAL_BITS = 33
@@ -45,12 +45,12 @@ def number_in_order(df: DataFrame, key: Column | str, out: str = "pos", partitio
         ordered = keyed.orderBy(order)
     else:
         ordered = keyed.repartitionByRange(partitions, order).sortWithinPartitions(order)
-    tagged = cut_lineage(ordered.withColumn("_mid", F.monotonically_increasing_id()))
+    tagged = stored(ordered.withColumn("_mid", F.monotonically_increasing_id()))
     tagged = tagged.withColumns({"_part": F.shiftright(F.col("_mid"), _LOCAL_BITS),
                                  "_local": F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))})
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
                .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
     return (tagged.join(F.broadcast(offsets), "_part")
-            .withColumn(out, (F.col("_offset") + F.col("_local") + 1).cast("int"))
+            .withColumn(out, (F.col("_offset") + F.col("_local") + 1).cast("bigint"))
             .drop("_part", "_local", "_offset", "_mid", "_key"))

@@ -202,13 +202,14 @@ def visible_count(sites: DataFrame) -> DataFrame:
 
 def street_facet(sites: DataFrame) -> DataFrame:
     """Distinct street names of all sites, numbered from 1 in binary order."""
-    return number_in_order(sites.select("streetName").distinct(), "streetName", "pos")
+    names = sites.select("streetName").distinct()
+    return number_in_order(names, "streetName", "pos").withColumn("pos", F.col("pos").cast("int"))
 
 
-def provider_facet(sites: DataFrame) -> DataFrame:
-    """Distinct providers across all sites, numbered from 1 in binary order."""
-    providers = sites.select(F.explode("providers").alias("provider")).distinct()
-    return number_in_order(providers, "provider", "pos")
+def provider_facet(points: DataFrame) -> DataFrame:
+    """Distinct providers of mappable points, numbered from 1 in binary order; merged sites list the same ones."""
+    providers = points.select("provider").where("provider is not null").distinct()
+    return number_in_order(providers, "provider", "pos").withColumn("pos", F.col("pos").cast("int"))
 
 
 def search_streets(facet: DataFrame, text: str | None) -> DataFrame:
@@ -246,9 +247,9 @@ def site_label(sites: DataFrame) -> DataFrame:
         F.nullif(F.col("gisFullName"), F.lit("")).alias("gis_name"))
 
 
-def site_bounds(sites: DataFrame) -> DataFrame:
-    """Bounding box of the sites; no row when there are none."""
-    return (sites.agg(F.count(F.lit(1)).alias("_n"),
+def site_bounds(points: DataFrame) -> DataFrame:
+    """Bounding box of mappable points, which is that of their merged sites; no row when there are none."""
+    return (points.agg(F.count(F.lit(1)).alias("_n"),
                       F.min("latitude").alias("min_lat"), F.max("latitude").alias("max_lat"),
                       F.min("longitude").alias("min_lon"), F.max("longitude").alias("max_lon"))
             .filter(F.col("_n") > 0).drop("_n"))

@@ -72,7 +72,7 @@ def street_facet(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def provider_facet(spark: SparkSession, tables: str) -> DataFrame:
-    return ops.provider_facet(load_sites(spark, tables, "provider")).select("provider", "pos")
+    return ops.provider_facet(ops.mappable_points(read_table(spark, tables, "map_points"))).select("provider", "pos")
 
 
 def search_streets(spark: SparkSession, tables: str, text: str | None = SEARCH_TEXT) -> DataFrame:
@@ -88,7 +88,7 @@ def site_label(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def site_bounds(spark: SparkSession, tables: str) -> DataFrame:
-    return ops.site_bounds(load_sites(spark, tables, "provider"))
+    return ops.site_bounds(ops.mappable_points(read_table(spark, tables, "map_points")))
 
 
 def cluster_sites(spark: SparkSession, tables: str) -> DataFrame:

@@ -12,6 +12,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -70,6 +71,16 @@ def cut_lineage(df):
     return df
 
 
+def stored(df):
+    """``df`` written to the checkpoint folder, for steps that must read the very same rows twice.
+
+    Fails when the session names no folder: a plan that runs twice may deal its rows out differently.
+    """
+    if not checkpoint_root(df.sparkSession):
+        raise RuntimeError("spark.checkpoint.dir is not set; this step needs a shared folder to store its rows in")
+    return df.checkpoint(eager=True)
+
+
 def job_folder(spark: SparkSession, name: str) -> str:
     """A new output folder for one run of a job, under a folder the session names.
 

@@ -54,12 +54,14 @@ def write_table_json(df: DataFrame, path: str, order_by=None) -> str:
 
 
 def read_table_csv(spark: SparkSession, path: str, columns, required: bool = True,
-                   multi_line: bool = False) -> DataFrame:
+                   multi_line: bool = True) -> DataFrame:
     """Read a header CSV as text columns, selected by header name.
 
     Missing markers become null.  A required input that cannot be read, or
     lacks a column, raises ``MissingInputError``; an optional one gives an
-    empty table with the requested columns.
+    empty table with the requested columns.  Quoted line breaks are read back
+    as written; files are then not split, so large tables should come as many
+    files.  ``multi_line=False`` splits files that hold no such breaks.
     """
     empty_schema = StructType.fromDDL(", ".join(f"`{c}` string" for c in columns))
     try:

@@ -14,11 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geocover.functions.json_bodies import is_json_array
+from geocover.functions.json_bodies import array_entries, is_json_array
 from geocover.operators.ordering import number_in_order
 
-STREET_ENTRY = "array<struct<street_id:bigint,name:string,street_type_full:string>>"
-HOUSE_ENTRY = "array<struct<street_id:bigint,house:string,building:string,avail_status:int>>"
+STREET_ENTRY = "struct<street_id:bigint,name:string,street_type_full:string>"
+HOUSE_ENTRY = "struct<street_id:bigint,house:string,building:string,avail_status:int>"
 # Request keys: the city's street list and one street's house list, with an optional page number.
 STREETS_REQUEST = "streets?cityId={}"
 HOUSES_REQUEST = "houses?streetId={}"
@@ -32,7 +32,7 @@ def _good(responses: DataFrame) -> DataFrame:
 
 def _page(key) -> F.Column:
     page = F.regexp_extract(key, _PAGE, 1)
-    return F.when(page != "", page.cast("int")).otherwise(F.lit(0))
+    return F.when(page != "", page.cast("bigint")).otherwise(F.lit(0))
 
 
 def ingest_streets(responses: DataFrame, city_id: int | str) -> DataFrame:
@@ -41,7 +41,7 @@ def ingest_streets(responses: DataFrame, city_id: int | str) -> DataFrame:
     pages = _good(responses).filter((F.col("request_key") == prefix) |
                                     F.col("request_key").startswith(prefix + "&"))
     entries = pages.select(_page(F.col("request_key")).alias("_page"),
-                           F.posexplode(F.from_json("body", STREET_ENTRY)).alias("_pos", "e"))
+                           F.posexplode(array_entries(F.col("body"), STREET_ENTRY)).alias("_pos", "e"))
     numbered = number_in_order(entries, F.struct("_page", "_pos"), "seq")
     return numbered.select("e.street_id", "e.name", "e.street_type_full", F.col("seq").cast("bigint"))
 
@@ -62,7 +62,7 @@ def ingest_houses(streets: DataFrame, responses: DataFrame) -> DataFrame:
     wanted = house_requests(streets)
     joined = wanted.join(pages, wanted["request_key"] == pages["base_key"])
     entries = joined.select("street_seq", "street_id", "_page",
-                            F.posexplode(F.from_json("body", HOUSE_ENTRY)).alias("_pos", "e"))
+                            F.posexplode(array_entries(F.col("body"), HOUSE_ENTRY)).alias("_pos", "e"))
     numbered = number_in_order(entries, F.struct("street_seq", "_page", "_pos"), "seq")
     return numbered.select(F.col("seq").cast("bigint"), "street_id", "e.house", "e.building", "e.avail_status")
 

@@ -44,5 +44,5 @@ def latest_snapshot(spark: SparkSession, folder: str, pattern: str = "*_*.csv",
     if newest is None:
         raise FileNotFoundError(f"no snapshot named like {pattern} with a number under {folder}")
     roots = [r.root for r in files.filter(F.col("snapshot") == newest).select("root").distinct().collect()]
-    rows = spark.read.option("header", "true").option("escape", '"').csv(roots)
+    rows = spark.read.option("header", "true").option("escape", '"').option("multiLine", "true").csv(roots)
     return rows.select(F.lit(newest).cast("bigint").alias("snapshot"), *rows.columns)
