@@ -11,7 +11,7 @@ from geocover.llm.language import UNKNOWN, fit_languages, language_of
 from geocover.llm.mixing import mix_documents
 from geocover.llm.near_duplicates import link_near_duplicates
 from geocover.llm.substring_dedup import drop_repeated_passages
-from geocover.session import scratch_path
+from geocover.session import checkpoint_root, scratch_path
 
 LEAST_LANGUAGE_SCORE = 0.5
 
@@ -43,6 +43,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
+    checkpoint_root(spark)
     leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct().checkpoint()
     return docs.join(small_side(leaks), "doc_id", "left_anti").select(docs.columns)
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geocover.session import checkpoint_root
+
 BROADCAST_ROWS = 1_000_000
 
 
@@ -25,6 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each round hangs a node's larger neighbours, then its smaller ones, on the smallest node near by, and stores
     the new links in the checkpoint folder; the number of rounds grows with the logarithm of the longest chain.
     """
+    checkpoint_root(links.sparkSession)
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     state = None
     while True:

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geocover.session import checkpoint_root
+
 _STEP_BITS = 12
 
 
@@ -87,6 +89,7 @@ def mix_sources(docs: DataFrame, levels: list[Column], weights: DataFrame | None
     tokens, by default its words.  Texts without tokens belong to every whole pass.  A leaf stops before the
     first text that would exceed its budget.  Rows that agree in id and text share a place in the order.
     """
+    checkpoint_root(docs.sparkSession)
     path = [f"l{k}" for k in range(1, len(levels) + 1)]
     key = F.xxhash64(F.lit(seed), F.col(f"`{id_col}`"), F.crc32(F.coalesce(F.col(f"`{text_col}`").cast("binary"), F.lit(b""))))
     size = count_words(F.col(f"`{text_col}`")) if tokens is None else tokens

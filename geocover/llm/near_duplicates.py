@@ -27,6 +27,7 @@ from geocover.llm.chunks import shuffle_partitions
 from geocover.llm.components import connected_components, small_side
 from geocover.llm.hashing import Words, gram_hashes, scramble, small_parts
 from geocover.llm.packing import pack, shard_of, unpack
+from geocover.session import checkpoint_root
 
 SMALL_GROUP = 4
 
@@ -245,6 +246,7 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     n-gram.  Null and blank texts have none and stay alone.  Ids are whole numbers; rows that share an id count
     as one document that links wherever one of its texts does.  Rows with a null id stay without a component.
     """
+    checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(f"`{id_col}`").cast("bigint").alias("id"), F.col(f"`{text_col}`").alias("text"))
     sets = describe_sets(texts, n).checkpoint()
     known = sets.where("id is not null and set_id is not null")
