@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,11 +43,19 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, or None when it names none."""
-    directory = spark.sparkContext.getCheckpointDir()
-    if directory:
-        return directory
-    return spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder that the session names, or None on a cluster that names none.
+
+    A local session without one gets a temporary folder, since all its tasks run on this machine.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        directory = context.getConf().get("spark.checkpoint.dir", None)
+        if not directory and re.match(r"local(\[|$)", context.master):
+            directory = tempfile.mkdtemp(prefix="geocover-checkpoints-")
+        if not directory:
+            return None
+        context.setCheckpointDir(directory)
+    return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
