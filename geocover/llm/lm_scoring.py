@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geocover.llm.chunks import in_chunks, shuffle_partitions
-from geocover.llm.hashing import Words, gram_hashes, gram_starts
+from geocover.llm.hashing import Words, gram_hashes, gram_starts, small_parts
 from geocover.llm.packing import pack, shard_of, squeeze, unpack, unsqueeze
 
 BACKOFF = 0.4
@@ -84,7 +84,8 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     def count_words(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array([len(Words(batch.column(0)).start)], pa.int64())], ["n"])
+            words = sum(len(Words(part).start) for part in small_parts(batch.column(0)))
+            yield pa.RecordBatch.from_arrays([pa.array([words], pa.int64())], ["n"])
 
     corpus = plain.select("text").mapInArrow(count_words, "n bigint").agg(F.sum("n")).first()[0] or 0
     counted = plain.groupBy("chunk").applyInArrow(count, "shard int, chunk int, grams binary, times binary")
