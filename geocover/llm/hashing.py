@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 15  # a block's arrays fit into a core's cache
 _WORD_BASE = 0x9E3779B97F4A7C15
 GRAM_BASE = 0xD1342543DE82EF95
 OTHER_BASE = 0xAF251AF3B0F025B5
