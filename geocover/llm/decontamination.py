@@ -2,7 +2,8 @@
 
 Rare n-grams of an item are the seeds: where a document holds one, the words around it are aligned with the
 item (Smith-Waterman on words), and the alignment's share of a perfect one is the score.  Items are taken in
-blocks of bounded size, each sent to all tasks, so any number of items works with the same memory.
+blocks of bounded size, each sent to all tasks, so any number of items works with the same memory.  For each
+block the corpus is read once: documents that hold any of its n-grams are stored, and counted and aligned there.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from geocover.llm.hashing import Words, gram_hashes, gram_starts, small_parts
+from geocover.llm.hashing import Words, gram_hashes, small_parts
+from geocover.session import checkpoint_root
 
 GRAM = 3
 MIN_WORDS = 5
@@ -98,19 +100,21 @@ def _blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[Seed
         yield Seeds(ids, items)
 
 
-def _seed_counts(docs: DataFrame, seeds) -> dict[int, int]:
-    """How often each n-gram of the block occurs in all documents."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(seeds.value.grams), np.int64)
+def _seeded(docs: DataFrame, seeds, id_type: str) -> DataFrame:
+    """The rows of ``docs`` that hold an n-gram of the block, with all such n-grams in ``grams``."""
+    def seeded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in small_parts(batch.column(0)):
-                total += np.bincount(seeds.value.hits(Words(part, lower=True))[1], minlength=len(total))
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seeds.value.grams[some].astype(np.int64)), pa.array(total[some])],
-                                         ["gram", "n"])
+            done = 0
+            for part in small_parts(batch.column("text")):
+                ids, done = batch.column("id").slice(done, len(part)), done + len(part)
+                words = Words(part, lower=True)
+                place, entry = seeds.value.hits(words)
+                rows, first = np.unique(np.searchsorted(words.offsets, place, side="right") - 1, return_index=True)
+                grams = pa.ListArray.from_arrays(pa.array(np.append(first, len(place)), pa.int32()),
+                                                 pa.array(seeds.value.grams[entry].astype(np.int64)))
+                yield pa.RecordBatch.from_arrays([part.take(pa.array(rows)), ids.take(pa.array(rows)), grams], ["text", "id", "grams"])
 
-    rows = docs.mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
-    return {r.gram: r.n for r in rows.toLocalIterator()}
+    return docs.mapInArrow(seeded, f"text string, id {id_type}, grams array<bigint>")
 
 
 def _search(docs: DataFrame, seeds, item_type: DataType, id_type: str, min_score: float) -> DataFrame:
@@ -169,10 +173,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """
     id_type, item_type = docs.schema[id_col].dataType.simpleString(), benchmark.schema[item_col].dataType
     texts = docs.select(F.col(f"`{text_col}`").alias("text"), F.col(f"`{id_col}`").alias("id"))
+    context = docs.sparkSession.sparkContext
+    checkpoint_root(docs.sparkSession)
     out = None
     for seeds in _blocks(benchmark, item_col, item_text_col):
-        seeds.only_rare(_seed_counts(texts, docs.sparkSession.sparkContext.broadcast(seeds)))
-        found = _search(texts, docs.sparkSession.sparkContext.broadcast(seeds), item_type, id_type, min_score)
+        seeded = _seeded(texts, context.broadcast(seeds), id_type).checkpoint()
+        counts = seeded.select(F.explode("grams").alias("gram")).groupBy("gram").count()
+        seeds.only_rare({r.gram: r["count"] for r in counts.toLocalIterator()})
+        found = _search(seeded.select("text", "id"), context.broadcast(seeds), item_type, id_type, min_score)
         out = found if out is None else out.union(found)
     if out is None:
         out = docs.sparkSession.createDataFrame([], f"id {id_type}, item {item_type.simpleString()}, score double")
