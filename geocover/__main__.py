@@ -7,7 +7,7 @@ The session takes the master, shuffle partitions and ``spark.checkpoint.dir``
 from the cluster's configuration and adds the library's defaults (adaptive
 execution with skew-join splitting, UTC session time, no web UI).  Each job
 writes into ``--out``, a folder that must not exist yet, or into a new folder
-under the checkpoint or warehouse folder when ``--out`` is not given.  The
+under the checkpoint folder when ``--out`` is not given.  The
 folder written is printed.
 """
 
@@ -18,7 +18,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from geocover.plans import jobs
-from geocover.session import DEFAULT_CONF, job_folder
+from geocover.session import DEFAULT_CONF, scratch_path
 from geocover.streaming import incremental
 
 JOBS = {
@@ -40,7 +40,7 @@ def main(argv=None) -> None:
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    out = args.out or job_folder(spark, args.job)
+    out = args.out or scratch_path(spark, args.job)
     result = JOBS[args.job](spark, args.tables, out)
     print(f"{args.job}: {result.count()} rows written under {out}")
 

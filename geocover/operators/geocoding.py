@@ -33,7 +33,7 @@ def body_outcome(status: Column, body: Column) -> Column:
 
 
 def decide_requests(responses: DataFrame, max_retries: int = 3) -> DataFrame:
-    """Per request key: outcome, deciding attempt and body, throttled count, counted attempts.
+    """Per request key: outcome, deciding attempt and body, throttled count, counted attempts, last attempt sent.
 
     Attempts 1 .. max_retries + 1 count; a key with none of them is still to retry.  Identical log rows count once; of
     distinct rows sharing a key and attempt number, the earliest
@@ -46,7 +46,7 @@ def decide_requests(responses: DataFrame, max_retries: int = 3) -> DataFrame:
     tries = range(1, max_retries + 2)
     slots = [F.min(F.when(F.col("attempt") == k, F.struct("requested_at", "body", "status"))).alias(f"a{k}")
              for k in tries]
-    per_key = responses.groupBy("request_key").agg(*slots)
+    per_key = responses.groupBy("request_key").agg(*slots, F.max("attempt").alias("last_attempt"))
 
     def seen(k):
         return F.col(f"a{k}").isNotNull()
@@ -58,7 +58,7 @@ def decide_requests(responses: DataFrame, max_retries: int = 3) -> DataFrame:
                                    F.struct(F.lit(k).alias("attempt"), F.col(f"a{k}.status").alias("status"),
                                             F.col(f"a{k}.body").alias("body")))
                             for k in tries])
-    decided = per_key.select("request_key", decision.alias("decision"),
+    decided = per_key.select("request_key", "last_attempt", decision.alias("decision"),
                              *[throttled(k).alias(f"t{k}") for k in tries],
                              sum(seen(k).cast("int") for k in tries).alias("counted"))
     is_decided = F.col("decision").isNotNull()
@@ -74,7 +74,8 @@ def decide_requests(responses: DataFrame, max_retries: int = 3) -> DataFrame:
         F.col("decision.attempt").cast("int").alias("deciding_attempt"),
         before.cast("int").alias("throttled"),
         F.col("decision.body").alias("deciding_body"),
-        F.col("counted").cast("bigint").alias("counted"))
+        F.col("counted").cast("bigint").alias("counted"),
+        "last_attempt")
 
 
 def with_retry_delay(decisions: DataFrame) -> DataFrame:
@@ -141,10 +142,13 @@ def geocode_addresses(formatted: DataFrame, lookup: DataFrame, provider: str) ->
 
     The join key is the address text.  A hot street repeats one address many
     times on the address side; adaptive execution splits such a skewed
-    partition, and the lookup side is unique per key.
+    partition, and the lookup side is unique per key.  Rows without an address
+    match nothing; a key made of their listing position, which no address
+    starts like, spreads them over all tasks.
     """
     lk = lookup.withColumnRenamed("request_key", "_key")
-    joined = formatted.join(lk, formatted["full_address"] == lk["_key"], "left")
+    key = F.coalesce("full_address", F.concat(F.lit("\0"), F.col("seq").cast("string")))
+    joined = formatted.withColumn("_address", key).join(lk, F.col("_address") == F.col("_key"), "left")
     return joined.select(
         "seq", "street_seq", "street_id", "street_name", "house",
         F.coalesce(F.col("sub_house"), F.lit("")).alias("sub_house"),
@@ -165,21 +169,20 @@ def geocode_requests(keys: DataFrame) -> DataFrame:
         "request_key", percent_encode(F.col("request_key")).alias("encoded"), F.lit(REQUEST_FIELDS).alias("fields"))
 
 
-def resume_requests(pending: DataFrame, responses: DataFrame, decisions: DataFrame) -> DataFrame:
+def resume_requests(formatted: DataFrame, decisions: DataFrame) -> DataFrame:
     """What to send after a restart: new requests and throttled ones to retry, with next attempt and delay."""
-    retry = decisions.filter(F.col("outcome") == "retry")
-    keys = (pending.select(F.col("full_address").alias("request_key"))
-            .unionByName(retry.select("request_key")).distinct())
-    seen = responses.groupBy("request_key").agg(F.max("attempt").alias("last_attempt"))
-    delays = with_retry_delay(retry).select("request_key", "delay_s")
-    out = keys.join(seen, "request_key", "left").join(delays, "request_key", "left")
-    is_new = F.col("last_attempt").isNull()
+    addresses = formatted.filter(F.col("full_address").isNotNull()).select(F.col("full_address").alias("_key")).distinct()
+    known = with_retry_delay(decisions).select("request_key", "outcome", "delay_s", "last_attempt")
+    out = (addresses.join(known, addresses["_key"] == known["request_key"], "full_outer")
+           .filter(F.col("outcome").isNull() | (F.col("outcome") == "retry")))
+    is_new = F.col("request_key").isNull() | F.col("last_attempt").isNull()
+    key = F.coalesce("request_key", "_key")
     return out.select(
-        "request_key",
+        key.alias("request_key"),
         F.when(is_new, F.lit("new")).otherwise(F.lit("retry")).alias("kind"),
-        (F.coalesce(F.col("last_attempt"), F.lit(0)) + 1).cast("int").alias("next_attempt"),
+        F.when(is_new, F.lit(1)).otherwise(F.col("last_attempt") + 1).cast("int").alias("next_attempt"),
         F.when(is_new, F.lit(0.0)).otherwise(F.col("delay_s")).alias("delay_s"),
-        percent_encode(F.col("request_key")).alias("encoded"))
+        percent_encode(key).alias("encoded"))
 
 
 def geocode_outcomes(decisions: DataFrame) -> DataFrame:

@@ -311,11 +311,12 @@ def provider_reach(sites: DataFrame) -> DataFrame:
                 F.count_if("shared").alias("shared")))
 
 
-def map_load_summary(sites: DataFrame) -> DataFrame:
+def map_load_summary(sites: DataFrame, points: DataFrame) -> DataFrame:
     """What the map shows on load: panel statistics, facet sizes and the extent, in one row.
 
-    Two one-row aggregates (over sites, and over their exploded providers)
-    are stacked and folded with ``max``, which avoids a join between them.
+    ``points`` are the mappable points that ``sites`` were merged from; they
+    list the same providers.  Two one-row aggregates are stacked and folded
+    with ``max``, which avoids a join between them.
     """
     main = sites.agg(
         F.count(F.lit(1)).alias("total"),
@@ -327,8 +328,8 @@ def map_load_summary(sites: DataFrame) -> DataFrame:
         (F.count_distinct("streetName") + F.max(F.col("streetName").isNull().cast("int"))).alias("streets"),
         F.min("latitude").alias("min_lat"), F.max("latitude").alias("max_lat"),
         F.min("longitude").alias("min_lon"), F.max("longitude").alias("max_lon"))
-    providers = sites.select(F.explode("providers").alias("p")).agg(
-        (F.count_distinct("p") + F.coalesce(F.max(F.col("p").isNull().cast("int")), F.lit(0))).alias("providers"))
+    providers = points.agg(
+        (F.count_distinct("provider") + F.coalesce(F.max(F.col("provider").isNull().cast("int")), F.lit(0))).alias("providers"))
     stacked = main.unionByName(providers, allowMissingColumns=True)
     counts = ("total", "available", "unavailable", "multi", "single", "visible", "streets", "providers")
     return stacked.agg(

@@ -63,7 +63,7 @@ def geocode_request(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def resume_geocoding(spark: SparkSession, tables: str) -> DataFrame:
-    return ops.resume_requests(pending_addresses(spark, tables), _responses(spark, tables), decisions(spark, tables))
+    return ops.resume_requests(addresses.formatted_addresses(spark, tables), decisions(spark, tables))
 
 
 def geocode_yield(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Whole jobs: read the input tables, write the outputs and reports, return the main table.
 
 Each job writes into a new folder (``out_dir``, or a fresh folder under the
-session's checkpoint or warehouse folder) and returns its main table read back
+session's checkpoint folder) and returns its main table read back
 from the Parquet copy it wrote, so later steps start from stored data rather
 than from the whole plan.
 
@@ -23,7 +23,7 @@ from geocover.operators import coverage as cov_ops
 from geocover.operators import geocoding as geo_ops
 from geocover.operators import hierarchy as hier_ops
 from geocover.plans import addresses, geocoding, hierarchy
-from geocover.session import job_folder
+from geocover.session import scratch_path
 from geocover.sources import ingest
 from geocover.sources.files import write_table_csv, write_table_json
 from geocover.sources.tables import read_table
@@ -32,7 +32,7 @@ log = logging.getLogger(__name__)
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
-    return (out_dir or job_folder(spark, name)).rstrip("/")
+    return (out_dir or scratch_path(spark, name)).rstrip("/")
 
 
 def _counts(spark: SparkSession, stages: list[tuple[str, DataFrame]]) -> DataFrame:
@@ -71,26 +71,30 @@ def geocode_provider_coverage(spark: SparkSession, tables: str, out_dir: str | N
     return written
 
 
-def combine_coverage_export(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+def combine_coverage_export(spark: SparkSession, tables: str, out_dir: str | None = None,
+                            in_order: bool = False) -> DataFrame:
     """Merge the provider's and the partner's coverage, de-duplicate by cell and export map points.
 
     Writes the combined coverage as Parquet and CSV, the points as JSON
     records, and reports rejected partner rows and stage counts.  The
     provider's coverage (joins and response parsing) is stored once first, so
     the emptiness test, the merge and the counts all read the stored copy.
+    ``in_order`` sorts the text exports by source and listing order, at the cost
+    of a global sort each.
     """
     out = _out(spark, out_dir, "combined-coverage")
+    order = ["source_rank", "seq"] if in_order else None
     geocoding.provider_coverage(spark, tables).write.parquet(f"{out}/provider.parquet")
     provider = spark.read.parquet(f"{out}/provider.parquet")
     partner = read_table(spark, tables, "partner_coverage")
     combined = cov_ops.combine_providers([provider, partner])
     combined.write.parquet(f"{out}/combined.parquet")
     combined = spark.read.parquet(f"{out}/combined.parquet")
-    write_table_csv(combined, f"{out}/combined.csv", order_by=["source_rank", "seq"])
+    write_table_csv(combined, f"{out}/combined.csv", order_by=order)
     points = cov_ops.to_points(combined)
     points.write.parquet(f"{out}/points.parquet")
     points = spark.read.parquet(f"{out}/points.parquet")
-    write_table_json(points.drop("source_rank", "seq"), f"{out}/points.json", order_by=["source_rank", "seq"])
+    write_table_json(points.drop("source_rank", "seq"), f"{out}/points.json", order_by=order)
     rejected = cov_ops.rejected_points(partner)
     write_table_json(rejected, f"{out}/report/rejected_points.json", order_by="seq")
     write_table_json(_counts(spark, [("provider", provider), ("partner", partner), ("combined", combined),

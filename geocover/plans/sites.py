@@ -92,7 +92,8 @@ def site_bounds(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def cluster_sites(spark: SparkSession, tables: str) -> DataFrame:
-    return ops.cluster_sites(load_sites(spark, tables, "provider"))
+    return ops.cluster_sites(
+        ops.mappable_points(read_table(spark, tables, "map_points")).select("latitude", "longitude").distinct())
 
 
 def street_coverage(spark: SparkSession, tables: str) -> DataFrame:
@@ -104,7 +105,8 @@ def provider_reach(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def map_load_summary(spark: SparkSession, tables: str) -> DataFrame:
-    return ops.map_load_summary(load_sites(spark, tables, "streetName", "isAvailable"))
+    return ops.map_load_summary(load_sites(spark, tables, "streetName", "isAvailable"),
+                                ops.mappable_points(read_table(spark, tables, "map_points")))
 
 
 # ---------------------------------------------------------------------------

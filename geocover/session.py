@@ -89,14 +89,3 @@ def stored(df):
     if not checkpoint_root(df.sparkSession):
         raise RuntimeError("spark.checkpoint.dir is not set; this step needs a shared folder to store its rows in")
     return df.checkpoint(eager=True)
-
-
-def job_folder(spark: SparkSession, name: str) -> str:
-    """A new output folder for one run of a job, under a folder the session names.
-
-    The shared checkpoint folder is used when the cluster names one, else the
-    session's warehouse folder.  Each call gives a folder that does not exist
-    yet, so a run never touches earlier output.
-    """
-    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from geocover.operators import addresses as addr_ops
 from geocover.operators import geocoding as geo_ops
 from geocover.plans.geocoding import COVERAGE_COLUMNS, PROVIDER
-from geocover.session import job_folder
+from geocover.session import scratch_path
 from geocover.sources.tables import read_table, require_columns, table_path
 
 
@@ -73,7 +73,7 @@ def geocode_incrementally(spark: SparkSession, tables: str, out_dir: str | None
     batch of work while a large table still runs in few batches.  Returns
     the coverage table as written.
     """
-    out = (out_dir or job_folder(spark, "incremental-coverage")).rstrip("/")
+    out = (out_dir or scratch_path(spark, "incremental-coverage")).rstrip("/")
     query = start_incremental_geocoding(
         spark, table_path(tables, "house_catalog"), read_table(spark, tables, "street_catalog"),
         read_table(spark, tables, "geocode_responses"), out, checkpoint, provider, max_files_per_trigger)

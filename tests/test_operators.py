@@ -297,3 +297,14 @@ def test_throttle_by_hour_counts_each_send_once(spark):
             ("b", 1, None, None, _t(59)), ("b", 2, 429, "{}", _t(61)), ("c", 1, 500, "<html>", _t(180))]
     got = {r.hour: tuple(r)[1:] for r in geocoding.throttle_by_hour(spark.createDataFrame(rows, RESPONSES)).collect()}
     assert got == {_t(0): (3, 1, 1, 1 / 3), _t(60): (1, 1, 0, 1.0), _t(180): (1, 0, 0, 0.0)}
+
+
+def test_addresses_that_are_null_stay_without_a_geocode(spark):
+    formatted = spark.createDataFrame(
+        [(1, 1, 5, "s", "1", None, 1, "a"), (2, 1, 5, "s", "2", None, 1, None), (3, 1, 5, None, "3", None, 1, None)],
+        "seq bigint, street_seq bigint, street_id bigint, street_name string, house string, sub_house string, "
+        "is_available int, full_address string")
+    lookup = spark.createDataFrame([("a", "found", 1.0, 2.0), (None, "no key", 3.0, 4.0)],
+                                   "request_key string, gis_full_name string, latitude double, longitude double")
+    got = {r.seq: (r.full_address, r.latitude) for r in geocoding.geocode_addresses(formatted, lookup, "p").collect()}
+    assert got == {1: ("a", 1.0), 2: (None, None), 3: (None, None)}

@@ -31,9 +31,10 @@ def test_plan_stays_in_the_jvm_without_cartesian_products(spark, plan):
 
 
 def test_scan_reads_only_needed_columns_and_pushes_filters(spark):
-    text = _plan(geocoding.resolve_attempts(spark, tables_dir("sf0.01")))
-    assert "GreaterThanOrEqual(attempt,1)" in text and "LessThanOrEqual(attempt,4)" in text
+    # A request whose only attempt is beyond the retry limit still needs its row, so attempts are not filtered in the scan.
+    assert "LessThanOrEqual(attempt" not in _plan(geocoding.resolve_attempts(spark, tables_dir("sf0.01")))
     stats = _plan(sites.coverage_stats(spark, tables_dir("sf0.01")))
+    assert "IsNotNull(latitude)" in stats and "IsNotNull(longitude)" in stats.split("PushedFilters: ")[1].split("\n")[0]
     read = stats.split("ReadSchema: ")[1].split("\n")[0]
     assert "fullAddress" not in read and "isAvailable" in read
 
@@ -60,3 +61,13 @@ def test_global_numbering_sorts_by_range_and_broadcasts_offsets(spark):
                                           (addresses.address_collisions, "partial_count")])
 def test_hot_keys_are_reduced_before_the_shuffle(spark, plan, partial):
     assert partial in _plan(plan(spark, tables_dir("sf0.01")))
+
+
+def test_resume_reads_the_response_log_once(spark):
+    text = _plan(geocoding.resume_geocoding(spark, tables_dir("sf0.01")))
+    assert sum("geocode_responses.parquet" in line for line in text.splitlines() if "FileScan" in line) == 1
+
+
+@pytest.mark.parametrize("plan", [sites.site_bounds, sites.provider_facet, sites.cluster_sites], ids=lambda p: p.__name__)
+def test_points_are_not_merged_where_coordinates_or_providers_are_enough(spark, plan):
+    assert "collect_list" not in _plan(plan(spark, tables_dir("sf0.01")))
