@@ -1,9 +1,10 @@
 """Find training documents that hold a benchmark item, copied exactly, edited or partly reworded.
 
-Rare n-grams of an item are the seeds: where a document holds one, the words around it are aligned with the
-item (Smith-Waterman on words), and the alignment's share of a perfect one is the score.  Items are taken in
-blocks of bounded size, each sent to all tasks, so any number of items works with the same memory.  For each
-block the corpus is read once: documents that hold any of its n-grams are stored, and counted and aligned there.
+All n-grams of an item are seeds: where a document holds one, the words around it are aligned with the item
+(Smith-Waterman on words), and the alignment's share of a perfect one is the score.  Regions with too few of the
+item's words for the least score are left out first; that changes no result.  Items are taken in blocks of
+bounded size, each sent to all tasks, so any number of items works with the same memory.  The corpus is read once
+for each block.
 """
 
 from __future__ import annotations
@@ -18,9 +19,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from geocover.llm.hashing import Words, gram_hashes, small_parts
-from geocover.session import checkpoint_root
 
-GRAM = 3
+GRAM = 2
 MIN_WORDS = 5
 BLOCK_WORDS = 500_000
 _FILTER_BITS = 22
@@ -35,24 +35,11 @@ class Seeds:
         self.owner = np.repeat(np.arange(len(items)), [len(g) for g in grams])
         self.place = np.concatenate([np.arange(len(g)) for g in grams])
         self.grams = np.concatenate(grams)
-        self._index()
-
-    def _index(self) -> None:
         order = np.argsort(self.grams, kind="stable")
         self.grams, self.owner, self.place = self.grams[order], self.owner[order], self.place[order]
         self.maybe = np.zeros(1 << _FILTER_BITS, dtype=bool)
         self.maybe[self.grams >> np.uint64(64 - _FILTER_BITS)] = True
 
-    def only_rare(self, counts: dict[int, int]) -> None:
-        """Keep the rarer half of each item's n-grams in the corpus, four at least."""
-        times = np.array([counts.get(g, 0) for g in self.grams.astype(np.int64).tolist()])
-        order = np.lexsort((self.place, times, self.owner))
-        size = np.bincount(self.owner, minlength=len(self.items))
-        rank = np.arange(len(order)) - np.concatenate([[0], np.cumsum(size)[:-1]])[self.owner[order]]
-        keep = np.sort(order[rank < np.maximum(4, (size[self.owner[order]] + 1) // 2)])
-        self.grams, self.owner, self.place = self.grams[keep], self.owner[keep], self.place[keep]
-        self._index()
-
     def hits(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Word indices of known n-grams, and the first entry of each in ``grams``."""
         grams = gram_hashes(words.hashes, GRAM)
@@ -84,6 +71,15 @@ def align(item: np.ndarray, regions: np.ndarray) -> np.ndarray:
     return best / (2 * len(item))
 
 
+def most_possible(item: np.ndarray, regions: np.ndarray) -> np.ndarray:
+    """No less than what ``align`` gives, for much less work: as if each word that the item has could match."""
+    known = np.unique(item)
+    at = np.minimum(np.searchsorted(known, regions), len(known) - 1)
+    sums = np.cumsum(np.where(known[at] == regions, 2, -1), axis=1, dtype=np.int32)
+    before = np.minimum.accumulate(np.pad(sums[:, :-1], ((0, 0), (1, 0))), axis=1)
+    return np.minimum((sums - before).max(axis=1) / (2 * len(item)), 1.0)
+
+
 def _blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[Seeds]:
     ids, items, held = [], [], 0
     for row in benchmark.select(F.col(f"`{item_col}`"), F.col(f"`{text_col}`")).toLocalIterator():
@@ -100,23 +96,6 @@ def _blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[Seed
         yield Seeds(ids, items)
 
 
-def _seeded(docs: DataFrame, seeds, id_type: str) -> DataFrame:
-    """The rows of ``docs`` that hold an n-gram of the block, with all such n-grams in ``grams``."""
-    def seeded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            done = 0
-            for part in small_parts(batch.column("text")):
-                ids, done = batch.column("id").slice(done, len(part)), done + len(part)
-                words = Words(part, lower=True)
-                place, entry = seeds.value.hits(words)
-                rows, first = np.unique(np.searchsorted(words.offsets, place, side="right") - 1, return_index=True)
-                grams = pa.ListArray.from_arrays(pa.array(np.append(first, len(place)), pa.int32()),
-                                                 pa.array(seeds.value.grams[entry].astype(np.int64)))
-                yield pa.RecordBatch.from_arrays([part.take(pa.array(rows)), ids.take(pa.array(rows)), grams], ["text", "id", "grams"])
-
-    return docs.mapInArrow(seeded, f"text string, id {id_type}, grams array<bigint>")
-
-
 def _search(docs: DataFrame, seeds, item_type: DataType, id_type: str, min_score: float) -> DataFrame:
     ids_type = to_arrow_type(item_type)
 
@@ -152,7 +131,8 @@ def _search(docs: DataFrame, seeds, item_type: DataType, id_type: str, min_score
                         low, high = (words.offsets[doc[c:min(b, c + rows)] + k][:, None] for k in (0, 1))
                         region = np.where((at >= low) & (at < high), words.hashes[np.clip(at, 0, len(words.hashes) - 1)],
                                           np.uint64(0))
-                        for d, score in zip(doc[c:min(b, c + rows)].tolist(), align(item, region).tolist()):
+                        likely = np.flatnonzero(most_possible(item, region) >= min_score)
+                        for d, score in zip(doc[c + likely].tolist(), align(item, region[likely]).tolist()):
                             if score >= min_score:
                                 found[d, int(owner[a])] = max(score, found.get((d, int(owner[a])), 0))
                 if found:
@@ -169,18 +149,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     The score is the share of a perfect alignment, from ``min_score`` to 1.  Case of A-Z is ignored.  Null and
     empty texts hold nothing; items of fewer than five words, which any text may hold by chance, are never
-    found.  Rows that share an id are searched separately and may give the same pair more than once.
+    found, nor are copies without two words in a row as in the item.  Rows that share an id are searched separately and may give the same pair more than once.
     """
     id_type, item_type = docs.schema[id_col].dataType.simpleString(), benchmark.schema[item_col].dataType
     texts = docs.select(F.col(f"`{text_col}`").alias("text"), F.col(f"`{id_col}`").alias("id"))
     context = docs.sparkSession.sparkContext
-    checkpoint_root(docs.sparkSession)
     out = None
     for seeds in _blocks(benchmark, item_col, item_text_col):
-        seeded = _seeded(texts, context.broadcast(seeds), id_type).checkpoint()
-        counts = seeded.select(F.explode("grams").alias("gram")).groupBy("gram").count()
-        seeds.only_rare({r.gram: r["count"] for r in counts.toLocalIterator()})
-        found = _search(seeded.select("text", "id"), context.broadcast(seeds), item_type, id_type, min_score)
+        found = _search(texts, context.broadcast(seeds), item_type, id_type, min_score)
         out = found if out is None else out.union(found)
     if out is None:
         out = docs.sparkSession.createDataFrame([], f"id {id_type}, item {item_type.simpleString()}, score double")

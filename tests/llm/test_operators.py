@@ -47,6 +47,15 @@ def test_leaks(docs, spark):
     assert {k for k, v in got.items() if v == 1} == {(1, 10), (2, 10), (3, 10)} and not {k for k in got if k[1] != 10}
 
 
+@pytest.mark.parametrize("step", [3, 4])
+def test_leaks_in_edited_copies(spark, step):
+    item = words(0, 40).split()
+    edited = [f"new{k}" if k % step == step - 1 else w for k, w in enumerate(item)]
+    texts = spark.createDataFrame([(1, " ".join(edited)), (2, words(100, 40)), (3, words(0, 40))], "doc_id bigint, text string")
+    found = find_leaks(texts, spark.createDataFrame([(7, words(0, 40))], "item_id bigint, text string"))
+    assert {r.doc_id for r in found.collect()} == {1, 3}
+
+
 def test_language_model_scores(docs):
     got = {r.doc_id: r for r in score_texts(docs).collect()}
     assert len(got) == 9 and got[4].mean_log_score is None and got[4].log_score == 0
