@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Elements whose content is never text of the page.
-SILENT = ("script", "style", "head", "noscript", "template", "svg", "textarea", "select", "iframe", "object")
+SILENT = ("script", "style", "title", "noscript", "template", "svg", "textarea", "select", "iframe", "object")
 # Elements, and words in an element's class or id, that never hold main text.
 ASIDE = {"nav", "aside", "footer", "header", "form", "button", "menu", "dialog"}
 ASIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|comments?|cookies?|footer|header|menu|nav\w*|notice|promo|"
@@ -28,6 +28,7 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "del", "dfn", "e
 # Elements that are tracked until they close; the others (p, li, headings, ...) often are not closed.
 CONTAINERS = ASIDE | {"html", "body", "article", "main", "section", "div", "ul", "ol", "dl", "table", "figure", "blockquote"}
 LABELS = {"article", "main"}
+PAGE = {"html", "body"}
 WORD, TAG, OUTSIDE = 1.0, -0.5, -20.0
 
 _TOKEN = re.compile(r"<!--(?:(?!-->).)*+(?:-->)?|<(?P<silent>" + "|".join(SILENT) + r")\b(?:(?!</(?P=silent)\b).)*+(?:</(?P=silent)[^>]*+>?)?"
@@ -35,46 +36,61 @@ _TOKEN = re.compile(r"<!--(?:(?!-->).)*+(?:-->)?|<(?P<silent>" + "|".join(SILENT
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
-def read_page(page: str) -> Iterator[tuple[str, tuple[str, ...], bool]]:
-    """The page's pieces in order: (text, open containers, whether a block starts), with text "" for a tag."""
-    opened: list[str] = []
+class Element:
+    """A container of a page: its kind (tag and names), and whether it is an aside."""
+
+    __slots__ = ("tag", "kind", "aside")
+
+    def __init__(self, tag: str, names: str):
+        self.tag, self.kind = tag, f"{tag}.{names}" if names else tag
+        self.aside = tag in ASIDE or tag not in PAGE and bool(ASIDE_NAMES.search(names))
+
+
+def read_page(page: str) -> list[tuple[str, tuple[Element, ...], bool]]:
+    """The page's pieces in order: (text, open containers, whether a block starts), with text "" for a tag.
+
+    Names such as "has-header" or "right-sidebar" also stand on elements around the main text.  So an element
+    that holds an article or main is no aside by its names, nor is a form around the whole page.
+    """
+    pieces: list[tuple[str, tuple[Element, ...], bool]] = []
+    opened: tuple[Element, ...] = ()
     at, block = 0, True
     for token in _TOKEN.finditer(page):
         if token.start() > at:
-            yield html.unescape(page[at:token.start()]), tuple(opened), block
+            pieces.append((html.unescape(page[at:token.start()]), opened, block))
             block = False
         at, tag = token.end(), (token["tag"] or "").lower()
         if tag == "br":
-            yield " ", tuple(opened), False
+            pieces.append((" ", opened, False))
         if not tag or tag in INLINE:
             continue
         block = True
-        yield "", tuple(opened), True
+        pieces.append(("", opened, True))
         if tag in CONTAINERS:
             if not token["end"]:
                 names = " ".join(filter(None, (n for m in _NAMES.findall(token["rest"]) for n in m)))
-                opened.append(f"{tag}.{names}" if names else tag)
+                new = Element(tag, names)
+                if tag in LABELS and not new.aside:
+                    for outer in opened:
+                        outer.aside = outer.tag in ASIDE and outer.tag != "form"
+                opened += (new,)
             else:
-                match = [k for k, name in enumerate(opened) if name.split(".")[0] == tag]
-                del opened[match[-1] if match else len(opened):]
+                match = [k for k, element in enumerate(opened) if element.tag == tag]
+                opened = opened[:match[-1]] if match else opened
     if at < len(page):
-        yield html.unescape(page[at:]), tuple(opened), block
-
-
-def is_aside(container: str) -> bool:
-    tag, _, names = container.partition(".")
-    return tag in ASIDE or bool(ASIDE_NAMES.search(names))
+        pieces.append((html.unescape(page[at:]), opened, block))
+    return pieces
 
 
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """The page's best stretch, without asides in it: blocks one a line, white space inside a block one space."""
     pieces, scores = [], []
     for text, opened, block in read_page(page or ""):
-        if any(map(is_aside, opened)):
+        if any(element.aside for element in opened):
             score = OUTSIDE if text.strip() else TAG
         else:
-            score = len(text.split()) * max(0.1, WORD + sum(weights.get(name, 0.0) for name in opened)) if text else TAG
-            if text and sum(weights.get(name, 0.0) for name in opened) < -WORD:
+            score = len(text.split()) * max(0.1, WORD + sum(weights.get(element.kind, 0.0) for element in opened)) if text else TAG
+            if text and sum(weights.get(element.kind, 0.0) for element in opened) < -WORD:
                 score = OUTSIDE
         pieces.append((text if score != OUTSIDE else "", block))
         scores.append(score)
@@ -107,8 +123,8 @@ def fit_weights(pages: DataFrame, html_col: str = "html", most: int = 1000) -> d
         for batch in batches:
             for page in batch.column(0).to_pylist():
                 for text, opened, _ in read_page(page):
-                    main = any(name.split(".")[0] in LABELS for name in opened) and not any(map(is_aside, opened))
-                    for name in set(opened):
+                    main = any(element.tag in LABELS for element in opened) and not any(element.aside for element in opened)
+                    for name in {element.kind for element in opened}:
                         inside[name, main] += len(text.split())
         yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in inside], pa.string()), pa.array([k[1] for k in inside], pa.bool_()),
                                           pa.array(list(inside.values()), pa.int64())], ["name", "main", "n"])

@@ -89,6 +89,13 @@ def test_main_text():
     assert main_text(None, {}) == main_text("", {}) == main_text("<p>", {}) == ""
 
 
+@pytest.mark.parametrize("start", [
+    "<html><head><title>t</title></head><body class='single right-sidebar'>", "<body><div class='has-header'>",
+    "<html><head><title>t</title><meta charset=utf-8><body>", "<head><title>t</title>", "<body><form id=page>"])
+def test_main_text_inside_any_page_frame(start):
+    assert main_text(f"{start}<nav>Menu</nav><article><p>Some text</article><footer>End</footer>", {}) == "Some text"
+
+
 def test_url_rules(spark):
     urls = ["http://WWW.Example.com/en/1", "http://a.example.com/en/", "http://x.net/es/a?b", "http://x.org/a", None, "no scheme"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
