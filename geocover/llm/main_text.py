@@ -82,17 +82,43 @@ def read_page(page: str) -> list[tuple[str, tuple[Element, ...], bool]]:
     return pieces
 
 
+def text_containers(pieces: list[tuple[str, tuple[Element, ...], bool]]) -> set[Element]:
+    """Each article and main; on pages without them, the innermost element with most of the page's words."""
+    marked = {element for _, opened, _ in pieces for element in opened if element.tag in LABELS}
+    if marked:
+        return marked
+    words: Counter = Counter()
+    for text, opened, _ in pieces:
+        if text and not any(element.aside for element in opened):
+            words.update(dict.fromkeys((None, *opened), len(text.split())))
+    # Outer elements are counted first, so the last one is the innermost.
+    most = [element for element, n in words.items() if element and 2 * n > words[None] and element.tag not in PAGE]
+    return set(most[-1:])
+
+
 def main_text(page: str | None, weights: dict[str, float]) -> str:
-    """The page's best stretch, without asides in it: blocks one a line, white space inside a block one space."""
-    pieces, scores = [], []
-    for text, opened, block in read_page(page or ""):
-        if any(element.aside for element in opened):
+    """The page's best stretch, without asides in it: blocks one a line, white space inside a block one space.
+
+    An aside among other parts of the page separates them; one inside an element that holds the main text is
+    only left out, so the text before and after it stays together.
+    """
+    pieces, scores, known = [], [], None
+    read = read_page(page or "")
+    containers = text_containers(read)
+    for text, opened, block in read:
+        if opened is not known:
+            known = opened
+            weight = sum(weights.get(element.kind, 0.0) for element in opened)
+            aside = next((k for k, element in enumerate(opened) if element.aside), None)
+            left_out = aside is not None or weight < -WORD
+            within = left_out and not containers.isdisjoint(opened[:aside])
+        if within:
+            score = 0.0
+        elif left_out:
             score = OUTSIDE if text.strip() else TAG
         else:
-            score = len(text.split()) * max(0.1, WORD + sum(weights.get(element.kind, 0.0) for element in opened)) if text else TAG
-            if text and sum(weights.get(element.kind, 0.0) for element in opened) < -WORD:
-                score = OUTSIDE
-        pieces.append((text if score != OUTSIDE else "", block))
+            score = len(text.split()) * max(0.1, WORD + weight) if text else TAG
+        pieces.append(("" if left_out else text, block))
         scores.append(score)
     best, first, last, total, start = 0.0, 0, 0, 0.0, 0
     for k, score in enumerate(scores):

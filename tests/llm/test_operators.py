@@ -96,6 +96,13 @@ def test_main_text_inside_any_page_frame(start):
     assert main_text(f"{start}<nav>Menu</nav><article><p>Some text</article><footer>End</footer>", {}) == "Some text"
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_main_text_around_a_box(tag):
+    box = "<div class='related'><ul>" + "<li><a href=x>Other page</a>" * 12 + "</ul></div>"
+    page = f"<body><p>Site<nav>Menu</nav><{tag}><h1>A title of five words</h1>{box}<p>{words(0, 40)}</p>{box}<p>The end</{tag}><footer>End</footer>"
+    assert main_text(page, {}) == f"A title of five words\n{words(0, 40)}\nThe end"
+
+
 def test_url_rules(spark):
     urls = ["http://WWW.Example.com/en/1", "http://a.example.com/en/", "http://x.net/es/a?b", "http://x.org/a", None, "no scheme"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
