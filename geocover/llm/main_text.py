@@ -142,7 +142,7 @@ def fit_weights(pages: DataFrame, html_col: str = "html", most: int = 1000) -> d
     bound on the training work only.  Without such pages there are no weights, and text density alone decides.
     """
     marked = pages.select(F.col(f"`{html_col}`").alias("html")).where(F.col("html").rlike("(?i)<(article|main)\\b"))
-    share = min(1.0, most / max(1, pages.count()))
+    share = min(1.0, most / max(1, marked.count()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inside: Counter = Counter()

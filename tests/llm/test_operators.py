@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from geocover.llm.decontamination import find_leaks
 from geocover.llm.lm_scoring import score_texts
-from geocover.llm.main_text import main_text
+from geocover.llm.main_text import fit_weights, main_text
 from geocover.llm.mixing import mix_sources
 from geocover.llm.near_duplicates import link_near_duplicates
 from geocover.llm.substring_dedup import drop_repeated_passages
@@ -103,6 +103,12 @@ def test_main_text_around_a_box(tag):
     assert main_text(page, {}) == f"A title of five words\n{words(0, 40)}\nThe end"
 
 
+def test_main_text_learns_from_few_marked_pages(spark):
+    page = f"<html><body><div class=top>{words(0, 20)}</div><article>{words(20, 40)}</article>"
+    pages = [(f"{page}{k}",) for k in range(10)] + [(f"<p>{k}",) for k in range(5000)]
+    assert fit_weights(spark.createDataFrame(pages, "html string"), most=10)["article"] > 0
+
+
 def test_url_rules(spark):
     urls = ["http://WWW.Example.com/en/1", "http://a.example.com/en/", "http://x.net/es/a?b", "http://x.org/a", None, "no scheme"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
