@@ -20,7 +20,7 @@ from geocover.llm.packing import pack, shard_of, squeeze, unpack, unsqueeze
 BACKOFF = 0.4
 
 
-def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = 2) -> DataFrame:
+def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = 3) -> DataFrame:
     """``id_col``, n_words, log_score and mean_log_score of every row.
 
     A word's score is count(n-gram) / count(its context) for the longest n-gram, of up to ``order`` words, that

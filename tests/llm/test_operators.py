@@ -62,6 +62,15 @@ def test_language_model_scores(docs):
     assert got[1].mean_log_score > got[None].mean_log_score
 
 
+def test_language_model_uses_two_words_of_context(spark):
+    # Both texts are made of known word pairs only; no other text has the triples of the second.
+    known = ["a b c", "a b c", "x b y", "x b y"]
+    texts = spark.createDataFrame(list(enumerate(known + ["a b c", "a b y"])), "doc_id bigint, text string")
+    got = {r.doc_id: r.log_score for r in score_texts(texts).collect()}
+    pairs = {r.doc_id: r.log_score for r in score_texts(texts, order=2).collect()}
+    assert got[4] - got[5] > pairs[4] - pairs[5] + 0.5
+
+
 def test_mix_fills_shortages_from_siblings(spark):
     rows = [(k, "x " * 10, "small" if k < 10 else "large") for k in range(100)]
     mixed = mix_sources(spark.createDataFrame(rows, SCHEMA), [F.col("chunk")], total=1000, max_epochs=2.0)
