@@ -24,14 +24,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates, and one row for each id."""
-    links = link_near_duplicates(docs).checkpoint()
-    kept = docs.join(small_side(links.where("component_id <> doc_id").select("doc_id").distinct()), "doc_id", "left_anti")
-    repeated = links.where("component_id = doc_id").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
-    if repeated.isEmpty():
-        return kept.select(docs.columns)
-    once = kept.join(small_side(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(small_side(repeated), "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Of rows that agree in id and text one stays.  Rows that share an id but not the text are separate documents,
+    which come after all others in the order of ids.
+    """
+    checkpoint_root(spark)
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    rows = docs.withColumn("row_id", F.col("doc_id").cast("bigint"))
+    if not repeated.isEmpty():
+        repeated = small_side(repeated)
+        late = F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+        shared = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).withColumn("row_id", late)
+        rows = rows.join(repeated, "doc_id", "left_anti").unionByName(shared)
+    others = link_near_duplicates(rows, "row_id").where("component_id <> row_id").select("row_id").distinct().checkpoint()
+    return rows.join(small_side(others), "row_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,10 +49,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item, but no other text that has the same id."""
     checkpoint_root(spark)
-    leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct().checkpoint()
-    return docs.join(small_side(leaks), "doc_id", "left_anti").select(docs.columns)
+    rows = docs.withColumn("row_id", F.xxhash64("doc_id", "text"))
+    leaks = find_leaks(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "row_id").select("row_id").distinct().checkpoint()
+    return rows.join(small_side(leaks), "row_id", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

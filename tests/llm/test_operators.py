@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_benchmark_leaks, keep_one_of_each_group
 from geocover.llm.decontamination import find_leaks
 from geocover.llm.lm_scoring import score_texts
 from geocover.llm.main_text import fit_weights, main_text
@@ -124,3 +125,14 @@ def test_url_rules(spark):
     got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in judge_urls(pages).collect()}
     assert got[0] == ("www.example.com", "/en/1", "www.example.com/en/", "allow") and got[1][2:] == ("example.com/en/", "block")
     assert got[2] == ("x.net", "/es/a", "net/es/", "block") and got[4][:2] == got[5][:2] == ("", "")
+
+
+def test_pipeline_keeps_other_texts_of_an_id(spark, workdir):
+    rows = [(1, words(0, 40)), (2, words(0, 40)), (2, words(100, 40)), (2, words(100, 40)), (2, words(200, 40)), (3, words(300, 40))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = keep_one_of_each_group(spark, docs, workdir)
+    want = [(1, words(0, 40)), (2, words(100, 40)), (2, words(200, 40)), (3, words(300, 40))]
+    assert sorted(map(tuple, kept.collect())) == want
+    spark.createDataFrame([(1, words(105, 20))], "item_id bigint, text string").write.parquet(f"{workdir}/benchmark.parquet")
+    clean = drop_benchmark_leaks(spark, kept, workdir)
+    assert sorted(map(tuple, clean.collect())) == [want[0], want[2], want[3]]
