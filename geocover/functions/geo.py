@@ -31,3 +31,29 @@ def mercator_y(latitude: Column, zoom: Column) -> Column:
     """Web Mercator world pixel y at ``zoom``."""
     lat = F.radians(latitude)
     return (1.0 - F.ln(F.tan(lat) + 1.0 / F.cos(lat)) / math.pi) / 2.0 * (F.pow(F.lit(2.0), zoom) * 256.0)
+
+
+EARTH_RADIUS_M = 6_371_000.0
+
+
+def on_earth(latitude: Column, longitude: Column) -> Column:
+    """Both coordinates are present and within the range of latitudes and longitudes."""
+    return F.coalesce(latitude.between(-90, 90) & longitude.between(-180, 180), F.lit(False))
+
+
+def great_circle_m(latitude: Column, longitude: Column, other_latitude: Column, other_longitude: Column) -> Column:
+    """Distance in metres along the surface of a sphere of the earth's mean radius."""
+    north = F.pow(F.sin(F.radians(other_latitude - latitude) / 2), 2)
+    east = F.pow(F.sin(F.radians(other_longitude - longitude) / 2), 2)
+    half = north + F.cos(F.radians(latitude)) * F.cos(F.radians(other_latitude)) * east
+    return F.asin(F.least(F.lit(1.0), F.sqrt(half))) * (2 * EARTH_RADIUS_M)
+
+
+def sphere_xyz(latitude: Column, longitude: Column) -> tuple[Column, Column, Column]:
+    """The place in space, in metres from the earth's centre.
+
+    Unlike degrees, these coordinates have no seam at longitude 180 and no narrow cells near the poles, and the
+    straight distance between two places is never more than the one along the surface.
+    """
+    lat, lon = F.radians(latitude), F.radians(longitude)
+    return (F.cos(lat) * F.cos(lon) * EARTH_RADIUS_M, F.cos(lat) * F.sin(lon) * EARTH_RADIUS_M, F.sin(lat) * EARTH_RADIUS_M)

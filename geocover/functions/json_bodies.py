@@ -3,8 +3,8 @@
 Bodies are JSON text of several shapes.  Validity is checked strictly: Spark's
 lenient parsers accept trailing garbage (``try_parse_json``) or read a single
 object as a one-element array (``from_json`` with an array schema), so a body
-counts as JSON only when it makes an array of exactly two values together with a
-second one.
+counts as JSON only when it makes an array of exactly one value by itself, and
+of exactly two together with a second one.
 """
 
 from __future__ import annotations
@@ -27,7 +27,9 @@ CATALOG_ENTRY = "struct<id:bigint,name:string>"
 
 def is_json(body: Column) -> Column:
     """True when ``body`` is exactly one valid JSON value (white space around it allowed)."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2, F.lit(False))
+    # A body that closes the array early leaves the rest unread: "1,2],[3" passes for two values, but not for one.
+    alone, followed = (F.json_array_length(F.concat(F.lit("["), body, F.lit(end))) for end in ("]", ",0]"))
+    return F.coalesce((alone == 1) & (followed == 2), F.lit(False))
 
 
 # JSON white space, then the opening bracket of an object or an array.
@@ -64,17 +66,17 @@ def array_entries(body: Column, schema: str) -> Column:
 
 
 def nested_items(body: Column) -> Column:
-    """``result.items`` of an object body, else null.
+    """The first of ``result.items`` of an object body, as an array of at most one, else null.
 
     Each call parses the body.  Code that reads several fields stages this
     in a column of its own first, so a body is parsed once per row.
     """
-    return F.when(is_json_object(body), parsed_elements(F.from_json(body, NESTED_GEOCODE)["result"]["items"], NESTED_ITEM))
+    return F.when(is_json_object(body), parsed_elements(F.slice(F.from_json(body, NESTED_GEOCODE)["result"]["items"], 1, 1), NESTED_ITEM))
 
 
 def flat_items(body: Column) -> Column:
-    """Top-level ``items`` of an object body, else null; stage it in a column like ``nested_items``."""
-    return F.when(is_json_object(body), parsed_elements(F.from_json(body, FLAT_GEOCODE)["items"], FLAT_ITEM))
+    """The first of the top-level ``items``, like ``nested_items``."""
+    return F.when(is_json_object(body), parsed_elements(F.slice(F.from_json(body, FLAT_GEOCODE)["items"], 1, 1), FLAT_ITEM))
 
 
 def catalog_entries(body: Column) -> Column:

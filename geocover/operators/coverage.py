@@ -177,16 +177,18 @@ def to_points(coverage: DataFrame) -> DataFrame:
 def rejected_points(source: DataFrame) -> DataFrame:
     """Rows of a text coverage source that the point export skips, with the first failing check.
 
-    Checks in order: street id, availability flag, coordinates.  A row whose
-    coordinates are only missing (empty or ``None``) is not reported.
+    Checks in order: street id, availability flag, coordinates.  A missing
+    coordinate (null, empty or ``None``) keeps a row off the map without a report,
+    whatever the other one holds.
     """
     def bad(name: str, parsed: Column) -> Column:
         return ~_number_ok(F.col(name), parsed)
 
     reason = (F.when(bad("street_id", truncated_long(F.col("street_id"))), F.lit("street_id"))
               .when(bad("is_available", truncated_int(F.col("is_available"))), F.lit("is_available"))
-              .when(bad("latitude", plain_number(F.col("latitude"))) |
-                    bad("longitude", plain_number(F.col("longitude"))), F.lit("coordinate")))
+              .when(~is_missing_text(F.col("latitude")) & ~is_missing_text(F.col("longitude")) &
+                    (plain_number(F.col("latitude")).isNull() | plain_number(F.col("longitude")).isNull()),
+                    F.lit("coordinate")))
     return source.select("seq", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 

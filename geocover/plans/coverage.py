@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geocover.functions import numbers
-from geocover.functions.geo import coordinate_cell as cell
+from geocover.functions.geo import EARTH_RADIUS_M, coordinate_cell as cell
 from geocover.operators import coverage as ops
+from geocover.operators.nearby import pairs_within
 from geocover.plans import addresses, geocoding
 from geocover.sources.tables import read_table
 
@@ -62,6 +63,14 @@ def rejected_points(spark: SparkSession, tables: str) -> DataFrame:
     return ops.rejected_points(read_table(spark, tables, "partner_coverage"))
 
 
+def missed_duplicates(spark: SparkSession, tables: str, metres: float = 1.0) -> DataFrame:
+    """Pairs of coverage rows at most ``metres`` apart that de-duplication kept, since a cell edge lies between them."""
+    kept = dedup_by_cell(spark, tables).where((F.col("latitude") != 0) & (F.col("longitude") != 0))
+    pairs = pairs_within(kept, metres, ["source_rank", "seq", "provider"])
+    return pairs.select("a_latitude", "a_longitude", "b_latitude", "b_longitude", "a_source_rank", "a_seq", "a_provider",
+                        "b_source_rank", "b_seq", "b_provider", "distance_m")
+
+
 def provider_overlap(spark: SparkSession, tables: str) -> DataFrame:
     return ops.provider_overlap(union_providers(spark, tables))
 
@@ -140,6 +149,25 @@ QUALIFY row_number() OVER (
            gis_full_name NULLS FIRST) = 1
 """
 
+def great_circle_sql(a: str, b: str) -> str:
+    """Metres between the points of table aliases ``a`` and ``b``."""
+    half = (f"pow(sin(radians({b}.latitude - {a}.latitude) / 2), 2) + cos(radians({a}.latitude)) * cos(radians({b}.latitude))"
+            f" * pow(sin(radians({b}.longitude - {a}.longitude) / 2), 2)")
+    return f"{2 * EARTH_RADIUS_M} * asin(least(1.0, sqrt({half})))"
+
+
+ON_EARTH_SQL = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
+
+# One metre is less than 0.00001 degrees of latitude.
+MISSED_DUPLICATES_SQL = f"""
+WITH p AS (SELECT * FROM ({DEDUP_BY_CELL_SQL}) WHERE {ON_EARTH_SQL} AND latitude <> 0 AND longitude <> 0)
+SELECT a.latitude AS a_latitude, a.longitude AS a_longitude, b.latitude AS b_latitude, b.longitude AS b_longitude,
+       a.source_rank AS a_source_rank, a.seq AS a_seq, a.provider AS a_provider,
+       b.source_rank AS b_source_rank, b.seq AS b_seq, b.provider AS b_provider, {great_circle_sql('a', 'b')} AS distance_m
+FROM p a JOIN p b ON b.latitude BETWEEN a.latitude AND a.latitude + 0.00001 AND (a.latitude, a.longitude) < (b.latitude, b.longitude)
+WHERE distance_m <= 1
+"""
+
 COMBINE_PROVIDERS_SQL = f"""
 WITH u AS ({UNION_PROVIDERS_SQL}), k AS (SELECT count(DISTINCT source_rank) AS n FROM u)
 SELECT * FROM ({DEDUP_BY_CELL_SQL}) WHERE (SELECT n FROM k) >= 2
@@ -166,8 +194,8 @@ SELECT seq, reason FROM (
   SELECT seq, CASE
     WHEN NOT {_missing('street_id')} AND {_trunc('street_id', 'BIGINT')} IS NULL THEN 'street_id'
     WHEN NOT {_missing('is_available')} AND {_trunc('is_available', 'INTEGER')} IS NULL THEN 'is_available'
-    WHEN (NOT {_missing('latitude')} AND {_num('latitude')} IS NULL)
-      OR (NOT {_missing('longitude')} AND {_num('longitude')} IS NULL) THEN 'coordinate' END AS reason
+    WHEN NOT {_missing('latitude')} AND NOT {_missing('longitude')}
+      AND ({_num('latitude')} IS NULL OR {_num('longitude')} IS NULL) THEN 'coordinate' END AS reason
   FROM partner_coverage)
 WHERE reason IS NOT NULL
 """

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geocover.operators import sites as ops
+from geocover.operators.nearby import nearest_places
+from geocover.plans.coverage import ON_EARTH_SQL, great_circle_sql
+from geocover.session import stored
 from geocover.sources.tables import read_table
 
 # Parameters of the shown reports.
@@ -109,6 +112,13 @@ def map_load_summary(spark: SparkSession, tables: str) -> DataFrame:
                                 ops.mappable_points(read_table(spark, tables, "map_points")))
 
 
+def nearest_available_site(spark: SparkSession, tables: str) -> DataFrame:
+    """For each site without service, the nearest one that has it: where the network could be extended."""
+    merged = stored(load_sites(spark, tables, "isAvailable"))
+    has_service = F.col("isAvailable").eqNullSafe(1)
+    return nearest_places(merged.where(~has_service), merged.where(has_service))
+
+
 # ---------------------------------------------------------------------------
 # The same reports in DuckDB SQL over the table ``map_points``.
 
@@ -282,3 +292,15 @@ SELECT latitude, longitude, points, available_points, points - available_points
        shown_available
 FROM g WHERE available_points > 0 AND available_points < points
 """
+
+
+# Every pair is compared here, so this suits small tables only.
+NEAREST_AVAILABLE_SITE_SQL = f"""
+WITH sites AS (SELECT latitude, longitude, isAvailable FROM ({MERGE_SITES_SQL}) WHERE {ON_EARTH_SQL}),
+asking AS (SELECT * FROM sites WHERE isAvailable IS DISTINCT FROM 1),
+serving AS (SELECT * FROM sites WHERE isAvailable = 1)
+SELECT a.latitude, a.longitude, min({great_circle_sql('a', 'b')}) AS distance_m,
+       arg_min(b.latitude, ({great_circle_sql('a', 'b')}, b.latitude, b.longitude)) AS near_latitude,
+       arg_min(b.longitude, ({great_circle_sql('a', 'b')}, b.latitude, b.longitude)) AS near_longitude
+FROM asking a LEFT JOIN serving b ON true GROUP BY a.latitude, a.longitude
+"""

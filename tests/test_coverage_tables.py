@@ -14,6 +14,7 @@ CASES = [
     (coverage.coordinate_cell, coverage.COORDINATE_CELL_SQL),
     (coverage.dedup_by_cell, coverage.DEDUP_BY_CELL_SQL),
     (coverage.combine_providers, coverage.COMBINE_PROVIDERS_SQL),
+    (coverage.missed_duplicates, coverage.MISSED_DUPLICATES_SQL),
     (coverage.to_points, coverage.TO_POINTS_SQL),
     (coverage.rejected_points, coverage.REJECTED_POINTS_SQL),
     (coverage.provider_overlap, coverage.PROVIDER_OVERLAP_SQL),

@@ -33,9 +33,9 @@ def test_one_odd_array_element_keeps_the_others(spark):
 
 
 def test_trailing_garbage_is_not_json(spark):
-    bodies = ['{"a":1}', '{"a":1}]', '{"a":1}] xyz', "[1,2]", ""]
+    bodies = ['{"a":1}', '{"a":1}]', '{"a":1}] xyz', "[1,2]", "", '{"a":1},{"b":2}] junk', "1,2],[3", "1,2", "[]", " 7 ", "]", "1,", None]
     rows = spark.createDataFrame([(b,) for b in bodies], "b string").select(is_json(F.col("b"))).collect()
-    assert [r[0] for r in rows] == [True, False, False, True, False]
+    assert [r[0] for r in rows] == [True, False, False, True, False, False, False, False, True, True, False, False, False]
 
 
 def test_request_with_late_attempts_only_stays(spark):

@@ -26,6 +26,7 @@ CASES = [
     (sites.street_coverage, sites.STREET_COVERAGE_SQL),
     (sites.provider_reach, sites.PROVIDER_REACH_SQL),
     (sites.map_load_summary, sites.MAP_LOAD_SUMMARY_SQL),
+    (sites.nearest_available_site, sites.NEAREST_AVAILABLE_SITE_SQL),
     (sites.availability_conflicts, sites.AVAILABILITY_CONFLICTS_SQL),
 ]
 
