@@ -17,12 +17,15 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from geocover.plans import jobs
+from geocover.plans import jobs, publish
 from geocover.session import DEFAULT_CONF, scratch_path
 from geocover.streaming import incremental
 
 JOBS = {
+    "provider-catalog": jobs.collect_provider_catalog,
     "provider-coverage": jobs.geocode_provider_coverage,
+    "finish-coverage": jobs.finish_from_snapshot,
+    "publish": publish.publish_coverage_map,
     "combine": jobs.combine_coverage_export,
     "hierarchy": jobs.build_location_hierarchy,
     "tree": jobs.export_location_tree,

@@ -47,8 +47,12 @@ def _coordinate(df: DataFrame, name: str) -> Column:
     return F.col(name).cast("double")
 
 
-def typed_coverage(source: DataFrame, rank: int) -> DataFrame:
-    """One source in the common coverage schema.
+def _row_number(df: DataFrame, name: str) -> Column:
+    return (F.col(name) if name in df.columns else F.lit(None)).cast("bigint").alias(name)
+
+
+def typed_coverage(source: DataFrame, rank: int, order_by: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """One source in the common coverage schema, with the row numbers ``order_by`` (null where it has none).
 
     Ids and flags become text (integers as plain decimal text); text
     coordinates are parsed only when they are plain decimal numbers, so
@@ -56,7 +60,7 @@ def typed_coverage(source: DataFrame, rank: int) -> DataFrame:
     """
     return source.select(
         F.lit(rank).cast("int").alias("source_rank"),
-        F.col("seq").cast("bigint").alias("seq"),
+        *[_row_number(source, c) for c in order_by],
         _text(source, "street_id").alias("street_id"),
         _text(source, "street_name").alias("street_name"),
         _text(source, "house").alias("house"),
@@ -132,18 +136,28 @@ def combine_providers(sources: list[DataFrame], dedup: str | bool = "auto",
     """
     tagged = [tag_provider(s, default_provider) for s in sources]
     union = union_providers(tagged)
-    if dedup == "auto":
-        if has_rows is None:
-            has_rows = [not s.isEmpty() for s in tagged]
-        if len(has_rows) != len(tagged):
-            raise ValueError("has_rows needs one flag per source")
-        non_empty = [i + 1 for i, flag in enumerate(has_rows) if flag]
-        if len(non_empty) >= 2:
-            return dedup_by_cell(union)
-        if not non_empty:
-            return union.limit(0)
-        return union.filter(F.col("source_rank") == non_empty[0])
-    return dedup_by_cell(union) if dedup else union
+    if dedup != "auto":
+        return dedup_by_cell(union) if dedup else union
+    if has_rows is None:
+        has_rows = [not s.isEmpty() for s in tagged]
+    if len(has_rows) != len(tagged):
+        raise ValueError("has_rows needs one flag per source")
+    return combine_union(union, has_rows)
+
+
+def combine_union(union: DataFrame, has_rows: list[bool]) -> DataFrame:
+    """Stacked sources, de-duplicated when more than one of them has rows; ``has_rows`` has one flag per source."""
+    non_empty = [rank for rank, flag in enumerate(has_rows, 1) if flag]
+    if len(non_empty) >= 2:
+        return dedup_by_cell(union)
+    return union.filter(F.col("source_rank") == non_empty[0]) if non_empty else union.limit(0)
+
+
+def is_exportable() -> Column:
+    """A coverage row that makes a map point: both coordinates, and an id and a flag that are numbers or missing."""
+    return (F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+            & _number_ok(F.col("street_id"), truncated_long(F.col("street_id")))
+            & _number_ok(F.col("is_available"), truncated_int(F.col("is_available"))))
 
 
 def _number_ok(text: Column, parsed: Column) -> Column:
@@ -151,17 +165,16 @@ def _number_ok(text: Column, parsed: Column) -> Column:
     return is_missing_text(text) | parsed.isNotNull()
 
 
-def to_points(coverage: DataFrame) -> DataFrame:
+def to_points(coverage: DataFrame, order_by: tuple[str, ...] = ("seq",)) -> DataFrame:
     """Map points: rows with both coordinates, camelCase names and coerced types.
 
     Rows whose street id or flag is text that is not a number are dropped;
-    ``rejected_points`` reports them.
+    ``rejected_points`` reports them.  The row numbers ``order_by`` are kept.
     """
     street_id = truncated_long(F.col("street_id"))
     available = truncated_int(F.col("is_available"))
-    ok = _number_ok(F.col("street_id"), street_id) & _number_ok(F.col("is_available"), available)
-    return (with_coordinates(coverage).filter(ok).select(
-        "source_rank", "seq",
+    return (coverage.filter(is_exportable()).select(
+        "source_rank", *order_by,
         street_id.alias("streetId"),
         F.coalesce(F.col("street_name"), F.lit("")).alias("streetName"),
         F.coalesce(F.col("sub_house"), F.lit("")).alias("subHouse"),
@@ -175,7 +188,7 @@ def to_points(coverage: DataFrame) -> DataFrame:
 
 
 def rejected_points(source: DataFrame) -> DataFrame:
-    """Rows of a text coverage source that the point export skips, with the first failing check.
+    """Rows of a coverage source that the point export skips, with the first failing check.
 
     Checks in order: street id, availability flag, coordinates.  A missing
     coordinate (null, empty or ``None``) keeps a row off the map without a report,

@@ -39,7 +39,7 @@ def mappable_points(points: DataFrame) -> DataFrame:
     return points.filter(is_drawable(F.col("latitude")) & is_drawable(F.col("longitude")))
 
 
-def merge_sites(points: DataFrame, head_columns=None) -> DataFrame:
+def merge_sites(points: DataFrame, head_columns=None, order_by: tuple[str, ...] = ("seq",)) -> DataFrame:
     """One row per exact (latitude, longitude) of the mappable points.
 
     Two aggregations, both with map-side partial aggregation: first per
@@ -49,17 +49,18 @@ def merge_sites(points: DataFrame, head_columns=None) -> DataFrame:
     that reaches the final step is bounded by the number of providers.
 
     ``head_columns`` limits the point columns carried from the heading point
-    (``seq`` is always carried); reports that need few columns pass them so
-    the scan reads only those.
+    (those of ``order_by`` are always carried); reports that need few columns
+    pass them so the scan reads only those.  ``order_by`` names the columns
+    that tell which point was seen first.
     """
-    wanted = POINT_COLUMNS if head_columns is None else ("seq", *head_columns)
-    head_fields = [c for c in POINT_COLUMNS if c in wanted and c not in ("latitude", "longitude")]
+    wanted = POINT_COLUMNS if head_columns is None else head_columns
+    head_fields = [*order_by, *[c for c in POINT_COLUMNS if c in wanted and c not in ("latitude", "longitude", *order_by)]]
     per_provider = (mappable_points(points)
                     .groupBy("latitude", "longitude", "provider")
                     .agg(F.min(F.struct(*head_fields)).alias("head")))
     per_site = (per_provider.groupBy("latitude", "longitude")
                 .agg(F.min("head").alias("head"),
-                     F.collect_list(F.struct(F.col("head.seq").alias("first_seq"),
+                     F.collect_list(F.struct(*[F.col("head")[c].alias(c) for c in order_by],
                                              F.col("provider"))).alias("firsts")))
     return per_site.select(
         "latitude", "longitude",

@@ -10,6 +10,7 @@ from geocover.functions.geo import EARTH_RADIUS_M, coordinate_cell as cell
 from geocover.operators import coverage as ops
 from geocover.operators.nearby import pairs_within
 from geocover.plans import addresses, geocoding
+from geocover.session import stored
 from geocover.sources.tables import read_table
 
 
@@ -76,17 +77,19 @@ def provider_overlap(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Rows per stage of the combine job, as one small table."""
-    provider, partner = sources(spark, tables)
-    combined = ops.combine_providers([provider, partner], has_rows=sources_have_rows(spark, tables))
-    stages = [("provider", provider), ("partner", partner), ("combined", combined),
-              ("exported", ops.to_points(combined)), ("rejected", ops.rejected_points(partner))]
-    counts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
-        F.lit(name).alias("stage"), "row_count") for name, df in stages]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    """Rows per stage of the combine job, as one small table.
+
+    The sources are joined and parsed once, into a stored table that all counts read.
+    """
+    union = stored(ops.union_providers([ops.tag_provider(s) for s in sources(spark, tables)]))
+    combined = ops.combine_union(union, sources_have_rows(spark, tables))
+    rejected = ops.rejected_points(read_table(spark, tables, "partner_coverage"))
+    counts = [union.agg(F.count_if(F.col("source_rank") == 1).alias("provider"), F.count_if(F.col("source_rank") == 2).alias("partner")),
+              combined.agg(F.count(F.lit(1)).alias("combined"), F.count_if(ops.is_exportable()).alias("exported")),
+              rejected.agg(F.count(F.lit(1)).alias("rejected"))]
+    parts = [c.select(F.explode(F.create_map(*[x for name in c.columns for x in (F.lit(name), F.col(name))])).alias("stage", "row_count"))
+             for c in counts]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 # ---------------------------------------------------------------------------
@@ -175,19 +178,19 @@ UNION ALL
 SELECT * FROM u WHERE (SELECT n FROM k) = 1
 """
 
-TO_POINTS_SQL = f"""
-SELECT source_rank, seq, {_trunc('street_id', 'BIGINT')} AS streetId, coalesce(street_name, '') AS streetName,
+POINT_FIELDS_SQL = f"""source_rank, seq, {_trunc('street_id', 'BIGINT')} AS streetId, coalesce(street_name, '') AS streetName,
        coalesce(sub_house, '') AS subHouse,
        CAST(CASE WHEN {_missing('is_available')} THEN 0 ELSE {_trunc('is_available', 'INTEGER')} END AS INTEGER)
          AS isAvailable,
        coalesce(full_address, '') AS fullAddress,
        CASE WHEN gis_full_name IS NULL OR gis_full_name = 'None' THEN '' ELSE gis_full_name END AS gisFullName,
-       coalesce(provider, '') AS provider, {_house('house')} AS house, latitude, longitude
-FROM ({COMBINE_PROVIDERS_SQL})
-WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+       coalesce(provider, '') AS provider, {_house('house')} AS house, latitude, longitude"""
+
+EXPORTABLE_SQL = f"""latitude IS NOT NULL AND longitude IS NOT NULL
   AND ({_missing('street_id')} OR {_trunc('street_id', 'BIGINT')} IS NOT NULL)
-  AND ({_missing('is_available')} OR {_trunc('is_available', 'INTEGER')} IS NOT NULL)
-"""
+  AND ({_missing('is_available')} OR {_trunc('is_available', 'INTEGER')} IS NOT NULL)"""
+
+TO_POINTS_SQL = f"SELECT {POINT_FIELDS_SQL} FROM ({COMBINE_PROVIDERS_SQL}) WHERE {EXPORTABLE_SQL}"
 
 REJECTED_POINTS_SQL = f"""
 SELECT seq, reason FROM (

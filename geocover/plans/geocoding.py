@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from geocover.operators import geocoding as ops
 from geocover.operators.coverage import CITY_CENTRE
 from geocover.plans import addresses
+from geocover.sources.snapshots import newest_rows
 from geocover.sources.tables import read_table
 
 # Name given to the provider whose catalog is geocoded.
@@ -47,6 +48,25 @@ def provider_coverage(spark: SparkSession, tables: str, provider: str = PROVIDER
         *COVERAGE_COLUMNS)
 
 
+def latest_snapshot(spark: SparkSession, tables: str) -> DataFrame:
+    """The rows that each city's stopped geocoding run had finished, from its newest snapshot file."""
+    return newest_rows(read_table(spark, tables, "coverage_snapshots"))
+
+
+def finished_coverage(spark: SparkSession, tables: str, provider: str = PROVIDER) -> DataFrame:
+    """The coverage that a stopped run would have reached: its stored rows, and the addresses they lack.
+
+    Stored rows stay as they are, misses included (``origin`` is ``stored``).  Only addresses that equal none of
+    theirs are joined with the geocodes (``new``), so what was done once is not done again.
+    """
+    stored = latest_snapshot(spark, tables).select(F.lit("stored").alias("origin"), F.lit(None).cast("bigint").alias("street_seq"), "*")
+    done = stored.select("full_address").where("full_address is not null").distinct()
+    missing = addresses.formatted_addresses(spark, tables).join(done, "full_address", "left_anti")
+    lookup = ops.geocode_lookup(decisions(spark, tables), only_found=False)
+    new = ops.geocode_addresses(missing, lookup, provider).select(F.lit("new").alias("origin"), "*")
+    return stored.select("origin", *COVERAGE_COLUMNS).unionByName(new.select("origin", *COVERAGE_COLUMNS))
+
+
 def geocode_addresses(spark: SparkSession, tables: str) -> DataFrame:
     return provider_coverage(spark, tables).select(
         "seq", "street_seq", "full_address", "latitude", "longitude", "gis_full_name", "provider")
@@ -218,3 +238,18 @@ SELECT date_trunc('hour', requested_at) AS hour, count(*) AS attempts,
        count(*) FILTER (WHERE status = 429) / count(*) AS share
 FROM s GROUP BY 1
 """
+
+
+LATEST_SNAPSHOT_SQL = r"""
+WITH numbered AS (SELECT *, TRY_CAST(nullif(regexp_extract(file_name, '_([0-9]+)\.[A-Za-z]+$', 1), '') AS HUGEINT) AS n FROM coverage_snapshots)
+SELECT * EXCLUDE (n) FROM numbered WHERE n IS NOT NULL
+QUALIFY (n, file_name) = max((n, file_name)) OVER (PARTITION BY city_id)
+"""
+
+FINISH_FROM_SNAPSHOT_SQL = f"""
+WITH stored AS ({LATEST_SNAPSHOT_SQL})
+SELECT 'stored' AS origin, seq, CAST(NULL AS BIGINT) AS street_seq, {', '.join(COVERAGE_COLUMNS[2:])} FROM stored
+UNION ALL
+SELECT 'new', {', '.join(COVERAGE_COLUMNS)} FROM ({PROVIDER_COVERAGE_SQL}) c
+WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.full_address = c.full_address)
+"""

@@ -59,10 +59,13 @@ def geocode_locations(spark: SparkSession, tables: str) -> DataFrame:
     return ops.geocode_locations(locations(spark, tables), points).select("id", "full_address", "coordX", "coordY")
 
 
-def located_hierarchy(spark: SparkSession, tables: str) -> DataFrame:
-    """The location table with coordinates: the whole hierarchy job's result."""
+def located_hierarchy(spark: SparkSession, tables: str, places: DataFrame | None = None) -> DataFrame:
+    """The location table with coordinates: the whole hierarchy job's result.
+
+    ``places`` are the result of ``locations`` where it is stored already.
+    """
     points = ops.place_points(read_table(spark, tables, "node_geocodes"))
-    return ops.geocode_locations(build_locations(spark, tables), points).select(
+    return ops.geocode_locations(build_locations(spark, tables) if places is None else places, points).select(
         "id", "parent_id", "type", "name", "original_id", "full_address", "coordX", "coordY")
 
 
@@ -71,7 +74,12 @@ def resolve_paths(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def hierarchy_listing(spark: SparkSession, tables: str) -> DataFrame:
-    return locations(spark, tables).select(
+    return path_listing(locations(spark, tables))
+
+
+def path_listing(places: DataFrame) -> DataFrame:
+    """Every location with its breadcrumb path."""
+    return places.select(
         "id", "original_id", "name", ops.ancestor_path(F.col("name_path"), " > ").alias("path"), "type",
         "parent_id")
 

@@ -17,15 +17,14 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from geocover.operators import coverage as cov_ops
 from geocover.operators import geocoding as geo_ops
 from geocover.operators import hierarchy as hier_ops
 from geocover.plans import addresses, geocoding, hierarchy
-from geocover.session import scratch_path
+from geocover.session import scratch_path, stored
 from geocover.sources import ingest
-from geocover.sources.files import write_table_csv, write_table_json
+from geocover.sources.files import write_counted, write_table_csv, write_table_json
 from geocover.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -35,14 +34,14 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return (out_dir or scratch_path(spark, name)).rstrip("/")
 
 
-def _counts(spark: SparkSession, stages: list[tuple[str, DataFrame]]) -> DataFrame:
-    parts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(F.lit(name).alias("stage"),
-                                                                                  "row_count")
-             for name, df in stages]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def _store(spark: SparkSession, df: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Write a table and read it back, with its number of rows as counted while writing."""
+    rows = write_counted(df, path)
+    return spark.read.parquet(path), rows
+
+
+def _counts(spark: SparkSession, stages: dict[str, int]) -> DataFrame:
+    return spark.createDataFrame(list(stages.items()), "stage string, row_count bigint")
 
 
 def geocode_provider_coverage(spark: SparkSession, tables: str, out_dir: str | None = None,
@@ -57,20 +56,32 @@ def geocode_provider_coverage(spark: SparkSession, tables: str, out_dir: str | N
     houses = read_table(spark, tables, "house_catalog")
     streets = read_table(spark, tables, "street_catalog")
     responses = read_table(spark, tables, "geocode_responses")
-    prepared = addresses.prepare_addresses(spark, tables)
     formatted = addresses.formatted_addresses(spark, tables)
     lookup = geo_ops.geocode_lookup(geo_ops.decide_requests(responses), only_found=False)
     coverage = geo_ops.geocode_addresses(formatted, lookup, provider).select(*geocoding.COVERAGE_COLUMNS)
-    coverage.write.parquet(f"{out}/coverage.parquet")
-    written = spark.read.parquet(f"{out}/coverage.parquet")
+    written, rows = _store(spark, coverage, f"{out}/coverage.parquet")
     write_table_csv(written, f"{out}/coverage.csv", order_by=["seq", "street_seq"])
-    write_table_json(_counts(spark, [("houses", houses), ("streets", streets), ("prepared", prepared),
-                                     ("written", written)]), f"{out}/report/stage_counts.json")
+    # Each prepared address is written once, since a request has one geocode at most.
+    write_table_json(_counts(spark, {"houses": houses.count(), "streets": streets.count(), "prepared": rows, "written": rows}),
+                     f"{out}/report/stage_counts.json")
     write_table_json(geo_ops.geocode_yield(written), f"{out}/report/geocode_yield.json")
     log.info("provider coverage written to %s", out)
     return written
 
 
+def finish_from_snapshot(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Finish a stopped geocoding run from its newest snapshots and write the full coverage.
+
+    Writes ``coverage.parquet`` and ``coverage.csv`` and reports how many of all rows have a latitude.
+    """
+    out = _out(spark, out_dir, "finished-coverage")
+    geocoding.finished_coverage(spark, tables).write.parquet(f"{out}/coverage.parquet")
+    written = spark.read.parquet(f"{out}/coverage.parquet")
+    write_table_csv(written, f"{out}/coverage.csv")
+    write_table_json(geo_ops.geocode_yield(written), f"{out}/report/geocode_yield.json")
+    return written
+
+
 def combine_coverage_export(spark: SparkSession, tables: str, out_dir: str | None = None,
                             in_order: bool = False) -> DataFrame:
     """Merge the provider's and the partner's coverage, de-duplicate by cell and export map points.
@@ -84,22 +95,16 @@ def combine_coverage_export(spark: SparkSession, tables: str, out_dir: str | Non
     """
     out = _out(spark, out_dir, "combined-coverage")
     order = ["source_rank", "seq"] if in_order else None
-    geocoding.provider_coverage(spark, tables).write.parquet(f"{out}/provider.parquet")
-    provider = spark.read.parquet(f"{out}/provider.parquet")
+    provider, n_provider = _store(spark, geocoding.provider_coverage(spark, tables), f"{out}/provider.parquet")
     partner = read_table(spark, tables, "partner_coverage")
-    combined = cov_ops.combine_providers([provider, partner])
-    combined.write.parquet(f"{out}/combined.parquet")
-    combined = spark.read.parquet(f"{out}/combined.parquet")
+    combined, n_combined = _store(spark, cov_ops.combine_providers([provider, partner]), f"{out}/combined.parquet")
     write_table_csv(combined, f"{out}/combined.csv", order_by=order)
-    points = cov_ops.to_points(combined)
-    points.write.parquet(f"{out}/points.parquet")
-    points = spark.read.parquet(f"{out}/points.parquet")
+    points, n_points = _store(spark, cov_ops.to_points(combined), f"{out}/points.parquet")
     write_table_json(points.drop("source_rank", "seq"), f"{out}/points.json", order_by=order)
     rejected = cov_ops.rejected_points(partner)
     write_table_json(rejected, f"{out}/report/rejected_points.json", order_by="seq")
-    write_table_json(_counts(spark, [("provider", provider), ("partner", partner), ("combined", combined),
-                                     ("exported", points), ("rejected", rejected)]),
-                     f"{out}/report/stage_counts.json")
+    write_table_json(_counts(spark, {"provider": n_provider, "partner": partner.count(), "combined": n_combined,
+                                     "exported": n_points, "rejected": rejected.count()}), f"{out}/report/stage_counts.json")
     log.info("combined coverage and points written to %s", out)
     return points
 
@@ -111,12 +116,13 @@ def build_location_hierarchy(spark: SparkSession, tables: str, out_dir: str | No
     listing as CSV.
     """
     out = _out(spark, out_dir, "location-hierarchy")
-    located = hierarchy.located_hierarchy(spark, tables)
+    places = stored(hierarchy.locations(spark, tables))
+    located = hierarchy.located_hierarchy(spark, tables, places)
     located.write.parquet(f"{out}/locations.parquet")
     located = spark.read.parquet(f"{out}/locations.parquet")
     write_table_json(located, f"{out}/locations.json", order_by="id")
     write_table_csv(located, f"{out}/locations.csv", order_by="id")
-    write_table_csv(hierarchy.hierarchy_listing(spark, tables), f"{out}/paths.csv", order_by="id")
+    write_table_csv(hierarchy.path_listing(places), f"{out}/paths.csv", order_by="id")
     return located
 
 
@@ -133,15 +139,15 @@ def export_location_tree(spark: SparkSession, tables: str, out_dir: str | None =
     return tree
 
 
-def collect_provider_catalog(spark: SparkSession, responses: DataFrame, city_id: int | str,
-                             out_dir: str | None = None) -> DataFrame:
-    """Collect the city's streets, then every listed street's houses, from stored service responses.
+def collect_provider_catalog(spark: SparkSession, tables: str, out_dir: str | None = None, city_id: int | None = None) -> DataFrame:
+    """Collect the streets of one city or of all, then every listed street's houses, from stored service responses.
 
     Writes ``streets`` and ``houses`` as Parquet and CSV (all rows, even when
     the last street has no houses) and the house requests still missing to
     ``report/pending_house_requests.json``.  Returns the houses table.
     """
     out = _out(spark, out_dir, "provider-catalog")
+    responses = read_table(spark, tables, "provider_pages")
     streets = ingest.ingest_streets(responses, city_id)
     streets.write.parquet(f"{out}/streets.parquet")
     streets = spark.read.parquet(f"{out}/streets.parquet")

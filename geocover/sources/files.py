@@ -6,11 +6,13 @@ exist yet, so a job cannot remove data it did not create.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from geocover.sources.tables import MissingInputError
+from geocover.sources.tables import MissingInputError, require_columns
 
 # Cell texts read as missing from CSV files (the markers common CSV writers and readers use).
 MISSING_MARKERS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
@@ -53,6 +55,33 @@ def write_table_json(df: DataFrame, path: str, order_by=None) -> str:
     return path
 
 
+def write_counted(df: DataFrame, path: str) -> int:
+    """Write a Parquet table and return its number of rows, counted while writing.
+
+    The count sits on top of the plan, where a task that runs again after a lost executor counts once.
+    """
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return seen.get["rows"]
+
+
+def open_table(spark: SparkSession, path: str, columns=()) -> DataFrame:
+    """A table file or folder named ``*.csv`` or ``*.parquet``, with every value as it stands there.
+
+    CSV files need a header; their columns are text, and empty cells are null.  A table that cannot be opened
+    or lacks one of ``columns`` raises ``MissingInputError``.
+    """
+    kind = path.rstrip("/").rsplit(".", 1)[-1].lower()
+    if kind not in ("csv", "parquet"):
+        raise MissingInputError(f"{path} is neither a CSV nor a Parquet table")
+    reader = spark.read.options(header="true", escape='"', multiLine="true") if kind == "csv" else spark.read
+    try:
+        table = reader.format(kind).load(path)
+    except (PySparkException, Py4JJavaError) as problem:  # a broken file footer comes as the latter
+        raise MissingInputError(f"cannot read {path}: {str(problem).splitlines()[0]}") from problem
+    return require_columns(table, columns, path)
+
+
 def read_table_csv(spark: SparkSession, path: str, columns, required: bool = True,
                    multi_line: bool = True) -> DataFrame:
     """Read a header CSV as text columns, selected by header name.

@@ -46,3 +46,17 @@ def latest_snapshot(spark: SparkSession, folder: str, pattern: str = "*_*.csv",
     roots = [r.root for r in files.filter(F.col("snapshot") == newest).select("root").distinct().collect()]
     rows = spark.read.option("header", "true").option("escape", '"').option("multiLine", "true").csv(roots)
     return rows.select(F.lit(newest).cast("bigint").alias("snapshot"), *rows.columns)
+
+
+def newest_rows(snapshots: DataFrame, per: str = "city_id", file_name: str = "file_name", number: str = SNAPSHOT_NUMBER) -> DataFrame:
+    """Rows of each city's newest snapshot, from a table that holds the rows of all snapshot files.
+
+    The newest file is the one with the highest number in its name, compared as a number; of several with the
+    same number, the last name counts.  Files without a number, such as copies and backups, are no snapshots.
+    The table is read twice, first only for its file names.
+    """
+    place = F.struct(F.regexp_extract(file_name, number, 1).try_cast("decimal(38,0)").alias("number"), F.col(file_name).alias("name"))
+    named = snapshots.select(F.col(per).alias("_per"), place.alias("_place")).where("_place.number is not null")
+    newest = named.groupBy("_per").agg(F.max("_place").alias("_newest"))
+    same = F.col(per).eqNullSafe(F.col("_per")) & (F.col(file_name) == F.col("_newest.name"))
+    return snapshots.join(newest, same, "left_semi")

@@ -18,6 +18,9 @@ REQUIRED_COLUMNS = {
                    "provider", "house", "latitude", "longitude"),
     "catalog_pages": ("request_key", "level", "parent_id", "status", "body", "fetched_at"),
     "node_geocodes": ("request_key", "status", "body", "fetched_at"),
+    "provider_pages": ("request_key", "status", "body", "fetched_at"),
+    "coverage_snapshots": ("seq", "city_id", "file_name", "street_id", "street_name", "house", "sub_house", "is_available",
+                           "full_address", "latitude", "longitude", "gis_full_name", "provider"),
 }
 
 

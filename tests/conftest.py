@@ -6,7 +6,7 @@ import pytest
 from geocover.session import build_session
 
 PROJECT_TABLES = ("street_catalog", "house_catalog", "geocode_responses", "partner_coverage", "map_points",
-                  "catalog_pages", "node_geocodes")
+                  "catalog_pages", "node_geocodes", "provider_pages", "coverage_snapshots")
 
 
 def data_root() -> str:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from geocover.plans import geocoding
+from geocover.plans import geocoding, jobs
 from tests.conftest import tables_dir
 from tests.oracle import assert_same
 
@@ -19,6 +19,8 @@ CASES = [
     (geocoding.resume_geocoding, geocoding.RESUME_GEOCODING_SQL),
     (geocoding.geocode_yield, geocoding.GEOCODE_YIELD_SQL),
     (geocoding.geocode_outcomes, geocoding.GEOCODE_OUTCOMES_SQL),
+    (geocoding.latest_snapshot, geocoding.LATEST_SNAPSHOT_SQL),
+    (jobs.finish_from_snapshot, geocoding.FINISH_FROM_SNAPSHOT_SQL),
     (geocoding.throttle_by_hour, geocoding.THROTTLE_BY_HOUR_SQL),
 ]
 
