@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 
 from geocover.plans import jobs, publish
 from geocover.session import DEFAULT_CONF, scratch_path
-from geocover.streaming import incremental
+from geocover.streaming import incremental, late_answers
 
 JOBS = {
     "provider-catalog": jobs.collect_provider_catalog,
@@ -30,6 +30,7 @@ JOBS = {
     "hierarchy": jobs.build_location_hierarchy,
     "tree": jobs.export_location_tree,
     "incremental": incremental.geocode_incrementally,
+    "late-answers": late_answers.geocode_late_answers,
 }
 
 

@@ -21,7 +21,17 @@ from geocover.operators import addresses as addr_ops
 from geocover.operators import geocoding as geo_ops
 from geocover.plans.geocoding import COVERAGE_COLUMNS, PROVIDER
 from geocover.session import scratch_path
-from geocover.sources.tables import read_table, require_columns, table_path
+from geocover.sources.tables import REQUIRED_COLUMNS, read_table, require_columns, table_path
+
+
+def table_stream(spark: SparkSession, path: str, columns, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stored table, one file or a folder of part files, as a stream of its files."""
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    # The table is named by a one-alternative glob, so the stream lists it within its parent folder either way.
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    return require_columns(reader.parquet(f"{folder}/{{{name}}}"), columns, f"stream of {name}")
 
 
 def start_incremental_geocoding(spark: SparkSession, houses_path: str, streets: DataFrame, responses: DataFrame,
@@ -37,16 +47,7 @@ def start_incremental_geocoding(spark: SparkSession, houses_path: str, streets:
     """
     out_dir = out_dir.rstrip("/")
     checkpoint = checkpoint or f"{out_dir}/_checkpoint"
-    schema = spark.read.parquet(houses_path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    # The table (one file or a folder of part files) is named by a one-alternative glob, so the
-    # stream lists it within its parent folder either way.
-    folder, name = houses_path.rstrip("/").rsplit("/", 1)
-    source = f"{folder}/{{{name}}}"
-    houses = require_columns(reader.parquet(source), ("seq", "street_id", "house", "building", "avail_status"),
-                             "house stream")
+    houses = table_stream(spark, houses_path, REQUIRED_COLUMNS["house_catalog"], max_files_per_trigger)
     lookup_path = f"{out_dir}/lookup-{uuid.uuid4().hex[:12]}"
     geo_ops.geocode_lookup(geo_ops.decide_requests(responses), only_found=False).write.parquet(lookup_path)
     lookup = spark.read.parquet(lookup_path)
