@@ -5,7 +5,9 @@ D = (1 - s) / (1 + s) * (a + b) n-grams are in one of them alone.  The sketch de
 D blocks by hash and XORs the bits of each block's n-grams, so every n-gram in one set alone changes one block:
 the number of blocks that differ never exceeds the symmetric difference.  By the pigeonhole principle two
 similar documents then agree in some blocks, and those are the join keys.  The number of blocks depends on the
-size, so sizes are banded such that similar documents share a band; candidates are verified on their texts.
+size, so sizes are banded such that similar documents share a band.  Of the candidates, those whose whole sketches,
+with a bit for each block of a fraction of an n-gram, have too great a Hamming distance go; the others are verified
+on their texts.  Documents with equal sets are compared once.
 
 Documents that share a key form a group.  A small group is compared in pairs.  In a large one every document is
 compared with one pivot; two that the pivot does not connect can only link if they share many n-grams in which
@@ -30,6 +32,8 @@ from geocover.llm.packing import pack, shard_of, unpack
 from geocover.session import checkpoint_root
 
 SMALL_GROUP = 4
+PART_BYTES = 2 << 20
+SHARD_BYTES = 8 << 20  # of text for each group of keys, which take about as much space
 
 
 def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -78,25 +82,45 @@ class Bands:
         return np.concatenate(out)
 
 
+def parity_sketch(grams: np.ndarray) -> bytes:
+    """The parity of the number of n-grams in each of two to four times as many cells as there are n-grams."""
+    cells = max(64, 2 << (len(grams) - 1).bit_length())
+    odd = np.bincount((grams & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def sketch_distance(left: bytes, right: bytes) -> int:
+    """Cells that differ between two sketches, at most the number of n-grams in one set alone; the longer one is folded."""
+    a, b = (np.frombuffer(x, np.uint8) for x in sorted((left, right), key=len))
+    while len(b) > len(a):
+        b = b[:len(b) // 2] ^ b[len(b) // 2:]
+    return int(np.bitwise_count(a ^ b).sum())
+
+
 def describe_sets(docs: DataFrame, n: int) -> DataFrame:
-    """(id, n_shingles, set_id) per row of ``docs`` (id, text); equal sets have equal set ids, empty ones null."""
+    """(id, n_shingles, set_id, sketch) per row of ``docs`` (id, text); equal sets have equal set ids, empty ones null."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [(len(s), set_hash(s) if len(s) else None) for part in small_parts(batch.column("text")) for s in shingle_sets(part, n)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([s[0] for s in sets], pa.int64()),
-                                              pa.array([s[1] for s in sets], pa.int64())], ["id", "n_shingles", "set_id"])
+            sets = [(len(s), set_hash(s), parity_sketch(s)) if len(s) else (0, None, None)
+                    for part in small_parts(batch.column("text"), PART_BYTES) for s in shingle_sets(part, n)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), *[pa.array([s[k] for s in sets], kind) for k, kind in enumerate([pa.int64(), pa.int64(), pa.binary()])]],
+                ["id", "n_shingles", "set_id", "sketch"])
+
+    return docs.select("id", "text").mapInArrow(describe, "id bigint, n_shingles bigint, set_id bigint, sketch binary")
 
-    return docs.select("id", "text").mapInArrow(describe, "id bigint, n_shingles bigint, set_id bigint")
 
+def candidate_pairs(docs: DataFrame, n: int, percent: int, shards: int) -> DataFrame:
+    """(a, b, wide): ids that agree in a sketch block; ``wide`` if their group was compared with a pivot only.
 
-def candidate_pairs(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """(a, b, wide): ids that agree in a sketch block; ``wide`` if their group was compared with a pivot only."""
-    shards, bands = shuffle_partitions(docs), Bands(percent)
+    Keys are dealt out to ``shards`` groups, each of which fits into one task.
+    """
+    bands = Bands(percent)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for part in small_parts(batch.column("text")):
+            for part in small_parts(batch.column("text"), PART_BYTES):
                 ids, done = batch.column("id").slice(done, len(part)).to_numpy(zero_copy_only=False), done + len(part)
                 keys = [bands.keys(s) for s in shingle_sets(part, n)]
                 owner = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
@@ -149,31 +173,52 @@ def group_pairs(keys: np.ndarray, ids: np.ndarray) -> pa.Table:
     return pa.table({"a": a[keep], "b": b[keep], "wide": flag[keep]})
 
 
-def compare(n: int, percent: int):
-    """A column function of two texts: whether they link, and where ``wide`` asks for it how the second one differs.
+def _reach(percent: int) -> float:
+    """Two documents whose differing n-grams exceed this share of both sizes together cannot both link to a third."""
+    return (100 - percent) / (100 + percent) * (1 + 100 / percent)
+
+
+def may_be_near(percent: int):
+    """A column function of two sketches and set sizes: false where a document cannot link to both of them."""
+    most = _reach(percent)
+
+    @F.arrow_udf("boolean")
+    def near(left: pa.Array, right: pa.Array, sizes: pa.Array) -> pa.Array:
+        return pa.array([sketch_distance(a, b) <= most * n for a, b, n in zip(left.to_pylist(), right.to_pylist(), sizes.to_pylist())], pa.bool_())
+
+    return near
+
 
-    ``apart`` has the n-grams in one text alone, unless the texts are so far apart that nothing can link to both;
-    ``own`` has all n-grams of a second text that does not link.
+def compare(n: int, percent: int):
+    """A column function of two texts: whether they link, the second one's size, and where ``wide`` asks for it
+    the n-grams in one text alone, unless the texts are so far apart that nothing can link to both.
     """
-    far = (100 - percent) / (100 + percent) * (1 + 100 / percent)
+    far = _reach(percent)
 
-    @F.arrow_udf("struct<linked:boolean,size:int,apart:array<bigint>,own:array<bigint>>")
+    @F.arrow_udf("struct<linked:boolean,size:int,apart:array<bigint>>")
     def compared(left: pa.Array, right: pa.Array, wide: pa.Array) -> pa.Array:
-        linked, size, apart, own = [], [], [], []
+        linked, size, apart = [], [], []
         for a, b, more in zip(shingle_sets(left, n), shingle_sets(right, n), wide.to_pylist()):
             differ = np.setxor1d(a, b, assume_unique=True)
             union = (len(a) + len(b) + len(differ)) // 2
             linked.append(100 * (union - len(differ)) >= percent * union)
             size.append(len(b))
             apart.append(differ.astype(np.int64) if more and len(differ) <= far * (len(a) + len(b)) else None)
-            own.append(b.astype(np.int64) if more and not linked[-1] else None)
-        grams = pa.list_(pa.int64())
-        return pa.StructArray.from_arrays([pa.array(linked, pa.bool_()), pa.array(size, pa.int32()), pa.array(apart, grams), pa.array(own, grams)],
-                                          ["linked", "size", "apart", "own"])
+        return pa.StructArray.from_arrays([pa.array(linked, pa.bool_()), pa.array(size, pa.int32()), pa.array(apart, pa.list_(pa.int64()))],
+                                          ["linked", "size", "apart"])
 
     return compared
 
 
+def own_grams(n: int):
+    """A column function: the distinct n-gram hashes of a text."""
+    @F.arrow_udf("array<bigint>")
+    def grams(texts: pa.Array) -> pa.Array:
+        return pa.array([s.astype(np.int64) for part in small_parts(texts, PART_BYTES) for s in shingle_sets(part, n)], pa.list_(pa.int64()))
+
+    return grams
+
+
 def _sharing(compared: DataFrame, grams: str, least_of_smaller: Column, least_of_larger: Column, least: Column) -> DataFrame:
     """(a, b): documents of different components that share a rare n-gram of column ``grams`` and a pivot.
 
@@ -196,9 +241,11 @@ def _sharing(compared: DataFrame, grams: str, least_of_smaller: Column, least_of
     return pairs.select(F.least("s.b", "l.b").alias("a"), F.greatest("s.b", "l.b").alias("b"))
 
 
-def missed_by_pivots(compared: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+def missed_by_pivots(compared: DataFrame, alone: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """(a, b): pairs that may link though they were only compared with a pivot, from different components.
 
+    ``alone`` has the documents (b) that a pivot does not link to, with all their n-grams (own), once each.
+
     With D as above, two documents near their pivot that link differ from each other in D n-grams at most, so
     they share most of those in which each differs from the pivot.  If one is far from it, the pivot links
     neither, and they share most of their own n-grams.
@@ -206,33 +253,54 @@ def missed_by_pivots(compared: DataFrame, components: DataFrame, percent: int) -
     apart = (100 - percent) / (100 + percent)
     most = F.col("size") * (apart * (1 + 100 / percent))
     sizes = F.col("s.size") + F.col("l.size")
-    named = compared.join(components.withColumnRenamed("id", "b"), "b", "left").withColumn("component", F.coalesce("component", "b"))
-    near = _sharing(named.where("apart is not null"), "apart", F.greatest(F.col("n") - most / 2, F.col("n") * ((1 - apart) / 2)),
+
+    def named(rows: DataFrame) -> DataFrame:
+        return rows.join(components.withColumnRenamed("id", "b"), "b", "left").withColumn("component", F.coalesce("component", "b"))
+
+    near = _sharing(named(compared.where("apart is not null")), "apart", F.greatest(F.col("n") - most / 2, F.col("n") * ((1 - apart) / 2)),
                     F.col("n") - most, (F.col("s.n") + F.col("l.n") - apart * sizes) / 2)
-    far = _sharing(named.where("own is not null"), "own", F.col("n") * (1 - apart), F.col("n") * (percent / 100),
+    far = _sharing(named(alone.select(F.lit(0).alias("a"), "b", F.size("own").alias("size"), "own")), "own", F.col("n") * (1 - apart), F.col("n") * (percent / 100),
                    (1 - apart) / 2 * sizes)
     return near.union(far).distinct()
 
 
-def similar_sets(docs: DataFrame, owner_of: DataFrame, n: int, percent: int) -> DataFrame:
-    """(id, component) for the owners that links between different sets connect; ``owner_of`` has id and owner."""
+def similar_sets(docs: DataFrame, sets: DataFrame, owner_of: DataFrame, n: int, percent: int) -> DataFrame:
+    """(id, component) for the owners that links between different sets connect.
+
+    ``sets`` comes from ``describe_sets``; ``owner_of`` has the smallest id (owner) with the same set for each id.
+    """
+    def texts_of(needed: DataFrame) -> DataFrame:
+        return docs.select("id", "text").join(small_side(needed.distinct().checkpoint()), "id")
+
+    def ends(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
+
     def verify(pairs: DataFrame) -> DataFrame:
-        needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        texts = docs.select("id", "text").join(small_side(needed), "id")
+        texts = texts_of(ends(pairs))
         both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("left")), "a")
                 .join(texts.select(F.col("id").alias("b"), F.col("text").alias("right")), "b"))
         return both.select("a", "b", compare(n, percent)("left", "right", "wide").alias("c")).select("a", "b", "c.*").checkpoint()
 
     lowest = owner_of.groupBy("id").agg(F.min("owner").alias("b"), F.max("owner").alias("a")).where("a <> b")
     links = lowest.join(owner_of, "id").select(F.col("owner").alias("a"), "b").where("a <> b")
-    # One pair of owners for all pairs of their copies.
+    # Copies of a set that another document owns bring nothing new.
+    copies = owner_of.groupBy("id").agg(F.max(F.col("id") == F.col("owner")).alias("owns")).where("not owns").select("id").checkpoint()
+    single = docs.join(small_side(copies), "id", "left_anti")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(shuffle_partitions(docs), math.ceil(size / SHARD_BYTES))
     left, right = (owner_of.select(F.col("id").alias(c), F.col("owner").alias(f"{c}_owner")) for c in "ab")
-    pairs = (candidate_pairs(docs, n, percent).join(left, "a").join(right, "b").where("a_owner <> b_owner")
+    pairs = (candidate_pairs(single, n, percent, shards).join(left, "a").join(right, "b").where("a_owner <> b_owner")
              .groupBy(F.col("a_owner").alias("a"), F.col("b_owner").alias("b")).agg(F.max("wide").alias("wide")).checkpoint())
-    compared = verify(pairs)
+
+    sketches = sets.where("set_id is not null").join(small_side(ends(pairs).distinct().checkpoint()), "id").select("id", "n_shingles", "sketch")
+    a, b = (sketches.select(F.col("id").alias(c), F.col("n_shingles").alias(f"{c}_size"), F.col("sketch").alias(f"{c}_sketch")) for c in "ab")
+    near = may_be_near(percent)("a_sketch", "b_sketch", F.col("a_size") + F.col("b_size"))
+    compared = verify(pairs.join(a, "a").join(b, "b").where(near).select("a", "b", "wide").distinct().checkpoint())
     links = links.union(compared.where("linked").select("a", "b"))
     components = connected_components(links)
-    missed = missed_by_pivots(compared, components, percent).withColumn("wide", F.lit(False)).checkpoint()
+    alone = pairs.where("wide").join(compared.where("linked").select("a", "b"), ["a", "b"], "left_anti").select(F.col("b").alias("id"))
+    alone = texts_of(alone).select(F.col("id").alias("b"), own_grams(n)("text").alias("own"))
+    missed = missed_by_pivots(compared, alone, components, percent).withColumn("wide", F.lit(False)).checkpoint()
     more = verify(missed).where("linked").select("a", "b")
     return components if more.isEmpty() else connected_components(links.union(more))
 
@@ -252,7 +320,7 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     known = sets.where("id is not null and set_id is not null")
     owners = known.groupBy("set_id").agg(F.min("id").alias("owner")).checkpoint()
     owner_of = known.join(owners, "set_id").select("id", "owner").distinct().checkpoint()
-    groups = similar_sets(texts, owner_of, n, percent)
+    groups = similar_sets(texts, sets, owner_of, n, percent)
     groups = owner_of.join(groups, F.col("owner") == groups["id"], "left").groupBy(owner_of["id"]).agg(
         F.min(F.coalesce("component", "owner")).alias("component"))
     return sets.join(groups, "id", "left").select(
