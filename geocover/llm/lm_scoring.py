@@ -18,6 +18,9 @@ from geocover.llm.hashing import Words, gram_hashes, gram_starts, small_parts
 from geocover.llm.packing import pack, shard_of, squeeze, unpack, unsqueeze
 
 BACKOFF = 0.4
+CHUNK_BYTES = 6 << 20
+# N-grams are told apart by the upper 56 bits of their hash, which take a sixth less space than all 64.
+SPARE_BITS = np.uint64(8)
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = 3) -> DataFrame:
@@ -28,19 +31,21 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     like half an occurrence.  ``log_score`` sums the natural logarithms over the text.  Case of A-Z is ignored.
     Null and blank texts have no words, log_score 0 and a null mean.  Repeated rows are separate documents.
     """
-    chunks, parts, _ = in_chunks(docs, id_col, text_col)
+    chunks, parts, _ = in_chunks(docs, id_col, text_col, CHUNK_BYTES)
     shards = max(shuffle_partitions(docs), parts // 2)
     plain = chunks.select("chunk", "id", "text")
 
     def grams(words: Words) -> tuple[np.ndarray, list[np.ndarray]]:
         """All n-grams' hashes, shorter ones first, and for each length the word index where each one ends."""
         ends = [gram_starts(words.offsets, n) + n - 1 for n in range(1, order + 1)]
-        return np.concatenate([gram_hashes(words.hashes, n)[e - n + 1] for n, e in enumerate(ends, 1)]), ends
+        hashes = np.concatenate([gram_hashes(words.hashes, n)[e - n + 1] for n, e in enumerate(ends, 1)])
+        hashes >>= SPARE_BITS
+        return hashes, ends
 
     def count(key: tuple, table: pa.Table) -> pa.Table:
         words = Words(table.column("text"), lower=True)
         known, times = np.unique(grams(words)[0], return_counts=True)
-        at = np.searchsorted(shard_of(known, shards), np.arange(shards + 1, dtype=np.uint64))
+        at = np.searchsorted(shard_of(known << SPARE_BITS, shards), np.arange(shards + 1, dtype=np.uint64))
         some = np.flatnonzero(np.diff(at)).tolist()
         return pa.table({"shard": pa.array(some, pa.int32()), "chunk": pa.array([key[0].as_py()] * len(some), pa.int32()),
                          "grams": pa.array([pack(known[at[s]:at[s + 1]]) for s in some], pa.binary()),

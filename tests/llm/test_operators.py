@@ -136,3 +136,14 @@ def test_pipeline_keeps_other_texts_of_an_id(spark, workdir):
     spark.createDataFrame([(1, words(105, 20))], "item_id bigint, text string").write.parquet(f"{workdir}/benchmark.parquet")
     clean = drop_benchmark_leaks(spark, kept, workdir)
     assert sorted(map(tuple, clean.collect())) == [want[0], want[2], want[3]]
+
+
+def test_pipeline_stages_keep_input_columns_and_rows_without_id(spark, workdir):
+    rows = [(1, words(0, 40), "x"), (None, words(50, 40), "y"), (None, words(50, 40), "y"), (None, words(100, 40), "z"), (None, words(0, 40), "c")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, row_id string")
+    kept = keep_one_of_each_group(spark, docs, workdir)
+    assert {tuple(r) for r in kept.collect()} == {rows[0], rows[1], rows[3]} and kept.count() == 3
+    spark.createDataFrame([(1, words(105, 20))], "item_id bigint, text string").write.parquet(f"{workdir}/benchmark.parquet")
+    assert {tuple(r) for r in drop_benchmark_leaks(spark, kept, workdir).collect()} == {rows[0], rows[1]}
+    none = keep_one_of_each_group(spark, docs.limit(0), workdir)
+    assert none.columns == docs.columns and none.count() == 0
