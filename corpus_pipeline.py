@@ -23,22 +23,32 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return known.withColumn("lang", F.col("lang.lang"))
 
 
+def unused_name(docs: DataFrame, name: str = "row_id") -> str:
+    """A column name that the documents do not have."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates.
 
-    Of rows that agree in id and text one stays.  Rows that share an id but not the text are separate documents,
-    which come after all others in the order of ids.
+    Of rows that agree in id and text one stays.  Rows that share an id but not the text, or have none, are separate
+    documents, which come after all others in the order of ids.
     """
     checkpoint_root(spark)
+    row = unused_name(docs)
     repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
-    rows = docs.withColumn("row_id", F.col("doc_id").cast("bigint"))
-    if not repeated.isEmpty():
+    without = docs.where("doc_id is null")
+    rows = docs.withColumn(row, F.col("doc_id").cast("bigint"))
+    if not repeated.isEmpty() or not without.isEmpty():
         repeated = small_side(repeated)
         late = F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
-        shared = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).withColumn("row_id", late)
-        rows = rows.join(repeated, "doc_id", "left_anti").unionByName(shared)
-    others = link_near_duplicates(rows, "row_id").where("component_id <> row_id").select("row_id").distinct().checkpoint()
-    return rows.join(small_side(others), "row_id", "left_anti").select(docs.columns)
+        shared = docs.join(repeated, "doc_id", "left_semi").unionByName(without).dropDuplicates(["doc_id", "text"]).withColumn(row, late)
+        rows = rows.where("doc_id is not null").join(repeated, "doc_id", "left_anti").unionByName(shared)
+    others = link_near_duplicates(rows, row).where(F.col("component_id") != F.col(row)).select(row).distinct().checkpoint()
+    return rows.join(small_side(others), row, "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +61,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, but no other text that has the same id."""
     checkpoint_root(spark)
-    rows = docs.withColumn("row_id", F.xxhash64("doc_id", "text"))
-    leaks = find_leaks(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "row_id").select("row_id").distinct().checkpoint()
-    return rows.join(small_side(leaks), "row_id", "left_anti").select(docs.columns)
+    row = unused_name(docs)
+    rows = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    leaks = find_leaks(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), row).select(row).distinct().checkpoint()
+    return rows.join(small_side(leaks), row, "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
