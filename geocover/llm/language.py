@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from geocover.llm.hashing import Words, small_parts
 
 LONGEST_PIECE = 12
+PART_BYTES = 2 << 20  # of text scored at once
 LONGEST_RUN = 40  # longer words are scored as runs of this many bytes, to stay within floating-point range
 SCALE = 64.0  # multiplied in per byte and taken out again, for the same reason
 SMOOTHING = 0.1
@@ -151,7 +152,7 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in texts:
             lang, score = [], []
-            for part in small_parts(column):
+            for part in small_parts(column, PART_BYTES):
                 mean, count = model.text_scores(part)
                 logit = mean * np.minimum(count, EVIDENCE_WORDS)[:, None] + model.prior
                 chance = np.exp(logit - logit.max(axis=1, keepdims=True))
