@@ -14,10 +14,24 @@ from geocover.llm.substring_dedup import drop_repeated_passages
 from geocover.session import checkpoint_root, scratch_path
 
 LEAST_LANGUAGE_SCORE = 0.5
+BATCH_ROWS = 2000
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in smaller batches than the 10,000 rows that suit short values.
+
+    A batch lies in memory several times, inside and outside the JVM.  The setting stays for the session, since a
+    stage runs when its result is written.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    now = int(spark.conf.get(name))
+    if not 0 < now <= BATCH_ROWS:
+        spark.conf.set(name, str(BATCH_ROWS))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language and set ``lang`` to the recognised one."""
+    use_small_batches(spark)
     found = docs.withColumn("lang", language_of(F.col("text"), fit_languages(docs)))
     known = found.where((F.col("lang.lang") != UNKNOWN) & (F.col("lang.score") >= LEAST_LANGUAGE_SCORE))
     return known.withColumn("lang", F.col("lang.lang"))
@@ -37,6 +51,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Of rows that agree in id and text one stays.  Rows that share an id but not the text, or have none, are separate
     documents, which come after all others in the order of ids.
     """
+    use_small_batches(spark)
     checkpoint_root(spark)
     row = unused_name(docs)
     repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
@@ -53,6 +68,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; documents of which nothing is left go."""
+    use_small_batches(spark)
     cut = drop_repeated_passages(docs, keep_untouched=True).where("n_removed < n_words or n_words = 0")
     return cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("bigint")).otherwise(F.col("n_chars"))
                           ).select(docs.columns)
@@ -60,6 +76,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, but no other text that has the same id."""
+    use_small_batches(spark)
     checkpoint_root(spark)
     row = unused_name(docs)
     rows = docs.withColumn(row, F.xxhash64("doc_id", "text"))

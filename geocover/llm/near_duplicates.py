@@ -33,6 +33,7 @@ from geocover.session import checkpoint_root
 
 SMALL_GROUP = 4
 PART_BYTES = 2 << 20
+PAIRS_AT_ONCE = 256
 SHARD_BYTES = 8 << 20  # of text for each group of keys, which take about as much space
 
 
@@ -198,7 +199,9 @@ def compare(n: int, percent: int):
     @F.arrow_udf("struct<linked:boolean,size:int,apart:array<bigint>>")
     def compared(left: pa.Array, right: pa.Array, wide: pa.Array) -> pa.Array:
         linked, size, apart = [], [], []
-        for a, b, more in zip(shingle_sets(left, n), shingle_sets(right, n), wide.to_pylist()):
+        sets = (pair for at in range(0, len(left), PAIRS_AT_ONCE)
+                for pair in zip(*(shingle_sets(side.slice(at, PAIRS_AT_ONCE), n) for side in (left, right))))
+        for (a, b), more in zip(sets, wide.to_pylist()):
             differ = np.setxor1d(a, b, assume_unique=True)
             union = (len(a) + len(b) + len(differ)) // 2
             linked.append(100 * (union - len(differ)) >= percent * union)
