@@ -302,7 +302,7 @@ def similar_sets(docs: DataFrame, sets: DataFrame, owner_of: DataFrame, n: int,
     links = links.union(compared.where("linked").select("a", "b"))
     components = connected_components(links)
     alone = pairs.where("wide").join(compared.where("linked").select("a", "b"), ["a", "b"], "left_anti").select(F.col("b").alias("id"))
-    alone = texts_of(alone).select(F.col("id").alias("b"), own_grams(n)("text").alias("own"))
+    alone = texts_of(alone).select(F.col("id").alias("b"), own_grams(n)("text").alias("own")).checkpoint()
     missed = missed_by_pivots(compared, alone, components, percent).withColumn("wide", F.lit(False)).checkpoint()
     more = verify(missed).where("linked").select("a", "b")
     return components if more.isEmpty() else connected_components(links.union(more))
