@@ -5,9 +5,8 @@ D = (1 - s) / (1 + s) * (a + b) n-grams are in one of them alone.  The sketch de
 D blocks by hash and XORs the bits of each block's n-grams, so every n-gram in one set alone changes one block:
 the number of blocks that differ never exceeds the symmetric difference.  By the pigeonhole principle two
 similar documents then agree in some blocks, and those are the join keys.  The number of blocks depends on the
-size, so sizes are banded such that similar documents share a band.  Of the candidates, those whose whole sketches,
-with a bit for each block of a fraction of an n-gram, have too great a Hamming distance go; the others are verified
-on their texts.  Documents with equal sets are compared once.
+size, so sizes are banded such that similar documents share a band.  Candidates whose whole sketches, with more bits
+than n-grams, have too great a Hamming distance go; the others are verified on their texts.  Documents with equal sets are compared once.
 
 Documents that share a key form a group.  A small group is compared in pairs.  In a large one every document is
 compared with one pivot; two that the pivot does not connect can only link if they share many n-grams in which
