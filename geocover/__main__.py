@@ -25,7 +25,9 @@ JOBS = {
     "provider-catalog": jobs.collect_provider_catalog,
     "provider-coverage": jobs.geocode_provider_coverage,
     "finish-coverage": jobs.finish_from_snapshot,
+    "complete-coverage": jobs.estimate_missing_points,
     "publish": publish.publish_coverage_map,
+    "refresh": publish.refresh_coverage_map,
     "combine": jobs.combine_coverage_export,
     "hierarchy": jobs.build_location_hierarchy,
     "tree": jobs.export_location_tree,

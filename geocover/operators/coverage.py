@@ -242,3 +242,24 @@ def fallback_hits(coverage: DataFrame, point=CITY_CENTRE) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("located"), F.count_if(at_point(point)).alias("at_fallback"))
             .select("source_rank", "provider", F.col("located").cast("bigint"), F.col("at_fallback").cast("bigint"),
                     (F.col("at_fallback") / F.col("located")).alias("share")))
+
+
+def match_streets(coverage: DataFrame) -> DataFrame:
+    """Each street id of the second source with the first source's street that shares most building locations with it.
+
+    A location is an exact coordinate pair that both sources list, each for a single street; the geocoder's fallback
+    point, which many streets share, so links nothing.  On a tie the smallest street id wins.  Names play no part, and
+    repeated rows change nothing.  Rows are reduced to the smallest and largest id per location before the shuffle.
+    """
+    street = truncated_long(F.col("street_id"))
+    located = coverage.where((F.col("latitude") != 0) & (F.col("longitude") != 0)).select("source_rank", "latitude", "longitude", street.alias("street"))
+
+    def ids(rank: int, name: str) -> list[Column]:
+        own = F.when(F.col("source_rank") == rank, F.col("street"))
+        return [F.min(own).alias(name), F.max(own).alias(f"last_{name}")]
+
+    places = located.where("street is not null").groupBy("latitude", "longitude").agg(*ids(1, "street_id"), *ids(2, "partner_street_id"))
+    shared = places.where("street_id = last_street_id and partner_street_id = last_partner_street_id")
+    counted = shared.groupBy("partner_street_id", "street_id").agg(F.count(F.lit(1)).alias("locations"))
+    best = counted.groupBy("partner_street_id").agg(F.min(F.struct((-F.col("locations")).alias("fewer"), "street_id")).alias("best"))
+    return best.select("partner_street_id", "best.street_id", (-F.col("best.fewer")).alias("locations"))

@@ -209,3 +209,26 @@ def unreachable_pages(entries: DataFrame, placed: DataFrame, levels=LEVELS) -> D
     known = placed.select(F.col("type").alias("_plevel"), F.col("original_id").alias("parent_id")).distinct()
     return per_page.join(known, ["_plevel", "parent_id"], "left_anti").select(
         "request_key", "level", "parent_id", F.col("entries").cast("bigint"))
+
+
+def hierarchy_completeness(located: DataFrame, pending: DataFrame, levels=LEVELS) -> DataFrame:
+    """Per node above the last level: how many places, streets and located places lie beneath it at any depth.
+
+    ``located`` are the locations with their position paths and coordinates, ``pending`` the requests for children
+    still open (see ``pending_children``).  ``open_requests`` counts those of the node itself and of all beneath it,
+    since a failed request looks like a place without children.  Every node is counted at each of its ancestors, whose
+    positions its own path begins with: one grouping that adds up in each task first, whatever a region's size.
+    """
+    parent_level = F.create_map(*[F.lit(x) for pair in zip(levels[1:], levels) for x in pair])
+    waiting = pending.select(parent_level[F.col("level")].alias("type"), F.col("parent_id").alias("original_id"), F.lit(1).alias("waiting")).distinct()
+    depth = F.size("pos_path")
+    is_leaf = F.col("type") == levels[-1]
+    above = F.transform(F.sequence(F.lit(1), F.when(is_leaf, depth - 1).otherwise(depth)), lambda n: F.slice("pos_path", 1, n))
+    steps = located.join(waiting, ["type", "original_id"], "left").select(
+        "id", is_leaf.alias("leaf"), (F.col("coordX").isNotNull() & F.col("coordY").isNotNull()).alias("found"), "waiting", depth.alias("depth"),
+        F.explode(above).alias("above"))
+    own = F.size("above") == F.col("depth")
+    counts = steps.groupBy("above").agg(
+        F.max(F.when(own, F.col("id"))).alias("id"), F.count_if(~own).alias("places"), F.count_if(F.col("leaf")).alias("streets"),
+        F.count_if(~own & F.col("found")).alias("located"), F.count("waiting").alias("open_requests"))
+    return located.select("id", "type", "name").join(counts, "id").select("id", "type", "name", "places", "streets", "located", "open_requests")

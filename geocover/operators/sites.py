@@ -16,8 +16,10 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geocover.functions.geo import is_drawable, mercator_x, mercator_y
+from geocover.functions.geo import is_drawable, mercator_x, mercator_y, on_earth
 from geocover.functions.text import has_non_blank
+from geocover.operators.components import connected_components
+from geocover.operators.nearby import pairs_within
 from geocover.operators.ordering import number_in_order
 
 POINT_COLUMNS = ("seq", "streetId", "streetName", "subHouse", "isAvailable", "fullAddress", "gisFullName",
@@ -336,3 +338,24 @@ def map_load_summary(sites: DataFrame, points: DataFrame) -> DataFrame:
     return stacked.agg(
         *[F.coalesce(F.max(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
         *[F.max(c).alias(c) for c in ("min_lat", "max_lat", "min_lon", "max_lon")])
+
+
+def merge_nearby_sites(sites: DataFrame, metres: float = 1.0, order_by: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """One row per group of sites that steps of at most ``metres`` connect, however long the chain.
+
+    The site first in ``order_by`` (ties by latitude, then longitude) gives the group its place, availability and
+    address.  ``providers`` lists those of all its sites in binary order and ``sites`` counts them.  A site without
+    neighbours is its own group; sites off the range of latitudes and longitudes are left out.
+
+    Sites are numbered in that order first, so the search for groups handles whole numbers only, and only those of
+    sites with a neighbour.
+    """
+    known = sites.where(on_earth(F.col("latitude"), F.col("longitude")))
+    numbered = number_in_order(known, F.struct(*order_by, "latitude", "longitude"), "place")
+    links = pairs_within(numbered, metres, ["place"]).select(F.col("a_place").alias("a"), F.col("b_place").alias("b"))
+    groups = connected_components(links).withColumnRenamed("id", "place")
+    head = F.min(F.struct("place", "latitude", "longitude", "isAvailable", "fullAddress")).alias("head")
+    return (numbered.join(groups, "place", "left")
+            .groupBy(F.coalesce("component", "place").alias("first"))
+            .agg(head, F.array_sort(F.array_distinct(F.flatten(F.collect_set("providers")))).alias("providers"), F.count(F.lit(1)).alias("sites"))
+            .select("head.latitude", "head.longitude", "head.isAvailable", "head.fullAddress", "providers", "sites"))

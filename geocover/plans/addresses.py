@@ -106,11 +106,17 @@ SELECT h.seq, s.seq AS street_seq, h.street_id, {FULL_STREET_NAME_EXPR} AS stree
 FROM house_catalog h LEFT JOIN street_catalog s ON h.street_id = s.street_id
 """
 
-FORMATTED_SQL = f"""
+
+def formatted_sql(prepared: str) -> str:
+    """The prepared addresses (a table name or a query in brackets) with ``full_address``."""
+    return f"""
 SELECT *, '{text.CITY_PREFIX}' || {_strip_expr('street_name')} || ', ' || house || coalesce(sub_house, '') AS full_address
-FROM ({PREPARE_ADDRESSES_SQL})
+FROM {prepared}
 """
 
+
+FORMATTED_SQL = formatted_sql(f"({PREPARE_ADDRESSES_SQL})")
+
 FORMAT_ADDRESS_SQL = f"SELECT seq, street_seq, full_address FROM ({FORMATTED_SQL})"
 
 AVAILABILITY_FLAG_SQL = """

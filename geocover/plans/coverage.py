@@ -233,3 +233,19 @@ SELECT source_rank, provider, count(*) AS located,
 FROM ({UNION_PROVIDERS_SQL}) WHERE latitude IS NOT NULL AND longitude IS NOT NULL
 GROUP BY source_rank, provider
 """
+
+
+def match_streets(spark: SparkSession, tables: str) -> DataFrame:
+    """The partner's street ids with the provider's street that shares most building locations with each."""
+    return ops.match_streets(union_providers(spark, tables))
+
+
+MATCH_STREETS_SQL = f"""
+WITH l AS (SELECT source_rank, latitude, longitude, {_trunc('street_id', 'BIGINT')} AS street FROM ({UNION_PROVIDERS_SQL})
+           WHERE latitude <> 0 AND longitude <> 0),
+single AS (SELECT source_rank, latitude, longitude, any_value(street) AS street FROM l WHERE street IS NOT NULL
+           GROUP BY ALL HAVING count(DISTINCT street) = 1)
+SELECT b.street AS partner_street_id, a.street AS street_id, count(*) AS locations
+FROM single a JOIN single b USING (latitude, longitude) WHERE a.source_rank = 1 AND b.source_rank = 2
+GROUP BY b.street, a.street QUALIFY row_number() OVER (PARTITION BY b.street ORDER BY count(*) DESC, a.street) = 1
+"""

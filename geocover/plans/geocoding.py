@@ -253,3 +253,20 @@ UNION ALL
 SELECT 'new', {', '.join(COVERAGE_COLUMNS)} FROM ({PROVIDER_COVERAGE_SQL}) c
 WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.full_address = c.full_address)
 """
+
+ESTIMATED_POINTS_SQL = f"""
+WITH c AS (SELECT *, coalesce(latitude <> 0 AND longitude <> 0 AND NOT (latitude = {CITY_CENTRE[0]} AND longitude = {CITY_CENTRE[1]}), false) AS usable,
+                  regexp_extract(house, '^[{WHITE}]*([0-9]+)', 1) AS digits FROM ({PROVIDER_COVERAGE_SQL})),
+r AS (SELECT *, CASE WHEN len(digits) BETWEEN 1 AND 9 THEN CAST(digits AS BIGINT) END AS number FROM c),
+n AS (SELECT street_id, number, avg(latitude) AS lat, avg(longitude) AS lon
+      FROM (SELECT DISTINCT street_id, number, latitude, longitude FROM r WHERE usable AND number IS NOT NULL) GROUP BY ALL),
+e AS (SELECT r.*, lo.number AS n0, hi.number AS n1, lo.lat AS lat0, hi.lat AS lat1, lo.lon AS lon0, hi.lon AS lon1
+      FROM r ASOF LEFT JOIN n lo ON r.street_id = lo.street_id AND r.number >= lo.number
+      ASOF LEFT JOIN n hi ON r.street_id = hi.street_id AND r.number <= hi.number),
+w AS (SELECT *, CASE WHEN n0 = n1 THEN 0 ELSE (number - n0) / (n1 - n0) END AS part FROM e)
+SELECT seq, street_seq, street_id, full_address, is_available,
+       CASE WHEN usable THEN latitude ELSE lat0 + (lat1 - lat0) * part END AS latitude,
+       CASE WHEN usable THEN longitude ELSE lon0 + (lon1 - lon0) * part END AS longitude,
+       CASE WHEN usable THEN 'geocoder' WHEN lat0 + lat1 IS NOT NULL THEN 'estimated' ELSE 'none' END AS point_source
+FROM w
+"""

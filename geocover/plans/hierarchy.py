@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geocover.operators import hierarchy as ops
+from geocover.session import stored
 from geocover.sources.tables import read_table
 
 MAX_DEPTH = 16
@@ -96,6 +97,13 @@ def pending_children(spark: SparkSession, tables: str) -> DataFrame:
     return ops.pending_children(placed_nodes(spark, tables), _pages(spark, tables))
 
 
+def hierarchy_completeness(spark: SparkSession, tables: str) -> DataFrame:
+    """Per region, district and town: places beneath it, those with coordinates, and requests for children still open."""
+    places = stored(locations(spark, tables))
+    located = ops.geocode_locations(places, ops.place_points(read_table(spark, tables, "node_geocodes")))
+    return ops.hierarchy_completeness(located, ops.pending_children(places, _pages(spark, tables)))
+
+
 def unreachable_pages(spark: SparkSession, tables: str) -> DataFrame:
     return ops.unreachable_pages(ingest_catalog_level(spark, tables), placed_nodes(spark, tables))
 
@@ -228,3 +236,15 @@ k AS (SELECT DISTINCT type, original_id FROM ({EXPAND_HIERARCHY_SQL}))
 SELECT request_key, level, parent_id, entries FROM pg
 WHERE NOT EXISTS (SELECT 1 FROM k WHERE k.type = pg.plevel AND k.original_id = pg.parent_id)
 """
+
+HIERARCHY_COMPLETENESS_SQL = f"""
+WITH RECURSIVE l AS MATERIALIZED ({LOCATED_HIERARCHY_SQL}),
+w AS (SELECT CASE level WHEN 'district' THEN 'region' WHEN 'town' THEN 'district' ELSE 'town' END AS type, parent_id AS original_id
+      FROM ({PENDING_CHILDREN_SQL})),
+n AS MATERIALIZED (SELECT l.*, w.type IS NOT NULL AS waiting FROM l LEFT JOIN w USING (type, original_id)),
+up(node, above) AS (SELECT id, id FROM n UNION ALL SELECT u.node, n.parent_id FROM up u JOIN n ON n.id = u.above WHERE n.parent_id IS NOT NULL)
+SELECT a.id, a.type, a.name, count(*) - 1 AS places, count(*) FILTER (WHERE d.type = 'street') AS streets,
+       count(*) FILTER (WHERE d.id <> a.id AND d.coordX IS NOT NULL AND d.coordY IS NOT NULL) AS located,
+       count(*) FILTER (WHERE d.waiting) AS open_requests
+FROM up JOIN n a ON a.id = up.above JOIN n d ON d.id = up.node WHERE a.type <> 'street' GROUP BY ALL
+"""

@@ -17,10 +17,12 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geocover.operators import coverage as cov_ops
 from geocover.operators import geocoding as geo_ops
 from geocover.operators import hierarchy as hier_ops
+from geocover.operators import interpolation
 from geocover.plans import addresses, geocoding, hierarchy
 from geocover.session import scratch_path, stored
 from geocover.sources import ingest
@@ -82,6 +84,19 @@ def finish_from_snapshot(spark: SparkSession, tables: str, out_dir: str | None =
     return written
 
 
+def estimate_missing_points(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Complete the provider's coverage with places between located neighbours and write it.
+
+    Writes ``geocoded.parquet`` (the coverage as the geocoder left it) and ``coverage.parquet`` (completed), and reports
+    the rows of each ``point_source``.
+    """
+    out = _out(spark, out_dir, "completed-coverage")
+    geocoded, _ = _store(spark, geocoding.provider_coverage(spark, tables), f"{out}/geocoded.parquet")
+    completed, _ = _store(spark, interpolation.estimate_missing_points(geocoded), f"{out}/coverage.parquet")
+    write_table_json(completed.groupBy("point_source").agg(F.count(F.lit(1)).alias("row_count")), f"{out}/report/point_sources.json")
+    return completed.select("seq", "street_seq", "street_id", "full_address", "is_available", "latitude", "longitude", "point_source")
+
+
 def combine_coverage_export(spark: SparkSession, tables: str, out_dir: str | None = None,
                             in_order: bool = False) -> DataFrame:
     """Merge the provider's and the partner's coverage, de-duplicate by cell and export map points.

@@ -8,13 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geocover.operators import addresses as address_ops
 from geocover.operators import coverage as ops
+from geocover.operators import geocoding as geo_ops
 from geocover.operators import sites as site_ops
-from geocover.plans import geocoding
-from geocover.plans.coverage import EXPORTABLE_SQL, POINT_FIELDS_SQL, UNION_PROVIDERS_SQL
-from geocover.session import scratch_path
+from geocover.plans import addresses, catalog, coverage, geocoding, jobs
+from geocover.plans.coverage import EXPORTABLE_SQL, ON_EARTH_SQL, POINT_FIELDS_SQL, UNION_PROVIDERS_SQL, great_circle_sql
+from geocover.session import scratch_path, stored
 from geocover.sources.files import POINT_SCHEMA, open_table, read_points_json, write_counted, write_table_csv, write_table_json
-from geocover.sources.tables import MissingInputError, table_path
+from geocover.sources.tables import MissingInputError, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -100,23 +102,89 @@ def publish_coverage_map(spark: SparkSession, tables: str, out_dir: str | None =
                                    CoverageSource(table_path(tables, "partner_coverage"))], out)
 
 
+def refresh_coverage_map(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Publish a new crawl of the provider's catalog with the geocodes at hand, together with the partner's coverage.
+
+    Houses that the crawl no longer lists leave the map.  Besides the files of ``publish_sources``, writes the crawl's
+    ``catalog``, its coverage with misses (``provider.parquet``) and ``requests.json``, what is still to be geocoded.
+    """
+    out = (out_dir or scratch_path(spark, "refreshed-map")).rstrip("/")
+    houses = jobs.collect_provider_catalog(spark, tables, f"{out}/catalog")
+    streets = spark.read.parquet(f"{out}/catalog/streets.parquet").select(F.col("seq").alias("street_seq"), "name", "street_type_full")
+    listed = address_ops.with_full_address(address_ops.prepare_addresses(houses.join(streets, "street_seq")))
+    listed.write.parquet(f"{out}/addresses.parquet")
+    listed = spark.read.parquet(f"{out}/addresses.parquet")
+    decided = stored(geo_ops.decide_requests(read_table(spark, tables, "geocode_responses")))
+    known = geo_ops.geocode_lookup(decided, only_found=False)
+    geo_ops.geocode_addresses(listed, known, geocoding.PROVIDER).write.parquet(f"{out}/provider.parquet")
+    pending = geo_ops.pending_addresses(listed, decided).select(F.col("full_address").alias("request_key"))
+    write_table_json(geo_ops.geocode_requests(pending), f"{out}/requests.json")
+    found = publish_sources(spark, [CoverageSource(f"{out}/provider.parquet", geocoding.PROVIDER),
+                                    CoverageSource(table_path(tables, "partner_coverage"))], out)
+    return found.drop("source_rank", "seq")
+
+
+def merge_nearby_sites(spark: SparkSession, tables: str, metres: float = 1.0) -> DataFrame:
+    """The published sites, those within a metre of each other merged, since rounding parts providers of one building."""
+    ranked = [ops.typed_coverage(ops.tag_provider(source), rank, ROW_ORDER) for rank, source in enumerate(coverage.sources(spark, tables), 1)]
+    points = ops.to_points(ranked[0].unionByName(ranked[1]), ROW_ORDER)
+    found = site_ops.merge_sites(points, ("isAvailable", "fullAddress"), POINT_ORDER)
+    return site_ops.merge_nearby_sites(found, metres, POINT_ORDER)
+
+
 # ---------------------------------------------------------------------------
 # The published sites in DuckDB SQL.
 
-PUBLISHED_POINTS_SQL = f"""
+
+def _points_sql(provider_coverage: str) -> str:
+    return f"""
 SELECT street_seq, {POINT_FIELDS_SQL}
 FROM (SELECT 1 AS source_rank, seq, street_seq, CAST(street_id AS VARCHAR) AS street_id, street_name, house, sub_house,
              CAST(is_available AS VARCHAR) AS is_available, full_address, latitude, longitude, gis_full_name, provider
-      FROM ({geocoding.PROVIDER_COVERAGE_SQL})
+      FROM ({provider_coverage})
       UNION ALL SELECT 2, seq, NULL, street_id, street_name, house, sub_house, is_available, full_address, latitude, longitude,
              gis_full_name, provider FROM ({UNION_PROVIDERS_SQL}) WHERE source_rank = 2)
 WHERE {EXPORTABLE_SQL}
 """
 
-PUBLISHED_SITES_SQL = f"""
-WITH p AS (SELECT * FROM ({PUBLISHED_POINTS_SQL}) WHERE latitude <> 0 AND longitude <> 0 AND NOT isnan(latitude) AND NOT isnan(longitude)),
+
+def _sites_sql(points: str, columns: tuple[str, ...]) -> str:
+    return f"""
+WITH p AS (SELECT * FROM ({points}) WHERE latitude <> 0 AND longitude <> 0 AND NOT isnan(latitude) AND NOT isnan(longitude)),
 firsts AS (SELECT latitude, longitude, provider, min((source_rank, seq, street_seq)) AS place FROM p GROUP BY ALL),
 named AS (SELECT latitude, longitude, list(provider ORDER BY place) AS providers FROM firsts GROUP BY ALL)
-SELECT {', '.join(SITE_COLUMNS)} FROM p JOIN named USING (latitude, longitude)
+SELECT {', '.join(columns)} FROM p JOIN named USING (latitude, longitude)
 QUALIFY row_number() OVER (PARTITION BY latitude, longitude ORDER BY source_rank, seq, street_seq) = 1
 """
+
+
+PUBLISHED_POINTS_SQL = _points_sql(geocoding.PROVIDER_COVERAGE_SQL)
+PUBLISHED_SITES_SQL = _sites_sql(PUBLISHED_POINTS_SQL, SITE_COLUMNS)
+
+CRAWLED_COVERAGE_SQL = f"""
+WITH h AS (SELECT h.seq, h.street_seq, h.street_id, {addresses.FULL_STREET_NAME_EXPR} AS street_name, h.house,
+                  {addresses.CLEAN_SUB_HOUSE_EXPR} AS sub_house, CASE WHEN h.avail_status = 1 THEN 1 ELSE 0 END AS is_available
+           FROM ({catalog.PROVIDER_HOUSES_SQL}) h JOIN ({catalog.PROVIDER_STREETS_SQL}) s ON s.seq = h.street_seq),
+f AS ({addresses.formatted_sql('h')}), g AS ({geocoding.GEOCODE_LOOKUP_SQL})
+SELECT f.*, g.latitude, g.longitude, g.gis_full_name, '{geocoding.PROVIDER}' AS provider FROM f LEFT JOIN g ON f.full_address = g.request_key
+"""
+
+REFRESHED_SITES_SQL = _sites_sql(_points_sql(CRAWLED_COVERAGE_SQL), tuple(c for c in SITE_COLUMNS if c not in ("source_rank", "seq")))
+
+REFRESH_REQUESTS_SQL = f"""
+SELECT DISTINCT full_address AS request_key FROM ({CRAWLED_COVERAGE_SQL})
+WHERE full_address IS NOT NULL AND full_address NOT IN (SELECT request_key FROM ({geocoding.DECISIONS_SQL}) WHERE outcome <> 'retry')
+"""
+
+# One metre is less than 0.00001 degrees of latitude.
+NEARBY_SITES_SQL = f"""
+WITH RECURSIVE s AS MATERIALIZED (
+  SELECT *, row_number() OVER (ORDER BY source_rank, seq, street_seq NULLS FIRST, latitude, longitude) AS place
+  FROM ({_sites_sql(PUBLISHED_POINTS_SQL, (*SITE_COLUMNS, 'street_seq'))}) WHERE {ON_EARTH_SQL}),
+near AS MATERIALIZED (SELECT a.place AS a, b.place AS b FROM s a JOIN s b ON b.latitude BETWEEN a.latitude - 0.00001 AND a.latitude + 0.00001
+         WHERE {great_circle_sql('a', 'b')} <= 1),
+reach(a, b) AS (SELECT place, place FROM s UNION SELECT r.a, n.b FROM reach r JOIN near n ON n.a = r.b),
+groups AS (SELECT a AS place, min(b) AS head FROM reach GROUP BY a),
+merged AS (SELECT head, list_sort(list_distinct(flatten(list(providers)))) AS providers, count(*) AS sites FROM s JOIN groups USING (place) GROUP BY head)
+SELECT latitude, longitude, isAvailable, fullAddress, merged.providers, merged.sites FROM merged JOIN s ON s.place = merged.head
+"""

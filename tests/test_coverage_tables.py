@@ -15,6 +15,7 @@ CASES = [
     (coverage.dedup_by_cell, coverage.DEDUP_BY_CELL_SQL),
     (coverage.combine_providers, coverage.COMBINE_PROVIDERS_SQL),
     (coverage.missed_duplicates, coverage.MISSED_DUPLICATES_SQL),
+    (coverage.match_streets, coverage.MATCH_STREETS_SQL),
     (coverage.to_points, coverage.TO_POINTS_SQL),
     (coverage.rejected_points, coverage.REJECTED_POINTS_SQL),
     (coverage.provider_overlap, coverage.PROVIDER_OVERLAP_SQL),

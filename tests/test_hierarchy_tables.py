@@ -20,6 +20,7 @@ CASES = [
     (hierarchy.tree_listing, hierarchy.TREE_LISTING_SQL),
     (hierarchy.children_by_parent, hierarchy.CHILDREN_BY_PARENT_SQL),
     (hierarchy.pending_children, hierarchy.PENDING_CHILDREN_SQL),
+    (hierarchy.hierarchy_completeness, hierarchy.HIERARCHY_COMPLETENESS_SQL),
     (hierarchy.unreachable_pages, hierarchy.UNREACHABLE_PAGES_SQL),
 ]
 

@@ -10,7 +10,7 @@ from geocover.plans import coverage, geocoding, hierarchy, jobs
 from geocover.sources.files import read_table_csv
 from geocover.sources.tables import MissingInputError
 from tests.conftest import tables_dir
-from tests.oracle import assert_rows_equal, spark_rows
+from tests.oracle import assert_rows_equal, assert_same, spark_rows
 
 
 def _json_lines(folder):
@@ -71,3 +71,11 @@ def test_hierarchy_job(spark, outdir):
     got = jobs.build_location_hierarchy(spark, folder, outdir)
     assert_rows_equal(spark_rows(got), spark_rows(hierarchy.located_hierarchy(spark, folder)))
     assert len(_json_lines(os.path.join(outdir, "locations.json"))) == got.count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_completed_coverage(spark, folder, outdir):
+    got = jobs.estimate_missing_points(spark, tables_dir(folder), outdir)
+    assert_same(got, tables_dir(folder), geocoding.ESTIMATED_POINTS_SQL)
+    counts = {r["point_source"]: r["row_count"] for r in _json_lines(os.path.join(outdir, "report", "point_sources.json"))}
+    assert set(counts) == {"geocoder", "estimated", "none"} and sum(counts.values()) == got.count()

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from geocover.operators.nearby import nearest_places, pairs_within
+from geocover.operators.sites import merge_nearby_sites
 
 RADIUS = 6_371_000
 
@@ -69,3 +70,26 @@ def test_many_places_in_one_spot(spark):
     got = {(r.latitude, r.longitude): r.distance_m for r in nearest_places(table(spark, far), crowd).collect()}
     least = distances(np.array(far), np.array(crowd.collect(), float)).min(axis=1)
     assert [got[p] for p in far] == pytest.approx(least.tolist(), rel=1e-9)
+
+
+def test_merge_nearby_sites(spark):
+    """Long chains, lone sites and places off the earth; the groups are found again by flood fill."""
+    rng = np.random.default_rng(5)
+    step = 0.9 / 111_195
+    chains = [np.c_[43 + k / 100 + np.arange(n) * step, np.full(n, 77.0)] for k, n in enumerate([150, 40, 2, 1])]
+    spots = np.concatenate([*chains, rng.normal((10.0, 179.9), 2e-5, (80, 2))])
+    order = rng.permutation(len(spots))
+    rows = [(float(a), float(b), int(k), int(k % 2), f"address {k}", [f"p{k % 5}", "" if k % 7 else "p0"]) for (a, b), k in zip(spots, order)]
+    schema = "latitude double, longitude double, seq bigint, isAvailable int, fullAddress string, providers array<string>"
+    got = merge_nearby_sites(spark.createDataFrame([*rows, (91.0, 0.0, -1, 1, "off", ["x"])], schema)).collect()
+    near, left, want = distances(spots, spots) <= 1, set(range(len(spots))), []
+    while left:
+        group, edge = set(), {min(left)}
+        while edge:
+            group |= edge
+            edge = {int(j) for i in edge for j in np.nonzero(near[i])[0]} - group
+        left -= group
+        head = min((rows[i] for i in group), key=lambda r: r[2])
+        want.append((*head[:2], *head[3:5], sorted({p for i in group for p in rows[i][5]}), len(group)))
+    assert sorted(map(tuple, got)) == sorted(want)
+    assert {150, 40, 2, 1} <= {r.sites for r in got}

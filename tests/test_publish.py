@@ -12,7 +12,7 @@ from geocover.plans.publish import CoverageSource, publish_sources
 from geocover.sources.files import open_table, write_counted, write_table_csv
 from geocover.sources.tables import MissingInputError
 from tests.conftest import tables_dir
-from tests.oracle import assert_same
+from tests.oracle import assert_rows_equal, assert_same, duck_rows
 
 ODD_TEXT = ["plain", " spaces ", '"quoted", with comma', "line\nbreak", "line\r\nbreak", "carriage\rreturn", "back\\slash", '\\"', "NA", "null", "None",
             "\ttab", " ", "Қазақ", "'", "#x", '"', ",", "\\"]
@@ -61,3 +61,20 @@ def test_no_readable_source(spark, workdir):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_published_sites(spark, folder):
     assert_same(publish.publish_coverage_map(spark, tables_dir(folder)), tables_dir(folder), publish.PUBLISHED_SITES_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_refreshed_map(spark, folder, outdir):
+    got = publish.refresh_coverage_map(spark, tables_dir(folder), outdir)
+    assert_same(got, tables_dir(folder), publish.REFRESHED_SITES_SQL)
+    houses = spark.read.parquet(f"{outdir}/catalog/houses.parquet").count()
+    written = spark.read.parquet(f"{outdir}/provider.parquet")
+    assert written.count() == houses > written.where("latitude is not null").count() > 0
+    wanted = [(r["request_key"],) for r in lines(f"{outdir}/requests.json")]
+    assert len(wanted) > 0
+    assert_rows_equal(wanted, duck_rows(tables_dir(folder), publish.REFRESH_REQUESTS_SQL))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_nearby_sites(spark, folder):
+    assert_same(publish.merge_nearby_sites(spark, tables_dir(folder)), tables_dir(folder), publish.NEARBY_SITES_SQL)
