@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_benchmark_leaks, keep_one_of_each_group
-from geocover.llm.decontamination import find_leaks
+from geocover.llm.decontamination import align, find_leaks
 from geocover.llm.lm_scoring import score_texts
 from geocover.llm.main_text import fit_weights, main_text
 from geocover.llm.mixing import mix_sources
@@ -45,7 +45,31 @@ def test_near_duplicates(docs, spark):
 def test_leaks(docs, spark):
     items = spark.createDataFrame([(10, words(5, 20).upper()), (11, None), (12, "one"), (13, words(700, 20))], "item_id bigint, text string")
     got = {(r.doc_id, r.item_id): r.score for r in find_leaks(docs, items).collect()}
-    assert {k for k, v in got.items() if v == 1} == {(1, 10), (2, 10), (3, 10)} and not {k for k in got if k[1] != 10}
+    assert {k for k, v in got.items() if v == 1} == {(1, 10), (2, 10), (3, 10), (7, 12)} and not {k for k in got if k[1] not in (10, 12)}
+
+
+def test_short_items_are_found_as_lines(spark):
+    texts = ["Intro\n what  IS\tthis?\r\nmore", "so what is this? more", "What is this?", "", None]
+    items = spark.createDataFrame([(1, "what is this?"), (2, ""), (3, None)], "item_id bigint, text string")
+    found = find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), items)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1.0), (2, 1, 1.0)]
+
+
+def test_leaks_with_common_words(spark):
+    """Every copy that aligns well enough is found, though most words are shared by all items."""
+    rng = np.random.default_rng(11)
+    common = [f"w{k}" for k in np.minimum(rng.zipf(1.3, 40_000), 3000)]
+    items = [common[k * 50:k * 50 + int(n)] for k, n in enumerate(rng.integers(5, 50, 400))]
+    texts = []
+    for item in items:
+        copy = [w if rng.random() > 0.25 else "" if rng.random() < 0.3 else f"new{rng.integers(1000)}" for w in item]
+        texts.append(common[-60:] + [w for w in copy if w] + common[-130:-60])
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id bigint, text string")
+    got = {(r.doc_id, r.item_id) for r in find_leaks(docs, spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)], "item_id bigint, text string")).collect()}
+    codes = {w: k + 1 for k, w in enumerate({w for t in texts + items for w in t})}
+    score = [align(np.array([codes[w] for w in item]), np.array([[codes[w] for w in text]]))[0] for item, text in zip(items, texts)]
+    want = {(k, k) for k, s in enumerate(score) if s >= 0.5}
+    assert len(want) > 200 and want <= got
 
 
 @pytest.mark.parametrize("step", [3, 4])
