@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geocover.session import checkpoint_root
+
 # (host and path, verdict), the most specific rule wins.
 RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
-LEVELS = 2
 VARIABLE = r"\d|^.{25,}$"
 RARE_SHARE = 0.02
 SMOOTHING = 5.0
+LEAST_PAGES = 3
 REJECT_FROM = 0.8
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -42,35 +44,51 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> C
 
 
 def path_templates(urls: DataFrame) -> DataFrame:
-    """Add t0..tn to ``urls`` (host, path): the host's root template and one for each further segment."""
-    segments = F.split(F.regexp_replace("path", "^/", ""), "/")
-    out = urls.withColumn("t0", F.lit("/"))
-    for k in range(1, LEVELS + 1):
-        value = F.coalesce(F.get(segments, F.lit(k - 1)), F.lit(""))
-        out = out.withColumn("value", F.when(value.rlike(VARIABLE), "*").otherwise(value))
-        counts = out.groupBy("host", f"t{k - 1}", "value").agg(F.count("*").alias("n"))
-        totals = counts.groupBy("host", f"t{k - 1}").agg(F.sum("n").alias("total"))
-        common = counts.join(totals, ["host", f"t{k - 1}"]).where(F.col("n") >= RARE_SHARE * F.col("total")).select(
-            "host", f"t{k - 1}", "value", F.lit(True).alias("common"))
-        out = out.join(common, ["host", f"t{k - 1}", "value"], "left").withColumn(
-            f"t{k}", F.concat(f"t{k - 1}", F.when(F.col("common"), F.col("value")).otherwise("*"), F.lit("/"))).drop("value", "common")
-    return out
+    """(host, path, p, n) of every distinct URL path: the blocked share and count of labelled pages that speak for it.
 
-
-def rejected_templates(labelled: DataFrame) -> DataFrame:
-    """(host, template) of the deepest level to reject; ``labelled`` has host, t0..tn and blocked (0, 1)."""
-    share = F.sum("blocked") / F.count("*")
-    overall = labelled.agg(F.avg("blocked").alias("overall"))
-    nodes = labelled.groupBy("host", "t0").agg(share.alias("p"), F.count("*").alias("n"))
-    for k in range(1, LEVELS + 1):
-        own = labelled.groupBy("host", f"t{k - 1}", f"t{k}").agg(share.alias("own_p"), F.count("*").alias("own_n"))
-        chance = 2 * F.sqrt(F.greatest(F.col("p") * (1 - F.col("p")), F.lit(0.01)) / F.col("own_n"))
-        alike = F.abs(F.col("own_p") - F.col("p")) <= chance
-        nodes = own.join(nodes, ["host", f"t{k - 1}"]).select(
-            "host", f"t{k}", F.when(alike, F.col("p")).otherwise(F.col("own_p")).alias("p"),
-            F.when(alike, F.col("n")).otherwise(F.col("own_n")).alias("n"))
+    ``urls`` has host, path, n (pages), labelled and blocked (how many of them are).  The tree is walked from the root, one
+    segment of all paths at a time, as long as any path has another one.  A path whose template holds fewer than ``LEAST_PAGES`` pages stays there: so few cannot differ from the template by more than chance.
+    """
+    segments = F.split(F.regexp_replace("path", "^/", ""), "/")
+    root = urls.groupBy("host").agg(F.sum("n").alias("pages"), F.sum("labelled").alias("n"), F.sum("blocked").alias("hits"))
+    root = root.select("host", "pages", F.col("n").cast("double").alias("n"), F.coalesce(F.col("hits") / F.nullif("n", F.lit(0)), F.lit(0.0)).alias("p"))
+    walking = urls.join(root.withColumnRenamed("n", "known"), "host").select(
+        "host", "path", "n", "labelled", "blocked", F.lit("/").alias("template"), "pages", "known", "p", segments.alias("segments"))
+    done, depth = None, 0
+    while True:
+        goes_on = (F.size("segments") > depth) & (F.col("pages") >= LEAST_PAGES) & (F.col("known") > 0)
+        walking = walking.checkpoint()
+        ended = walking.where(~goes_on).select("host", "path", "p", F.col("known").alias("n"))
+        done = ended if done is None else done.union(ended)
+        walking = walking.where(goes_on)
+        if walking.isEmpty():
+            return done
+        value = F.get("segments", F.lit(depth))
+        here = walking.withColumn("value", F.when(value.rlike(VARIABLE), "*").otherwise(value))
+        node = ["host", "template"]
+        sizes = here.groupBy(*node, "value").agg(F.sum("n").alias("size"), F.max("pages").alias("total"))
+        common = sizes.where(F.col("size") >= RARE_SHARE * F.col("total")).select(*node, "value", F.col("value").alias("common"))
+        here = here.join(common, [*node, "value"], "left").withColumn("segment", F.coalesce("common", F.lit("*")))
+        own = here.groupBy(*node, "segment").agg(F.sum("n").alias("own_pages"), F.sum("labelled").alias("own_n"), F.sum("blocked").alias("hits"))
+        merged = here.join(own, [*node, "segment"])
+        own_p = F.col("hits") / F.nullif("own_n", F.lit(0))
+        chance = 2 * F.sqrt(F.greatest(F.col("p") * (1 - F.col("p")), F.lit(0.01)) / F.nullif("own_n", F.lit(0)))
+        differs = F.coalesce(F.abs(own_p - F.col("p")) > chance, F.lit(False))
+        walking = merged.select(
+            "host", "path", "n", "labelled", "blocked", F.sha2(F.concat("template", "segment", F.lit("/")), 256).alias("template"),
+            F.col("own_pages").alias("pages"), F.when(differs, F.col("own_n")).otherwise(F.col("known")).cast("double").alias("known"),
+            F.when(differs, own_p).otherwise(F.col("p")).alias("p"), "segments")
+        depth += 1
+
+
+def rejected_paths(urls: DataFrame) -> DataFrame:
+    """(host, path) of the paths to reject; ``urls`` has host, path and blocked (1, 0 or null where not known)."""
+    checkpoint_root(urls.sparkSession)
+    paths = urls.groupBy("host", "path").agg(
+        F.count("*").alias("n"), F.count("blocked").alias("labelled"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("blocked")).checkpoint()
+    overall = paths.agg((F.sum("blocked") / F.nullif(F.sum("labelled"), F.lit(0))).alias("overall"))
     smooth = (F.col("p") * F.col("n") + SMOOTHING * F.col("overall")) / (F.col("n") + SMOOTHING)
-    return nodes.join(F.broadcast(overall)).where(smooth >= REJECT_FROM).select("host", f"t{LEVELS}")
+    return path_templates(paths).join(F.broadcast(overall)).where(smooth >= REJECT_FROM).select("host", "path")
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]] = RULES, url_col: str = "url", keep: tuple[str, ...] = ("page_id",),
@@ -82,19 +100,15 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]] = RULES, url_col:
     labelled pages like it a URL is allowed.  A null URL or one without ``://`` has an empty host and path.
     """
     url = F.col(f"`{url_col}`")
-    rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), url_host(url).alias("host"), url_path(url).alias("path"))
-    rows = rows.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
+    known = F.lit(None).cast("int") if label is None else label.cast("int")
+    rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), url_host(url).alias("host"), url_path(url).alias("path"),
+                        known.alias("blocked")).withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
     if label is None:
         rows = rows.withColumn("blocked", F.when(F.col("found").isNotNull(), (F.col("found.verdict") == "block").cast("int")))
-    else:
-        rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), url_host(url).alias("host"),
-                            url_path(url).alias("path"), label.alias("blocked")).withColumn(
-                                "found", matching_rule(F.col("host"), F.col("path"), rules))
-    shaped = path_templates(rows)
-    rejected = rejected_templates(shaped.where("blocked is not null")).withColumn("rejected", F.lit(True))
-    judged = shaped.join(rejected, ["host", f"t{LEVELS}"], "left")
+    rejected = rejected_paths(rows).withColumn("rejected", F.lit(True))
+    judged = rows.join(rejected, ["host", "path"], "left")
     method = F.when(F.col("rejected"), "block").otherwise("allow")
-    return judged.select("row.*", "host", "path", F.col("found.rule").alias("rule"), F.coalesce("found.verdict", method).alias("verdict"))
+    return judged.select("row.*", F.col("host"), F.col("path"), F.col("found.rule").alias("rule"), F.coalesce("found.verdict", method).alias("verdict"))
 
 
 def page_verdicts(spark, sf_dir: str) -> DataFrame:

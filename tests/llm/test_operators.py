@@ -151,6 +151,19 @@ def test_url_rules(spark):
     assert got[2] == ("x.net", "/es/a", "net/es/", "block") and got[4][:2] == got[5][:2] == ("", "")
 
 
+@pytest.mark.parametrize("start", ["", "shop/", "shop/all/", "a/b/c/d/e/"])
+def test_url_templates_at_any_depth(spark, start):
+    urls = [(k, f"http://x.org/{start}{'spam' if k % 2 else 'good'}/{k}", k % 2 if k % 4 < 2 else None) for k in range(400)]
+    urls += [(400, "http://y.org/" + "a/" * 300, None), (401, "http://y.org/spam/1", None), (402, None, None)]
+    pages = spark.createDataFrame(urls, "page_id int, url string, label int")
+    got = {r.page_id: r.verdict for r in judge_urls(pages, label=F.col("label")).collect()}
+    assert got == {k: "block" if k < 400 and k % 2 else "allow" for k in range(403)}
+
+
+def test_url_filter_of_an_empty_table(spark):
+    assert judge_urls(spark.createDataFrame([], "page_id int, url string")).count() == 0
+
+
 def test_pipeline_keeps_other_texts_of_an_id(spark, workdir):
     rows = [(1, words(0, 40)), (2, words(0, 40)), (2, words(100, 40)), (2, words(100, 40)), (2, words(200, 40)), (3, words(300, 40))]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
