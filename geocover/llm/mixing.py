@@ -57,7 +57,7 @@ def tree_budgets(leaves: DataFrame, levels: int, total: int | None, max_epochs:
 
 
 def _stop(keyed: DataFrame, plan: DataFrame, path: list[str]) -> DataFrame:
-    """Add ``stop`` to ``plan``: the last order key whose text still fits into the leaf's unfinished pass."""
+    """Add ``stop`` to ``plan``: the order key before which texts belong to the leaf's unfinished pass; null for all."""
     inside = keyed.alias("d").join(plan.where("rest > 0").alias("p"), _same("d", "p", path)).select(
         *[f"d.{c}" for c in path], "d.tokens", F.xxhash64("d.key", "p.passes").alias("order"), "p.rest")
     for shift in (64 - _STEP_BITS, 64 - 2 * _STEP_BITS, 0):
@@ -72,8 +72,10 @@ def _stop(keyed: DataFrame, plan: DataFrame, path: list[str]) -> DataFrame:
         inside = inside.alias("d").join(cut.alias("p"), _same("d", "p", path)).where(
             F.shiftright("d.order", shift) == F.col("p.cut.part")).select(
             *[f"d.{c}" for c in path], "d.tokens", "d.order", F.col("p.cut.rest").alias("rest"))
-    # Everything before the first text that does not fit is taken.
-    first_out = sums.where(F.col("so_far") > F.col("rest")).groupBy(*path).agg(F.min("part").alias("stop"))
+    # Everything before the first text that does not fit is taken, and that text too if the leaf then ends nearer to its budget.
+    nearer = F.col("so_far") - F.col("rest") < F.col("rest") - (F.col("so_far") - F.col("tokens"))
+    first_out = sums.where(F.col("so_far") > F.col("rest")).groupBy(*path).agg(
+        F.min(F.struct("part", nearer.cast("int").alias("more"))).alias("out")).select(*path, (F.col("out.part") + F.col("out.more")).alias("stop"))
     return plan.alias("c").join(first_out.alias("p"), _same("c", "p", path), "left").select("c.*", "p.stop")
 
 
@@ -86,8 +88,8 @@ def mix_sources(docs: DataFrame, levels: list[Column], weights: DataFrame | None
     ``weights`` has columns l1..ln and weight; a row with nulls from some level on weighs the node above it, and
     nodes without a row weigh 1.  ``total`` tokens are asked for, by default as many as ``docs`` has; where the
     whole tree holds fewer than that in ``max_epochs`` passes, all of them are taken.  ``tokens`` counts a text's
-    tokens, by default its words.  Texts without tokens belong to every whole pass.  A leaf stops before the
-    first text that would exceed its budget.  Rows that agree in id and text share a place in the order.
+    tokens, by default its words.  Texts without tokens belong to every whole pass.  A leaf stops before or
+    after the text that crosses its budget, whichever is nearer.  Rows that agree in id and text share a place in the order.
     """
     checkpoint_root(docs.sparkSession)
     path = [f"l{k}" for k in range(1, len(levels) + 1)]

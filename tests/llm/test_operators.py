@@ -103,6 +103,15 @@ def test_mix_fills_shortages_from_siblings(spark):
     assert counts == {"small": 20, "large": 80}
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_mix_ends_within_half_a_text_of_the_budget(spark, seed):
+    rows = [(k, "x " * (3000 if k == 0 else 100), "long" if k < 41 else "short") for k in range(120)]
+    mixed = mix_sources(spark.createDataFrame(rows, SCHEMA), [F.col("chunk")], total=10_000, max_epochs=1.0, seed=seed)
+    sums = {r.chunk: r.tokens for r in mixed.groupBy("chunk").agg(F.sum(F.length("text") / 2).alias("tokens")).collect()}
+    assert abs(sums["long"] - 5000) <= 1500 and sums["short"] == 5000
+    assert mixed.groupBy("doc_id").count().where("count > 1").isEmpty()
+
+
 def test_top_products(spark):
     rng = np.random.default_rng(3)
     table = [(k, [float(x) for x in rng.normal(size=8)]) for k in range(300)] + [(300, None), (301, [float("nan")] * 8)]
