@@ -67,8 +67,9 @@ def _stop(keyed: DataFrame, plan: DataFrame, path: list[str]) -> DataFrame:
         sums = sums.withColumn("so_far", so_far)
         if not shift:
             break
+        # Stored, since the next step reads ``inside`` again: unstored, the query plan would double with each step.
         cut = sums.where(F.col("so_far") > F.col("rest")).groupBy(*path).agg(
-            F.min(F.struct("part", (F.col("rest") - F.col("so_far") + F.col("tokens")).alias("rest"))).alias("cut"))
+            F.min(F.struct("part", (F.col("rest") - F.col("so_far") + F.col("tokens")).alias("rest"))).alias("cut")).checkpoint()
         inside = inside.alias("d").join(cut.alias("p"), _same("d", "p", path)).where(
             F.shiftright("d.order", shift) == F.col("p.cut.part")).select(
             *[f"d.{c}" for c in path], "d.tokens", "d.order", F.col("p.cut.rest").alias("rest"))
@@ -108,9 +109,10 @@ def mix_sources(docs: DataFrame, levels: list[Column], weights: DataFrame | None
         given = weights.where(deeper & F.col(f"l{k}").isNotNull()).groupBy(*path[:k]).agg(F.max("weight").alias("weight"))
         leaves = leaves.alias("c").join(given.alias("p"), _same("c", "p", path[:k]), "left").select(
             "c.*", F.coalesce("p.weight", F.lit(1.0)).cast("double").alias(f"w{k}"))
-    plan = tree_budgets(leaves, len(path), total, max_epochs).withColumn(
+    # One row per leaf, which every level of the tree reads.
+    plan = tree_budgets(leaves.checkpoint(), len(path), total, max_epochs).withColumn(
         "passes", F.when(F.col("tokens") > 0, F.floor(F.col("budget") / F.col("tokens") + 1e-9)).otherwise(1)).withColumn(
-        "rest", F.greatest(F.lit(0.0), F.col("budget") - F.col("passes") * F.col("tokens")))
+        "rest", F.greatest(F.lit(0.0), F.col("budget") - F.col("passes") * F.col("tokens"))).checkpoint()
     plan = _stop(keyed, plan, path).select(*path, "passes", "rest", "stop").checkpoint()
 
     texts = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep or docs.columns]).alias("row"), *named, key.alias("key"))

@@ -112,6 +112,22 @@ def test_mix_ends_within_half_a_text_of_the_budget(spark, seed):
     assert mixed.groupBy("doc_id").count().where("count > 1").isEmpty()
 
 
+def test_mix_plans_stay_small_on_deep_trees(spark, monkeypatch):
+    rows = [(k, "x " * 10, f"{k % 2}{k % 3}{k % 5}") for k in range(120)]
+    texts = spark.createDataFrame(rows, SCHEMA)
+    weights = spark.createDataFrame([("0", None, None, 3.0)], "l1 string, l2 string, l3 string, weight double")
+    joins, store = [], type(texts).checkpoint
+
+    def checkpoint(df, *args, **kwargs):
+        joins.append(df._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        return store(df, *args, **kwargs)
+
+    monkeypatch.setattr(type(texts), "checkpoint", checkpoint)
+    mixed = mix_sources(texts, [F.substring("chunk", k, 1) for k in (1, 2, 3)], weights, total=1200, max_epochs=2.0)
+    assert {r.top: r["count"] for r in mixed.groupBy(F.substring("chunk", 1, 1).alias("top")).count().collect()} == {"0": 90, "1": 30}
+    assert 0 < max(joins) <= 10
+
+
 def test_top_products(spark):
     rng = np.random.default_rng(3)
     table = [(k, [float(x) for x in rng.normal(size=8)]) for k in range(300)] + [(300, None), (301, [float("nan")] * 8)]
