@@ -222,28 +222,6 @@ def own_grams(n: int):
     return grams
 
 
-def _sharing(compared: DataFrame, grams: str, least_of_smaller: Column, least_of_larger: Column, least: Column) -> DataFrame:
-    """(a, b): documents of different components that share a rare n-gram of column ``grams`` and a pivot.
-
-    Two documents that link share at least so many of these n-grams, seen from the one with fewer of them and
-    from the other.  In an order by frequency, each can leave out fewer than that from the common end.  At the
-    first n-gram that two documents share, both must have enough left to reach ``least``, the number that the
-    pair (s, l) needs.
-    """
-    rows = compared.select(F.col("a").alias("pivot"), "b", "component", "size", F.size(grams).alias("n"), F.explode(grams).alias("gram"))
-    useful = rows.groupBy("pivot", "gram").agg(F.count("*").alias("times")).where("times > 1")
-    own = Window.partitionBy("pivot", "b")
-    place = F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("times", "gram"))
-    ranked = rows.join(useful, ["pivot", "gram"]).withColumn("place", place)
-    smaller, larger = (ranked.where(F.col("place") <= F.col("n") - F.greatest(F.lit(1), F.ceil(enough - 1e-6)) + 1)
-                       for enough in (least_of_smaller, least_of_larger))
-    s, l = smaller.alias("s"), larger.alias("l")
-    pairs = s.join(l, (F.col("s.pivot") == F.col("l.pivot")) & (F.col("s.gram") == F.col("l.gram"))
-                   & (F.struct("s.n", "s.b") < F.struct("l.n", "l.b")) & (F.col("s.component") != F.col("l.component"))
-                   & (1 + F.least(F.col("s.n") - F.col("s.place"), F.col("l.n") - F.col("l.place")) >= least - 1e-6))
-    return pairs.select(F.least("s.b", "l.b").alias("a"), F.greatest("s.b", "l.b").alias("b"))
-
-
 def missed_by_pivots(compared: DataFrame, alone: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """(a, b): pairs that may link though they were only compared with a pivot, from different components.
 
@@ -252,19 +230,31 @@ def missed_by_pivots(compared: DataFrame, alone: DataFrame, components: DataFram
     With D as above, two documents near their pivot that link differ from each other in D n-grams at most, so
     they share most of those in which each differs from the pivot.  If one is far from it, the pivot links
     neither, and they share most of their own n-grams.
+
+    So two documents that link share at least so many of these n-grams, seen from the one with fewer of them
+    (``fewer``) and from the other (``more``).  In an order by frequency, each can leave out fewer than that from
+    the common end.  At the first n-gram that two documents share, both must have enough left for the number that
+    the pair needs.  Only n-grams that several documents have are dealt out, as a hash with their pivot.
     """
     apart = (100 - percent) / (100 + percent)
-    most = F.col("size") * (apart * (1 + 100 / percent))
-    sizes = F.col("s.size") + F.col("l.size")
-
-    def named(rows: DataFrame) -> DataFrame:
-        return rows.join(components.withColumnRenamed("id", "b"), "b", "left").withColumn("component", F.coalesce("component", "b"))
-
-    near = _sharing(named(compared.where("apart is not null")), "apart", F.greatest(F.col("n") - most / 2, F.col("n") * ((1 - apart) / 2)),
-                    F.col("n") - most, (F.col("s.n") + F.col("l.n") - apart * sizes) / 2)
-    far = _sharing(named(alone.select(F.lit(0).alias("a"), "b", F.size("own").alias("size"), "own")), "own", F.col("n") * (1 - apart), F.col("n") * (percent / 100),
-                   (1 - apart) / 2 * sizes)
-    return near.union(far).distinct()
+    n, most = F.col("n"), F.col("size") * (apart * (1 + 100 / percent))
+    near = compared.where("apart is not null").select(F.col("a").alias("pivot"), "b", "size", F.size("apart").alias("n"), F.col("apart").alias("grams")).withColumns(
+        {"fewer": F.greatest(n - most / 2, n * ((1 - apart) / 2)), "more": n - most})
+    far = alone.select(F.lit(None).cast("bigint").alias("pivot"), "b", F.size("own").alias("size"), F.size("own").alias("n"), F.col("own").alias("grams")).withColumns(
+        {"fewer": n * (1 - apart), "more": n * (percent / 100)})
+    rows = near.union(far).withColumn("gram", F.explode("grams")).withColumn("gram", F.xxhash64("pivot", "gram")).drop("grams")
+    shared = small_side(rows.groupBy("gram").agg(F.count("*").alias("times")).where("times > 1").checkpoint())
+    own = Window.partitionBy("pivot", "b")
+    ranked = rows.join(shared, "gram").withColumn("place", n - F.count("*").over(own) + F.row_number().over(own.orderBy("times", "gram")))
+    named = ranked.where(F.col("place") <= n - F.greatest(F.lit(1), F.ceil(F.col("more") - 1e-6)) + 1).join(
+        small_side(components.withColumnRenamed("id", "b")), "b", "left").select(
+        "gram", "b", "size", "n", "fewer", "place", F.coalesce("component", "b").alias("component")).checkpoint()
+    s, l = named.where(F.col("place") <= n - F.greatest(F.lit(1), F.ceil(F.col("fewer") - 1e-6)) + 1).alias("s"), named.alias("l")
+    least = (F.col("s.n") + F.col("l.n") - apart * (F.col("s.size") + F.col("l.size"))) / 2
+    pairs = s.join(l, (F.col("s.gram") == F.col("l.gram")) & (F.struct("s.n", "s.b") < F.struct("l.n", "l.b"))
+                   & (F.col("s.component") != F.col("l.component"))
+                   & (1 + F.least(F.col("s.n") - F.col("s.place"), F.col("l.n") - F.col("l.place")) >= least - 1e-6))
+    return pairs.select(F.least("s.b", "l.b").alias("a"), F.greatest("s.b", "l.b").alias("b")).distinct()
 
 
 def similar_sets(docs: DataFrame, sets: DataFrame, owner_of: DataFrame, n: int, percent: int) -> DataFrame:
@@ -284,28 +274,30 @@ def similar_sets(docs: DataFrame, sets: DataFrame, owner_of: DataFrame, n: int,
                 .join(texts.select(F.col("id").alias("b"), F.col("text").alias("right")), "b"))
         return both.select("a", "b", compare(n, percent)("left", "right", "wide").alias("c")).select("a", "b", "c.*").checkpoint()
 
-    lowest = owner_of.groupBy("id").agg(F.min("owner").alias("b"), F.max("owner").alias("a")).where("a <> b")
-    links = lowest.join(owner_of, "id").select(F.col("owner").alias("a"), "b").where("a <> b")
-    # Copies of a set that another document owns bring nothing new.
-    copies = owner_of.groupBy("id").agg(F.max(F.col("id") == F.col("owner")).alias("owns")).where("not owns").select("id").checkpoint()
-    single = docs.join(small_side(copies), "id", "left_anti")
+    # Most ids own their only set.  Copies of a set that another document owns bring nothing new.
+    others = owner_of.groupBy("id").agg(F.min("owner").alias("b"), F.max("owner").alias("a"), F.max(F.col("id") == F.col("owner")).alias("owns")).where(
+        "a <> b or not owns").checkpoint()
+    several = small_side(owner_of.join(small_side(others.where("a <> b").select("id", "b")), "id").checkpoint())
+    links = several.select(F.col("owner").alias("a"), "b").where("a <> b")
+    single = docs.join(small_side(others.where("not owns").select("id")), "id", "left_anti")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(shuffle_partitions(docs), math.ceil(size / SHARD_BYTES))
-    left, right = (owner_of.select(F.col("id").alias(c), F.col("owner").alias(f"{c}_owner")) for c in "ab")
-    pairs = (candidate_pairs(single, n, percent, shards).join(left, "a").join(right, "b").where("a_owner <> b_owner")
-             .groupBy(F.col("a_owner").alias("a"), F.col("b_owner").alias("b")).agg(F.max("wide").alias("wide")).checkpoint())
+    left, right = (several.select(F.col("id").alias(c), F.col("owner").alias(f"{c}_owner")) for c in "ab")
+    pairs = (candidate_pairs(single, n, percent, shards).join(left, "a", "left").join(right, "b", "left")
+             .select(F.coalesce("a_owner", "a").alias("a"), F.coalesce("b_owner", "b").alias("b"), "wide").where("a <> b")
+             .groupBy("a", "b").agg(F.max("wide").alias("wide")).checkpoint())
 
     sketches = sets.where("set_id is not null").join(small_side(ends(pairs).distinct().checkpoint()), "id").select("id", "n_shingles", "sketch")
     a, b = (sketches.select(F.col("id").alias(c), F.col("n_shingles").alias(f"{c}_size"), F.col("sketch").alias(f"{c}_sketch")) for c in "ab")
     near = may_be_near(percent)("a_sketch", "b_sketch", F.col("a_size") + F.col("b_size"))
     compared = verify(pairs.join(a, "a").join(b, "b").where(near).select("a", "b", "wide").distinct().checkpoint())
-    links = links.union(compared.where("linked").select("a", "b"))
-    components = connected_components(links)
-    alone = pairs.where("wide").join(compared.where("linked").select("a", "b"), ["a", "b"], "left_anti").select(F.col("b").alias("id"))
+    linked = compared.where("linked").select("a", "b")
+    components = connected_components(links.union(linked))
+    alone = pairs.where("wide").join(small_side(linked), ["a", "b"], "left_anti").select(F.col("b").alias("id"))
     alone = texts_of(alone).select(F.col("id").alias("b"), own_grams(n)("text").alias("own")).checkpoint()
     missed = missed_by_pivots(compared, alone, components, percent).withColumn("wide", F.lit(False)).checkpoint()
     more = verify(missed).where("linked").select("a", "b")
-    return components if more.isEmpty() else connected_components(links.union(more))
+    return components if more.isEmpty() else connected_components(more.union(components))
 
 
 def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5,
@@ -324,7 +316,7 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     owners = known.groupBy("set_id").agg(F.min("id").alias("owner")).checkpoint()
     owner_of = known.join(owners, "set_id").select("id", "owner").distinct().checkpoint()
     groups = similar_sets(texts, sets, owner_of, n, percent)
-    groups = owner_of.join(groups, F.col("owner") == groups["id"], "left").groupBy(owner_of["id"]).agg(
+    groups = owner_of.join(small_side(groups), F.col("owner") == groups["id"], "left").groupBy(owner_of["id"]).agg(
         F.min(F.coalesce("component", "owner")).alias("component"))
     return sets.join(groups, "id", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))

@@ -63,3 +63,24 @@ def test_sketch_distance_never_exceeds_the_difference():
         both, left, right = (np.unique(rng.integers(0, 1 << 63, rng.integers(1, 400)).astype(np.uint64)) for _ in range(3))
         a, b = np.union1d(both, left), np.union1d(both, right)
         assert sketch_distance(parity_sketch(a), parity_sketch(b)) <= len(np.setxor1d(a, b))
+
+
+def test_links_that_no_pivot_sees(spark):
+    """Made-up texts: thirty that are too far from the last two to link, but share every part of them."""
+    base = [f"w{k}" for k in range(100)]
+    far = [[*base[:at], *(f"x{at}-{k}" for k in range(11)), *base[at + 11:]] for at in range(0, 90, 3)]
+    texts = list(enumerate(" ".join(t) for t in [*far, base, [*base[:-1], "end"]]))
+    got = link_near_duplicates(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == by_all_pairs(texts, 5, 80)
+
+
+def test_few_shuffles(spark):
+    """Each stage leaves files in every task's folder, so their number bounds the disk that many small tasks take."""
+    context, texts = spark.sparkContext, corpus(1)
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    context.setJobGroup("few-shuffles", "near-duplicates")
+    link_near_duplicates(docs).collect()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = [context.statusTracker().getJobInfo(j) for j in context.statusTracker().getJobIdsForGroup("few-shuffles")]
+    stages = {s for j in jobs for s in j.stageIds}
+    assert len(stages) <= 165
