refresh_coverage_map: read the collected houses and addresses once

Symptom: refreshing the map sorted the collected catalog a second time for its CSV files, and wrote all addresses to a working table that was then read twice.
Evidence: for 25,730 response pages and 333,905 partner rows, the job read 9,454,532 rows and shuffled 309 MB; houses were read by three scans, addresses by two.
Fix: the CSV files are written from the rows as they were numbered, which are in order already. Addresses go straight into the join with the geocodes, and the requests still to send are looked for only among coverage rows without a point. The working table addresses.parquet is gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1130 -> 1093 s, shuffle 3.02 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 6.56 -> 3.65 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 226 -> 226 MB; at 6 GB of input CPU 4414 -> 3811 s, shuffle 18.53 -> 17.30 GB, spill 0.00 -> 0.00 GB, read 40.55 -> 22.47 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 470 -> 503 MB; with hot keys, at 1 GB of input CPU 1045 -> 1125 s, shuffle 3.01 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 6.56 -> 3.65 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 226 -> 226 MB.

@@ -159,17 +159,18 @@ def collect_provider_catalog(spark: SparkSession, tables: str, out_dir: str | No
 
     Writes ``streets`` and ``houses`` as Parquet and CSV (all rows, even when
     the last street has no houses) and the house requests still missing to
-    ``report/pending_house_requests.json``.  Returns the houses table.
+    ``report/pending_house_requests.json``.  Returns the houses table.  The
+    collected rows are numbered in order, so the CSV files need no sort.
     """
     out = _out(spark, out_dir, "provider-catalog")
     responses = read_table(spark, tables, "provider_pages")
     streets = ingest.ingest_streets(responses, city_id)
     streets.write.parquet(f"{out}/streets.parquet")
+    write_table_csv(streets, f"{out}/streets.csv")
     streets = spark.read.parquet(f"{out}/streets.parquet")
-    write_table_csv(streets, f"{out}/streets.csv", order_by="seq")
     houses = ingest.ingest_houses(streets, responses)
     houses.write.parquet(f"{out}/houses.parquet")
+    write_table_csv(houses, f"{out}/houses.csv")
     houses = spark.read.parquet(f"{out}/houses.parquet")
-    write_table_csv(houses, f"{out}/houses.csv", order_by="seq")
     write_table_json(ingest.pending_house_requests(streets, responses), f"{out}/report/pending_house_requests.json")
     return houses

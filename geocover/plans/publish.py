@@ -112,12 +112,11 @@ def refresh_coverage_map(spark: SparkSession, tables: str, out_dir: str | None =
     houses = jobs.collect_provider_catalog(spark, tables, f"{out}/catalog")
     streets = spark.read.parquet(f"{out}/catalog/streets.parquet").select(F.col("seq").alias("street_seq"), "name", "street_type_full")
     listed = address_ops.with_full_address(address_ops.prepare_addresses(houses.join(streets, "street_seq")))
-    listed.write.parquet(f"{out}/addresses.parquet")
-    listed = spark.read.parquet(f"{out}/addresses.parquet")
     decided = stored(geo_ops.decide_requests(read_table(spark, tables, "geocode_responses")))
     known = geo_ops.geocode_lookup(decided, only_found=False)
     geo_ops.geocode_addresses(listed, known, geocoding.PROVIDER).write.parquet(f"{out}/provider.parquet")
-    pending = geo_ops.pending_addresses(listed, decided).select(F.col("full_address").alias("request_key"))
+    missed = spark.read.parquet(f"{out}/provider.parquet").where("latitude is null")  # an address with a point has its answer
+    pending = geo_ops.pending_addresses(missed, decided).select(F.col("full_address").alias("request_key"))
     write_table_json(geo_ops.geocode_requests(pending), f"{out}/requests.json")
     found = publish_sources(spark, [CoverageSource(f"{out}/provider.parquet", geocoding.PROVIDER),
                                     CoverageSource(table_path(tables, "partner_coverage"))], out)

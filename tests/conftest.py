@@ -1,7 +1,12 @@
+import contextlib
+import io
 import os
+import re
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from geocover.session import build_session
 
@@ -37,3 +42,25 @@ def workdir():
 def outdir():
     """A fresh output folder path (not created) for one test."""
     return os.path.join(tempfile.mkdtemp(prefix="geocover-out-"), "run")
+
+
+@pytest.fixture()
+def scans(monkeypatch):
+    """Names of the files and folders that written and counted tables are read from, one for each scan in their plans."""
+    found = []
+
+    def watch(cls, action, frame):
+        run = getattr(cls, action)
+
+        def watched(self, *args, **options):
+            with contextlib.redirect_stdout(io.StringIO()) as plan:
+                frame(self).explain()
+            found.extend(re.findall(r"Location: [^\n]*?/([\w.-]+)\]", plan.getvalue()))
+            return run(self, *args, **options)
+
+        monkeypatch.setattr(cls, action, watched)
+
+    for kind in ("parquet", "json", "csv"):
+        watch(DataFrameWriter, kind, lambda writer: writer._df)
+    watch(DataFrame, "count", lambda df: df)
+    return found

@@ -1,5 +1,6 @@
 """Whole jobs: results equal the reports they are built from, and written files read back intact."""
 
+import csv
 import glob
 import json
 import os
@@ -29,8 +30,8 @@ def test_provider_coverage_job(spark, outdir):
     assert counts["prepared"] == counts["written"] == got.count()
     yield_row = _json_lines(os.path.join(outdir, "report", "geocode_yield.json"))[0]
     assert yield_row["rows"] == got.count()
-    csv = read_table_csv(spark, os.path.join(outdir, "coverage.csv"), ["seq", "full_address"])
-    assert csv.count() == got.count()
+    exported = read_table_csv(spark, os.path.join(outdir, "coverage.csv"), ["seq", "full_address"])
+    assert exported.count() == got.count()
 
 
 def test_provider_coverage_job_fails_without_catalog(spark, outdir, tmp_path):
@@ -38,6 +39,17 @@ def test_provider_coverage_job_fails_without_catalog(spark, outdir, tmp_path):
         jobs.geocode_provider_coverage(spark, str(tmp_path), outdir)
 
 
+def test_collected_catalog_is_written_in_order(spark, outdir):
+    jobs.collect_provider_catalog(spark, tables_dir("sf0.01"), outdir)
+    for name in ("streets", "houses"):
+        seqs = []
+        for path in sorted(glob.glob(os.path.join(outdir, f"{name}.csv", "part-*"))):
+            with open(path, encoding="utf-8", newline="") as fh:
+                seqs += [int(row["seq"]) for row in csv.DictReader(fh)]
+        assert seqs == list(range(1, spark.read.parquet(os.path.join(outdir, f"{name}.parquet")).count() + 1))
+        assert len(seqs) > 0
+
+
 def test_combine_job(spark, outdir):
     folder = tables_dir("sf0.01")
     got = jobs.combine_coverage_export(spark, folder, outdir)

@@ -75,6 +75,31 @@ def test_refreshed_map(spark, folder, outdir):
     assert_rows_equal(wanted, duck_rows(tables_dir(folder), publish.REFRESH_REQUESTS_SQL))
 
 
+def test_refresh_asks_for_unanswered_addresses(spark, workdir, outdir, scans):
+    """Repeated and missing houses, a street without a name, and every outcome of a request; the collected houses are read once."""
+    houses = ["1", "2", "3", "4", "5", "6", "6", "1", None]
+    pages = [("streets?cityId=1", '[{"street_id": 1, "name": "A"}, {"street_id": 2, "name": null}]'),
+             ("houses?cityId=1&streetId=1", json.dumps([{"house": h} for h in houses])), ("houses?cityId=1&streetId=2", '[{"house": "1"}]')]
+    spark.createDataFrame([(key, 200, body, 1) for key, body in pages], "request_key string, status int, body string, fetched_at int").write.parquet(
+        f"{workdir}/provider_pages.parquet")
+    point = '{"result": {"items": [{"full_name": "a", "point": {"lat": 43.25, "lon": 76.9}}]}}'
+    answers = [("1", 200, point), ("2", 200, "{}"), ("3", 429, None), ("4", 500, None), ("5", 200, '{"result": {"items": [{"full_name": "b"}]}}')]
+    spark.createDataFrame([(f"Алматы г., A, {house}", 1, status, body, 1) for house, status, body in answers],
+                          "request_key string, attempt int, status int, body string, requested_at int").write.parquet(f"{workdir}/geocode_responses.parquet")
+    spark.createDataFrame([(1, "7", "B", "1", "1", 43.25, 76.9), (1, None, None, None, None, None, 76.9)],
+                          "seq int, street_id string, street_name string, house string, is_available string, latitude double, longitude double").write.parquet(
+        f"{workdir}/partner_coverage.parquet")
+    scans.clear()
+    got = publish.refresh_coverage_map(spark, workdir, outdir)
+    assert scans.count("houses.parquet") == 1
+    assert [(r.latitude, r.longitude, r.streetName, r.house, r.providers) for r in got.collect()] == [(43.25, 76.9, "A", "1", ["linkora", "telecom"])]
+    assert sorted(r["request_key"] for r in lines(f"{outdir}/requests.json")) == ["Алматы г., A, 3", "Алматы г., A, 6"]
+    written = spark.read.parquet(f"{outdir}/provider.parquet")
+    assert sorted((r.seq, r.house, r.latitude) for r in written.where("street_id = 1").collect()) == [
+        (k, h, 43.25 if h == "1" else None) for k, h in enumerate(houses, 1)]
+    assert written.count() == len(houses) + 1
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_nearby_sites(spark, folder):
     assert_same(publish.merge_nearby_sites(spark, tables_dir(folder)), tables_dir(folder), publish.NEARBY_SITES_SQL)
