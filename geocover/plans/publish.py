publish_coverage_map: write the map points straight from the sources

Symptom: publishing coverage copied all rows into a working table before it made points of them, and read the exported points a second time only to count them.
Evidence: for 694,913 house listings and 333,905 partner rows, the job read 6,778,033 rows; two of its scans were the working copy and the count.
Fix: points are written in the pass that reads the sources, and the rows of both are counted in that pass. The working table coverage.parquet is gone; points, sites and reports are written as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 851 -> 831 s, shuffle 2.32 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 9.00 -> 5.91 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 294 -> 294 MB; at 6 GB of input CPU 3825 -> 3459 s, shuffle 14.32 -> 14.33 GB, spill 0.00 -> 0.00 GB, read 55.57 -> 36.21 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 818 -> 818 s, shuffle 2.16 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 8.56 -> 5.65 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 294 -> 294 MB.

@@ -15,7 +15,7 @@ from geocover.operators import sites as site_ops
 from geocover.plans import addresses, catalog, coverage, geocoding, jobs
 from geocover.plans.coverage import EXPORTABLE_SQL, ON_EARTH_SQL, POINT_FIELDS_SQL, UNION_PROVIDERS_SQL, great_circle_sql
 from geocover.session import scratch_path, stored
-from geocover.sources.files import POINT_SCHEMA, open_table, read_points_json, write_counted, write_table_csv, write_table_json
+from geocover.sources.files import POINT_SCHEMA, counted, open_table, read_points_json, write_counted, write_table_csv, write_table_json
 from geocover.sources.tables import MissingInputError, read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -81,15 +81,17 @@ def publish_sources(spark: SparkSession, sources: list[CoverageSource], out_dir:
     coverage = typed[0]
     for other in typed[1:]:
         coverage = coverage.unionByName(other)
-    n_rows = write_counted(coverage, f"{out_dir}/coverage.parquet")
-    write_table_json(ops.to_points(spark.read.parquet(f"{out_dir}/coverage.parquet"), ROW_ORDER), f"{out_dir}/points.json")
+    coverage, rows_read = counted(coverage)
+    exported, rows_exported = counted(ops.to_points(coverage, ROW_ORDER))
+    write_table_json(exported, f"{out_dir}/points.json")
     write_table_json(_rejected(opened), f"{out_dir}/report/rejected_points.json")
 
     points = read_points_json(spark, f"{out_dir}/points.json", ORDERED_POINT_SCHEMA)
     n_sites = write_counted(site_ops.merge_sites(points, order_by=POINT_ORDER).select(*SITE_COLUMNS), f"{out_dir}/sites.parquet")
     found = spark.read.parquet(f"{out_dir}/sites.parquet")
     write_table_json(site_ops.coverage_stats(found), f"{out_dir}/report/coverage_stats.json")
-    counts = spark.createDataFrame([("coverage", n_rows), ("points", points.count()), ("sites", n_sites)], "stage string, row_count bigint")
+    counts = spark.createDataFrame([("coverage", rows_read.get["rows"]), ("points", rows_exported.get["rows"]), ("sites", n_sites)],
+                                   "stage string, row_count bigint")
     write_table_json(counts, f"{out_dir}/report/stage_counts.json")
     return found
 

@@ -55,13 +55,19 @@ def write_table_json(df: DataFrame, path: str, order_by=None) -> str:
     return path
 
 
-def write_counted(df: DataFrame, path: str) -> int:
-    """Write a Parquet table and return its number of rows, counted while writing.
+def counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df``, and where ``get["rows"]`` tells its number of rows once the result has been written.
 
-    The count sits on top of the plan, where a task that runs again after a lost executor counts once.
+    No shuffle may follow before the write, since a task that runs again after a lost executor then counts once.
     """
     seen = Observation()
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return df.observe(seen, F.count(F.lit(1)).alias("rows")), seen
+
+
+def write_counted(df: DataFrame, path: str) -> int:
+    """Write a Parquet table and return its number of rows, counted while writing."""
+    df, seen = counted(df)
+    df.write.parquet(path)
     return seen.get["rows"]
 
 

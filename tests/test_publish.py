@@ -29,7 +29,7 @@ def test_csv_keeps_every_value(spark, workdir):
     assert sorted((int(r.seq), r.name, r.latitude) for r in table.collect()) == rows
 
 
-def test_publish_sources(spark, workdir):
+def test_publish_sources(spark, workdir, scans):
     columns = "seq int, street_id string, street_name string, house string, is_available string, latitude string, longitude string"
     first = [(2, "7", "NA", "1", "1", "43.25", "76.9"), (1, "7", " A", "2", "0", "43.25", "76.9"), (3, "x", "B", "3", "1", "43.3", "76.9"),
              (4, "7", "B", "4", "1", "43,2", None), (5, "7", "B", "4", "1", "43,2", "76"), (6, "7", "Z", "5", "1", "0", "76")]
@@ -42,7 +42,10 @@ def test_publish_sources(spark, workdir):
         file.write("not a table")
     sources = [CoverageSource(f"{workdir}/{name}", provider) for name, provider in
                [("gone.csv", "x"), ("first.csv", "a"), ("broken.parquet", "x"), ("second.parquet", "c"), ("notes.txt", "x")]]
+    scans.clear()
     got = publish_sources(spark, sources, f"{workdir}/out")
+    # Sources are read for the points and for the rejected rows, points only for the sites.
+    assert sorted(scans) == ["first.csv", "first.csv", "points.json", "second.parquet", "second.parquet", "sites.parquet"]
     assert sorted((r.latitude, r.source_rank, r.seq, r.streetName, r.isAvailable, r.providers) for r in got.collect()) == [
         (43.25, 2, 1, " A", 0, ["a", "b", ""]), (50.0, 4, 3, "", 0, ["b"])]
     report = f"{workdir}/out/report"
@@ -53,6 +56,15 @@ def test_publish_sources(spark, workdir):
     assert all(set(r) >= {"street_seq", "streetId", "house"} for r in lines(f"{workdir}/out/points.json"))
 
 
+def test_publish_empty_sources(spark, workdir):
+    empty = spark.createDataFrame([], "seq bigint, latitude string, longitude string")
+    write_table_csv(empty, f"{workdir}/first.csv")
+    assert write_counted(empty, f"{workdir}/second.parquet") == 0
+    got = publish_sources(spark, [CoverageSource(f"{workdir}/{name}") for name in ("first.csv", "second.parquet")], f"{workdir}/out")
+    assert got.collect() == lines(f"{workdir}/out/points.json") == lines(f"{workdir}/out/report/rejected_points.json") == []
+    assert {r["stage"]: r["row_count"] for r in lines(f"{workdir}/out/report/stage_counts.json")} == {"coverage": 0, "points": 0, "sites": 0}
+
+
 def test_no_readable_source(spark, workdir):
     with pytest.raises(MissingInputError, match="gone"):
         publish_sources(spark, [CoverageSource(f"{workdir}/gone.csv")], f"{workdir}/out")
