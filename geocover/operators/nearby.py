@@ -6,7 +6,7 @@ special care, and compare only what lies in neighbouring cubes.  No join compare
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geocover.functions.geo import EARTH_RADIUS_M, great_circle_m, on_earth, sphere_xyz
@@ -71,23 +71,22 @@ def _cube_pairs(askers: DataFrame, targets: DataFrame) -> DataFrame:
     The search goes down from the whole earth.  Between two cubes i cubes apart along an axis, places are at least
     i - 1 and at most i + 1 edges apart there.  So a target cube goes when its least distance exceeds the greatest
     distance to another one.  What stays is a few dozen cubes, however many places they hold.
+
+    Most pairs of a step go again at once.  So the task that has a larger cube of askers makes its pairs twice, first
+    for each asker's least greatest distance, then for what stays within it, and neither sorts them nor sends them on.
     """
+    apart = [F.abs(a - b) for a, b in zip(_unpacked(F.col("asker")), _unpacked(F.col("target")))]
+    inner, outer = ([F.greatest(d - 1, F.lit(0)) for d in apart], [d + 1 for d in apart])
+    least, most = (sum((d * d for d in side), F.lit(0)) for side in (inner, outer))
     pairs = None
     for last, depth in zip((0, *DEPTHS), DEPTHS):
-        sides = [side.select(_at_depth(F.col("cube"), last).alias(f"{name}_in"), _at_depth(F.col("cube"), depth).alias(name)).distinct()
-                 for side, name in ((askers, "asker"), (targets, "target"))]
-        if pairs is None:
-            found = sides[0].join(sides[1], F.col("asker_in") == F.col("target_in"))
-        else:
-            found = pairs.join(sides[0], "asker_in").join(sides[1], "target_in")
-        apart = [F.abs(a - b) for a, b in zip(_unpacked(F.col("asker")), _unpacked(F.col("target")))]
-        inner, outer = ([F.greatest(d - 1, F.lit(0)) for d in apart], [d + 1 for d in apart])
-        least, most = (sum((d * d for d in side), F.lit(0)) for side in (inner, outer))
-        nearest = F.min(most).over(Window.partitionBy("asker"))
-        kept = found.select("asker", "target", least.alias("least"), nearest.alias("nearest")).where("least <= nearest")
-        pairs = kept.select(F.col("asker").alias("asker_in"), F.col("target").alias("target_in"))
-        if depth != DEPTHS[-1]:
-            pairs = pairs.checkpoint()
+        inside, found = [side.select(_at_depth(F.col("cube"), last).alias(f"{name}_in"), _at_depth(F.col("cube"), depth).alias(name)).distinct()
+                         for side, name in ((askers, "asker"), (targets, "target"))]
+        # The first step starts from one pair, the whole earth and itself.
+        found = found.withColumnRenamed("target_in", "asker_in") if pairs is None else pairs.join(found, "target_in").select("asker_in", "target")
+        nearest = found.join(inside, "asker_in").groupBy("asker_in", "asker").agg(F.min(most).alias("nearest"))
+        kept = found.join(nearest, "asker_in").where(least <= F.col("nearest"))
+        pairs = kept.select(F.col("asker").alias("asker_in"), F.col("target").alias("target_in")).checkpoint()
     return pairs.select(F.col("asker_in").alias("asker"), F.col("target_in").alias("target"))
 
 

@@ -1,8 +1,12 @@
 """Distance joins against brute force over all pairs, with places at the poles and across longitude 180."""
 
+import contextlib
+import io
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from geocover.operators.nearby import nearest_places, pairs_within
 from geocover.operators.sites import merge_nearby_sites
@@ -63,6 +67,27 @@ def test_nearest_places_without_targets(spark):
     assert nearest_places(table(spark, []), table(spark, [(1, 2)])).count() == 0
 
 
+def test_pairs_of_cubes_are_not_shuffled(spark, monkeypatch):
+    """Missing, odd and repeated places on both sides; no step of the search sends its pairs on to be gathered by asker."""
+    plans, store = [], DataFrame.checkpoint
+
+    def watched(df, *args, **options):
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            df.explain()
+        plans.append(plan.getvalue())
+        return store(df, *args, **options)
+
+    monkeypatch.setattr(DataFrame, "checkpoint", watched)
+    odd = [(None, 77.0), (43.0, None), (float("nan"), 77.0), (43.0, 181.0)]
+    schema = "latitude double, longitude double"
+    asking = spark.createDataFrame([*odd, (43.0, 77.0), (43.0, 77.0), (-43.0, -103.0)], schema)
+    serving = spark.createDataFrame([*odd, (43.0, 78.0), (43.0, 78.0), (43.0, 76.0), (43.0, 77.0)], schema)
+    got = {(r.latitude, r.longitude): (r.distance_m, r.near_latitude, r.near_longitude) for r in nearest_places(asking, serving).collect()}
+    far = distances(np.array([(-43.0, -103.0)]), np.array([(43.0, 76.0)]))[0, 0]
+    assert got == {(43.0, 77.0): (0.0, 43.0, 77.0), (-43.0, -103.0): (pytest.approx(far), 43.0, 76.0)}
+    assert plans and not [plan for plan in plans if "hashpartitioning(asker#" in plan]
+
+
 def test_many_places_in_one_spot(spark):
     """A town's crowded corner is searched through its cubes, not by comparing all its places."""
     crowd = spark.range(60_000).select((43 + F.col("id") % 250 * 1e-6).alias("latitude"), (77 + F.floor(F.col("id") / 250) * 1e-6).alias("longitude"))
